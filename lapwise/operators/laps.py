@@ -141,7 +141,7 @@ def processed_laps(typed: DataFrame, weather: DataFrame, lower: float = 70.0, up
     )
     cols = [
         "session_key", "driver", "lap_number", "stint", "tyre_life", "compound", "lap_seconds",
-        "rolling_avg", "baseline", "delta", "degradation", "time_ms", "is_accurate", "pit_in_ms",
+        "rolling_avg", "baseline", "delta", "degradation", "time_ms", "lap_ms", "is_accurate", "pit_in_ms",
     ]
     kept = kept.select(*cols)
     out = attach_weather(kept, weather, matched_time_name=None)
