@@ -47,10 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
+        # fall back to the session's warehouse, the shared table storage of a cluster
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints/{spark.sparkContext.applicationId}")
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 
