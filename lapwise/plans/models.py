@@ -277,7 +277,7 @@ def forecast_summary(forecast: DataFrame) -> DataFrame:
     r = F.transform(F.col("_times"), lambda t: F.round(t, 3))
     n = F.size("_times")
     return forecast.withColumn("_r", r).withColumns({
-        "mean_degradation": F.when(n > 0, (F.element_at("_r", -1) - F.element_at("_r", 1)) / n),
+        "mean_degradation": F.when(n > 0, (F.try_element_at("_r", F.lit(-1)) - F.try_element_at("_r", F.lit(1))) / n),
         "time_loss": F.aggregate("_r", F.lit(0.0), lambda s, x: s + x) - F.col("_b") * n,
     })
 
@@ -292,7 +292,7 @@ def forecast_stint_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cliff(times: str, threshold: float = 0.5):
     """First step (1-based) slower than the one before by more than ``threshold``."""
     idx = F.filter(F.sequence(F.lit(2), F.greatest(F.size(times), F.lit(2))),
-                   lambda i: (F.element_at(times, i) - F.element_at(times, i - 1)) > threshold)
+                   lambda i: (F.try_element_at(times, i) - F.try_element_at(times, i - 1)) > threshold)
     return F.get(idx, 0)
 
 
@@ -368,12 +368,12 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.col("n_laps")
     f_laps = F.when(n >= 10, F.least(F.lit(20), F.col("total_laps") - F.col("current_lap"))).otherwise(0)
     r = r.withColumn("forecast_laps", F.greatest(f_laps, F.lit(0)).cast("int"))
-    last = F.element_at("recent_lap_times", -1)
+    last = F.try_element_at("recent_lap_times", F.lit(-1))
     times = LM.forecast_expression(lm, last, F.col("current_lap"), F.col("forecast_laps"), F.col("track_temp"),
                                    F.col("air_temp"), F.col("compound_code"), F.col("driver_code"), F.col("race_code"))
     rt = F.transform(times, lambda t: F.round(t, 3))
-    fdeg = F.when(F.col("forecast_laps") > 0, (F.element_at(rt, -1) - F.element_at(rt, 1)) / F.col("forecast_laps"))
-    manual = F.when(n >= 5, (last - F.element_at("recent_lap_times", -5)) / 5)
+    fdeg = F.when(F.col("forecast_laps") > 0, (F.try_element_at(rt, F.lit(-1)) - F.try_element_at(rt, F.lit(1))) / F.col("forecast_laps"))
+    manual = F.when(n >= 5, (last - F.try_element_at("recent_lap_times", F.lit(-5))) / 5)
     deg = F.when(F.coalesce(fdeg, F.lit(0.0)) != 0, fdeg).otherwise(F.coalesce(manual, F.lit(0.0)))
     r = r.withColumn("degradation", deg)
     feats = r.select(
