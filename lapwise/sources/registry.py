@@ -29,7 +29,7 @@ REGISTRY_SCHEMA = T.StructType(
 
 # a bare NaN value token (not inside a string); replaced by a marker string before parsing
 _NAN_TOKEN = r"(?<=[:\[,]\s{0,16})NaN(?=\s*[,}\]])"
-_NAN_MARK = "\u0001NaN"
+_NAN_MARK = "__lapwise_nan_token__"
 
 
 def _kind(entry):
