@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.operators.laps import lap_rank_gaps, trailing_degradation
+from lapwise.operators.laps import rank_gap_columns, trailing_columns
 from lapwise.schemas import WET_COMPOUNDS
 
 DRIVER_KEYS = ["session_key", "driver"]
@@ -263,14 +263,18 @@ def radar_scores(pace: DataFrame) -> DataFrame:
 
 
 def driver_snapshot(processed: DataFrame) -> DataFrame:
-    """Each driver's latest kept lap with pace rank, gaps, recent degradation and tyre state."""
-    ranks = lap_rank_gaps(processed).select("session_key", "driver", "lap_number", "lap_rank", "gap_ahead",
-                                            "gap_behind")
-    trail = trailing_degradation(processed).select("session_key", "driver", "lap_number", "deg_last5")
-    laps = processed.join(ranks, ["session_key", "driver", "lap_number"]).join(
-        trail, ["session_key", "driver", "lap_number"]
+    """Each driver's latest kept lap with pace rank, gaps, recent degradation and tyre state.
+
+    Ranks, trailing degradation and the session's lap count are window columns
+    over the session-partitioned laps, so no join and no extra exchange is needed.
+    """
+    ranks = rank_gap_columns()
+    laps = processed.select(
+        "*",
+        *[c.alias(n) for n, c in ranks.items()],
+        trailing_columns()["deg_last5"].alias("deg_last5"),
+        F.max("lap_number").over(Window.partitionBy("session_key")).alias("total_laps"),
     )
-    laps = laps.withColumn("total_laps", F.max("lap_number").over(Window.partitionBy("session_key")))
     last = laps.groupBy(*DRIVER_KEYS).agg(
         F.max_by(
             F.struct("lap_number", "total_laps", "lap_rank", "lap_seconds", "compound", "tyre_life",

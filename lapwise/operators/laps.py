@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.operators.asof import nearest_join
 from lapwise.schemas import DRY_COMPOUNDS
 
 WEATHER_VALUES = ["air_temp", "track_temp", "humidity", "wind_speed"]
@@ -110,9 +109,35 @@ def approx_iqr_bounds(valid: DataFrame, accuracy: int = 1000, k: float = 1.5) ->
 
 def attach_weather(laps: DataFrame, weather: DataFrame, values: list[str] | None = None,
                    matched_time_name: str | None = "weather_time_ms") -> DataFrame:
-    """Each lap with its session's weather reading nearest in session time."""
+    """Each lap with its session's weather reading nearest in session time.
+
+    A session has about one reading a minute, so its readings form one small
+    sorted array; each lap joins its session's array on ``session_key`` (both
+    sides already partitioned by session, so the join adds no exchange and the
+    laps keep their partitioning) and ``aggregate`` walks it in time order,
+    keeping the strictly closer reading, so the earlier one wins a tie.  Laps
+    of sessions without readings get NULLs.  ``lapwise.operators.asof`` has
+    the window-based nearest join for right sides without such a bound.
+    """
     values = values or WEATHER_VALUES
-    return nearest_join(laps, weather, ["session_key"], "time_ms", "time_ms", values, matched_time_name)
+    reading = F.struct(F.col("time_ms").alias("t"), *[F.col(v) for v in values])
+    readings = weather.where(F.col("time_ms").isNotNull()).groupBy("session_key").agg(
+        F.array_sort(F.collect_list(reading)).alias("_readings")
+    )
+    rtype = weather.select(reading.alias("r")).schema["r"].dataType
+    j = laps.join(readings, "session_key", "left")
+    t = F.col("time_ms")
+
+    def closer(acc, r):
+        return F.when(acc.isNull() | (F.abs(r["t"] - t) < F.abs(acc["t"] - t)), r).otherwise(acc)
+
+    nearest = F.when(t.isNotNull(), F.aggregate(F.coalesce(F.col("_readings"), F.array().cast(f"array<{rtype.simpleString()}>")),
+                                                F.lit(None).cast(rtype), closer))
+    j = j.withColumn("_m", nearest)
+    extra = [F.col(f"_m.{v}").alias(v) for v in values]
+    if matched_time_name:
+        extra.append(F.col("_m.t").alias(matched_time_name))
+    return j.select(*laps.columns, *extra)
 
 
 def processed_laps(typed: DataFrame, weather: DataFrame, lower: float = 70.0, upper: float = 120.0) -> DataFrame:
@@ -160,19 +185,25 @@ def race_progress(processed: DataFrame) -> DataFrame:
     return processed.select("session_key", "driver", "lap_number", (F.col("lap_number") / m).alias("race_progress"))
 
 
-def lap_rank_gaps(processed: DataFrame) -> DataFrame:
-    """Pace rank of each lap among all drivers on that lap number, with gaps.
+def rank_gap_columns() -> dict:
+    """Pace rank among all drivers on the same lap number, and gaps to the neighbours.
 
     Ties in lap time go to the smaller driver code, so ranks are 1..n.
     """
     wl = Window.partitionBy("session_key", "lap_number").orderBy("lap_seconds", "driver")
     t = F.col("lap_seconds")
-    return processed.select(
-        "session_key", "driver", "lap_number", "lap_seconds",
-        F.row_number().over(wl).alias("lap_rank"),
-        (t - F.lag(t).over(wl)).alias("gap_ahead"),
-        (F.lead(t).over(wl) - t).alias("gap_behind"),
-    )
+    return {
+        "lap_rank": F.row_number().over(wl),
+        "gap_ahead": t - F.lag(t).over(wl),
+        "gap_behind": F.lead(t).over(wl) - t,
+    }
+
+
+def lap_rank_gaps(processed: DataFrame) -> DataFrame:
+    """Pace rank of each lap among all drivers on that lap number, with gaps."""
+    cols = rank_gap_columns()
+    return processed.select("session_key", "driver", "lap_number", "lap_seconds",
+                            *[c.alias(n) for n, c in cols.items()])
 
 
 def trailing_degradation(processed: DataFrame) -> DataFrame:
@@ -184,6 +215,12 @@ def trailing_degradation(processed: DataFrame) -> DataFrame:
     laps before, NULL unless all 5 exist; ``deg_lap_range`` laps numbered
     n-5..n (0 when fewer than 2).
     """
+    cols = trailing_columns()
+    return processed.select("session_key", "driver", "lap_number", *[c.alias(n) for n, c in cols.items()])
+
+
+def trailing_columns() -> dict:
+    """The four trailing-window loss columns of ``trailing_degradation``."""
     wd = Window.partitionBy("session_key", "driver").orderBy("lap_number")
     t = F.col("lap_seconds")
 
@@ -194,11 +231,10 @@ def trailing_degradation(processed: DataFrame) -> DataFrame:
 
     last5 = wd.rowsBetween(-4, 0)
     prior5 = wd.rowsBetween(-5, -1)
-    lap_range = Window.partitionBy("session_key", "driver").orderBy("lap_number").rangeBetween(-5, 0)
-    return processed.select(
-        "session_key", "driver", "lap_number",
-        loss(last5, 2).alias("deg_last5"),
-        loss(prior5, 3).alias("deg_prior5"),
-        loss(prior5, 5, zero=False).alias("deg_prior5_full"),
-        loss(lap_range, 2).alias("deg_lap_range"),
-    )
+    lap_range = wd.rangeBetween(-5, 0)
+    return {
+        "deg_last5": loss(last5, 2),
+        "deg_prior5": loss(prior5, 3),
+        "deg_prior5_full": loss(prior5, 5, zero=False),
+        "deg_lap_range": loss(lap_range, 2),
+    }

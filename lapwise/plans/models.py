@@ -173,7 +173,8 @@ def _sequence_inputs(spark: SparkSession, data_dir: str):
     valid = common.valid(spark, data_dir)
     clean_prev = FE.previous_lap(L.iqr_clean_laps(valid))
     training = FE.training_laps(valid, FE.median_weather(valid, common.weather(spark, data_dir)))
-    rows = FE.sequence_rows(clean_prev, training)
+    # pinned once: the label codes and the windows both read these rows
+    rows = FE.sequence_rows(clean_prev, training).checkpoint()
     codes = FE.label_codes(rows).checkpoint()
     seqs = FE.lap_sequences(rows, codes)
     return FE.ordered_split(seqs), codes, training

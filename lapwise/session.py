@@ -22,7 +22,9 @@ def builder(master: str | None = None, app_name: str = "lapwise") -> SparkSessio
 
     AQE re-plans joins (broadcast only when the measured side is small) and
     splits skewed shuffle partitions; the session time zone is pinned to UTC so
-    timestamps mean the same on every executor.
+    timestamps mean the same on every executor.  Lap tables are partitioned by
+    session once, and joins keyed by session plus driver or lap may keep that
+    partitioning instead of shuffling again.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -34,12 +36,14 @@ def builder(master: str | None = None, app_name: str = "lapwise") -> SparkSessio
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # joins on (session, driver, ...) may reuse the session partitioning of both sides
+        .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
         .config("spark.ui.enabled", "false")
     )
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint directory of the session; raises when unset."""
+    """The shared checkpoint directory of the session (the warehouse is the fallback)."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
