@@ -11,6 +11,8 @@ from lapwise.operators import laps as L
 from lapwise.operators import metrics as M
 from lapwise.operators.splits import split_by_shares
 from lapwise.plans import common
+from lapwise.plans.laps import IQR_CTES, KEPT_ONLY
+from lapwise.plans.sql_fragments import TYPED, WEATHER, with_ctes
 from lapwise.sources.store import Store
 
 TRAIN_KEY = ["race", "driver", "lap_number"]
@@ -250,3 +252,110 @@ def heuristic_columns(laps: DataFrame) -> DataFrame:
         (cliff - 2).cast("int").alias("recommended_pit_lap"),
     )
 
+
+
+# SQL restatements for DuckDB ----------------------------------------------------------------------
+
+TRAINING_CTES = """,
+valid AS (
+  SELECT *, lap_ms / 1000.0 AS lap_seconds FROM typed
+  WHERE lap_ms IS NOT NULL AND compound IS NOT NULL AND tyre_life IS NOT NULL AND is_accurate IS NOT NULL),
+med AS (
+  SELECT s.session_key, coalesce(m.tt, 30.0) AS track_temp, coalesce(m.at, 25.0) AS air_temp
+  FROM (SELECT DISTINCT session_key FROM valid) s
+  LEFT JOIN (SELECT session_key, median(track_temp) AS tt, median(air_temp) AS at FROM wx GROUP BY session_key) m
+  USING (session_key)),
+tl AS (
+  SELECT regexp_replace(v.session_key, '_Race$', '') AS race, v.driver, v.lap_number, v.lap_seconds, v.compound,
+         v.tyre_life, v.stint, m.track_temp, m.air_temp
+  FROM valid v JOIN med m USING (session_key) WHERE suffix(v.session_key, '_Race')),
+dry AS (SELECT * FROM tl WHERE compound IN ('SOFT', 'MEDIUM', 'HARD')),
+labelled AS (
+  SELECT *, CASE WHEN max(stint) OVER (PARTITION BY race, driver ORDER BY lap_number ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING)
+                    > max(stint) OVER (PARTITION BY race, driver ORDER BY lap_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 THEN 1 ELSE 0 END AS should_pit
+  FROM dry),
+pf_all AS (
+  SELECT race, driver, lap_number, tyre_life AS tire_age, compound AS tire_compound,
+    lap_number / max(lap_number) OVER (PARTITION BY race) AS race_progress,
+    CAST(row_number() OVER (PARTITION BY race, lap_number ORDER BY lap_seconds, driver) AS INTEGER) AS position,
+    coalesce(track_temp, 30.0) AS track_temp, coalesce(air_temp, 25.0) AS air_temp,
+    CASE WHEN count(lap_seconds) OVER p5 >= 3
+         THEN (last_value(lap_seconds) OVER p5 - first_value(lap_seconds) OVER p5) / count(lap_seconds) OVER p5
+         ELSE 0.0 END AS degradation_rate,
+    lap_seconds AS lap_time, should_pit,
+    row_number() OVER wd AS rn, count(*) OVER (PARTITION BY race, driver) AS n
+  FROM labelled
+  WINDOW wd AS (PARTITION BY race, driver ORDER BY lap_number),
+         p5 AS (PARTITION BY race, driver ORDER BY lap_number ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+pf AS (
+  SELECT race, driver, lap_number, tire_age, tire_compound, race_progress, position, track_temp, air_temp,
+         degradation_rate, lap_time, should_pit
+  FROM pf_all WHERE n >= 10 AND rn > 5 AND rn <= n - 3 AND lap_time > 0)"""
+
+TRAINING_BASE = with_ctes(TYPED, WEATHER) + TRAINING_CTES
+
+MEDIAN_WEATHER_SQL = TRAINING_BASE + " SELECT * FROM med"
+TRAINING_LAPS_SQL = TRAINING_BASE + " SELECT * FROM tl"
+PIT_LABELS_SQL = TRAINING_BASE + " SELECT race, driver, lap_number, should_pit FROM labelled"
+PIT_FEATURES_SQL = TRAINING_BASE + " SELECT * FROM pf"
+
+DATASET_SUMMARY_SQL = TRAINING_BASE + """
+SELECT 'all' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*) AS n_rows, count(DISTINCT driver) AS n_drivers,
+       count(DISTINCT race) AS n_races FROM tl
+UNION ALL SELECT 'compound', compound, count(*), count(DISTINCT driver), count(DISTINCT race) FROM tl
+  WHERE compound IS NOT NULL GROUP BY compound
+UNION ALL SELECT 'race', race, count(*), count(DISTINCT driver), count(DISTINCT race) FROM tl GROUP BY race"""
+
+CLASS_BALANCE_SQL = TRAINING_BASE + """,
+c AS (SELECT 'all' AS scope, count(*) FILTER (WHERE should_pit = 1) AS n_pit, count(*) FILTER (WHERE should_pit = 0) AS n_stay FROM pf
+      UNION ALL
+      SELECT tire_compound, count(*) FILTER (WHERE should_pit = 1), count(*) FILTER (WHERE should_pit = 0) FROM pf GROUP BY tire_compound)
+SELECT scope, n_pit, n_stay, n_pit / (n_pit + n_stay) AS pit_share, CASE WHEN n_pit > 0 THEN n_stay / n_pit END AS pos_weight FROM c"""
+
+LABEL_ENCODINGS_SQL = TRAINING_BASE + """,
+v AS (SELECT DISTINCT 'compound' AS column_name, compound AS value FROM tl WHERE compound IS NOT NULL
+      UNION SELECT DISTINCT 'driver', driver FROM tl WHERE driver IS NOT NULL
+      UNION SELECT DISTINCT 'race', race FROM tl WHERE race IS NOT NULL)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code FROM v"""
+
+PREVIOUS_LAP_SQL = with_ctes(TYPED, IQR_CTES) + """
+SELECT session_key, driver, lap_number, stint, lap_seconds,
+  coalesce(lag(lap_seconds) OVER (PARTITION BY session_key, driver, stint ORDER BY lap_number), lap_seconds) AS prev_in_stint,
+  coalesce(lag(lap_seconds) OVER (PARTITION BY session_key, driver ORDER BY lap_number), lap_seconds) AS prev_in_race
+FROM iqr_clean"""
+
+HEURISTIC_SQL = """
+  CASE WHEN {c} = 'SOFT' THEN CASE WHEN {a} > 15 THEN least(0.9, ({a} - 15) / 10.0) WHEN {a} IS NOT NULL THEN 0.0 END
+       WHEN {c} = 'MEDIUM' THEN CASE WHEN {a} > 20 THEN least(0.9, ({a} - 20) / 15.0) WHEN {a} IS NOT NULL THEN 0.0 END
+       WHEN {c} = 'HARD' THEN CASE WHEN {a} > 30 THEN least(0.9, ({a} - 30) / 20.0) WHEN {a} IS NOT NULL THEN 0.0 END
+       ELSE 0.0 END"""
+
+PIT_HEURISTICS_SQL = with_ctes(TYPED, KEPT_ONLY) + """,
+h AS (
+  SELECT session_key, driver, lap_number,
+    CAST(CASE WHEN compound IN ('SOFT', 'MEDIUM', 'HARD') AND tyre_life IS NULL THEN NULL
+              WHEN compound = 'SOFT' THEN lap_number + greatest(0, 18 - tyre_life)
+              WHEN compound = 'MEDIUM' THEN lap_number + greatest(0, 25 - tyre_life)
+              WHEN compound = 'HARD' THEN lap_number + greatest(0, 35 - tyre_life)
+              ELSE lap_number END AS INTEGER) AS predicted_cliff_lap,
+    """ + HEURISTIC_SQL.format(c="compound", a="tyre_life") + """ AS pit_probability
+  FROM kept)
+SELECT session_key, driver, lap_number, predicted_cliff_lap, pit_probability,
+       predicted_cliff_lap - 2 AS recommended_pit_lap FROM h"""
+
+CLASSIFICATION_METRICS_SQL = TRAINING_BASE + """,
+s AS (SELECT should_pit AS y, CASE WHEN """ + HEURISTIC_SQL.format(c="tire_compound", a="tire_age") + """ >= 0.5 THEN 1 ELSE 0 END AS p FROM pf),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
+             count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 1 AND p = 0) AS fn FROM s),
+r AS (SELECT *,
+        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1,
+        CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0
+      FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1,
+             CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f0 FROM r)
+SELECT n, tp, fp, tn, fn, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END AS accuracy, p1 AS precision, r1 AS recall, f1,
+       CASE WHEN n > 0 THEN (p1 * (tp + fn) + p0 * (tn + fp)) / n ELSE 0.0 END AS precision_weighted,
+       CASE WHEN n > 0 THEN (r1 * (tp + fn) + r0 * (tn + fp)) / n ELSE 0.0 END AS recall_weighted,
+       CASE WHEN n > 0 THEN (f1 * (tp + fn) + f0 * (tn + fp)) / n ELSE 0.0 END AS f1_weighted
+FROM f"""
