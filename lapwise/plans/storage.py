@@ -213,6 +213,11 @@ def reload_pit_windows(store: Store) -> DataFrame:
                     F.col("_w")[0].alias("window_start"), F.col("_w")[1].alias("window_end"))
 
 
+def reload_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pit windows read back from the per-session pit-window files."""
+    return reload_pit_windows(process(spark, data_dir))
+
+
 def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stint rows read back from the nested per-session stint files."""
     store = process(spark, data_dir)
@@ -222,11 +227,12 @@ def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # reference checks --------------------------------------------------------------------------------
 
 def _checks():
-    from lapwise.plans.laps import PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL
+    from lapwise.plans.laps import PIT_WINDOWS_SQL, PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL
     from lapwise.plans.sql_fragments import TYPED, with_ctes
 
     cols = ", ".join(schemas.TYPED_LAP_COLUMNS)
-    return with_ctes(TYPED) + f"SELECT {cols} FROM typed", PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL
+    typed = with_ctes(TYPED) + f"SELECT {cols} FROM typed"
+    return typed, PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL, PIT_WINDOWS_SQL
 
 
-INGEST_SESSION_FILES_SQL, PROCESS_SESSIONS_SQL, RELOAD_EXPORTS_SQL = _checks()
+INGEST_SESSION_FILES_SQL, PROCESS_SESSIONS_SQL, RELOAD_EXPORTS_SQL, RELOAD_WINDOWS_SQL = _checks()
