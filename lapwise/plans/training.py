@@ -359,3 +359,69 @@ SELECT n, tp, fp, tn, fn, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END AS acc
        CASE WHEN n > 0 THEN (r1 * (tp + fn) + r0 * (tn + fp)) / n ELSE 0.0 END AS recall_weighted,
        CASE WHEN n > 0 THEN (f1 * (tp + fn) + f0 * (tn + fp)) / n ELSE 0.0 END AS f1_weighted
 FROM f"""
+
+SEQUENCE_CTES = """,
+prev AS (
+  SELECT *, coalesce(lag(lap_seconds) OVER (PARTITION BY session_key, driver ORDER BY lap_number), lap_seconds) AS prev_in_race
+  FROM iqr_clean),
+sr AS (
+  SELECT t.race, p.driver, p.lap_number, t.tyre_life, t.track_temp, t.air_temp, t.compound, p.lap_seconds, p.prev_in_race
+  FROM prev p JOIN tl t ON t.race = regexp_replace(p.session_key, '_Race$', '') AND t.driver = p.driver
+   AND t.lap_number = p.lap_number
+  WHERE suffix(p.session_key, '_Race')),
+cc AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code FROM (SELECT DISTINCT compound AS v FROM sr WHERE compound IS NOT NULL) x),
+dc AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code FROM (SELECT DISTINCT driver AS v FROM sr WHERE driver IS NOT NULL) x),
+rc AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code FROM (SELECT DISTINCT race AS v FROM sr WHERE race IS NOT NULL) x),
+enc AS (
+  SELECT sr.*, cc.code AS compound_code, dc.code AS driver_code, rc.code AS race_code
+  FROM sr LEFT JOIN cc ON cc.v = sr.compound LEFT JOIN dc ON dc.v = sr.driver LEFT JOIN rc ON rc.v = sr.race),
+feat AS (
+  SELECT * FROM enc WHERE lap_number IS NOT NULL AND tyre_life IS NOT NULL AND track_temp IS NOT NULL
+   AND air_temp IS NOT NULL AND compound_code IS NOT NULL AND driver_code IS NOT NULL AND race_code IS NOT NULL
+   AND prev_in_race IS NOT NULL),
+win AS (
+  SELECT race, driver, lap_number, lap_seconds AS target, prev_in_race,
+    list([CAST(lap_number AS DOUBLE), CAST(tyre_life AS DOUBLE), track_temp, air_temp, CAST(compound_code AS DOUBLE),
+          CAST(driver_code AS DOUBLE), CAST(race_code AS DOUBLE), prev_in_race])
+      OVER (PARTITION BY race, driver ORDER BY lap_number ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS "window"
+  FROM feat),
+seqs AS (SELECT * FROM win WHERE len("window") = 10),
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY driver, race, lap_number) AS rk, count(*) OVER () AS n FROM seqs),
+split_seqs AS (
+  SELECT *, CASE WHEN rk <= floor(CAST(0.7 AS DOUBLE) * n) THEN 'train'
+                 WHEN rk <= floor(CAST(0.7 AS DOUBLE) * n) + floor(CAST(0.15 AS DOUBLE) * n) THEN 'validation'
+                 ELSE 'test' END AS split
+  FROM ordered),
+errs AS (
+  SELECT race, driver, lap_number, split, target AS actual, prev_in_race AS predicted,
+         prev_in_race - target AS error, abs(prev_in_race - target) AS abs_error,
+         abs(prev_in_race - target) / abs(target) * 100 AS pct_error
+  FROM split_seqs)"""
+
+SEQUENCE_BASE = with_ctes(TYPED, WEATHER) + TRAINING_CTES + "," + IQR_CTES + SEQUENCE_CTES
+
+LAP_SEQUENCES_SQL = SEQUENCE_BASE + " SELECT race, driver, lap_number, \"window\", target FROM seqs"
+ORDERED_SPLIT_SQL = SEQUENCE_BASE + " SELECT race, driver, lap_number, split FROM split_seqs"
+PREDICTION_ERRORS_SQL = SEQUENCE_BASE + " SELECT * FROM errs"
+
+REGRESSION_METRICS_SQL = SEQUENCE_BASE + """
+SELECT split, count(*) AS n, avg(abs_error) AS mae, avg(error * error) AS mse, sqrt(avg(error * error)) AS rmse,
+       CASE WHEN var_pop(actual) * count(*) > 0 THEN 1 - sum(error * error) / (var_pop(actual) * count(*)) END AS r2,
+       avg(abs_error / abs(actual) * 100) AS mape,
+       quantile_cont(abs_error, 0.5) AS median_ae, quantile_cont(abs_error, 0.9) AS p90_ae
+FROM errs GROUP BY split"""
+
+ERROR_HISTOGRAM_SQL = SEQUENCE_BASE + """,
+rng AS (
+  SELECT split, CASE WHEN min(error) = max(error) THEN min(error) - 0.5 ELSE min(error) END AS lo,
+         CASE WHEN min(error) = max(error) THEN max(error) + 0.5 ELSE max(error) END AS hi
+  FROM errs GROUP BY split),
+binned AS (
+  SELECT e.split, least(CAST(floor((e.error - r.lo) / ((r.hi - r.lo) / 50)) AS INTEGER) + 1, 50) AS bin
+  FROM errs e JOIN rng r USING (split)),
+counts AS (SELECT split, bin, count(*) AS c FROM binned GROUP BY split, bin)
+SELECT r.split, CAST(g.bin AS INTEGER) AS bin, r.lo + (g.bin - 1) * ((r.hi - r.lo) / 50) AS bin_start,
+       r.lo + g.bin * ((r.hi - r.lo) / 50) AS bin_end, coalesce(c.c, 0) AS count
+FROM rng r CROSS JOIN range(1, 51) AS g(bin)
+LEFT JOIN counts c ON c.split = r.split AND c.bin = g.bin"""
