@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame; the
 ``*_SQL`` constants restate the same result in DuckDB SQL over the raw tables
-and serve as reference checks in the tests.
+and serve as independent checks in the tests.
 """
 
 from __future__ import annotations

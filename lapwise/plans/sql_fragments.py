@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference checks of the lap jobs.
+"""DuckDB SQL building blocks for the SQL restatements of the lap jobs.
 
 The checks restate each job's definition in plain SQL over the raw tables
 (registered as views named after them), independently of the Spark plans.

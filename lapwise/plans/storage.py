@@ -224,9 +224,9 @@ def reload_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_stints(store)
 
 
-# reference checks --------------------------------------------------------------------------------
+# SQL restatements for DuckDB --------------------------------------------------------------------
 
-def _checks():
+def _restatements():
     from lapwise.plans.laps import PIT_WINDOWS_SQL, PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL
     from lapwise.plans.sql_fragments import TYPED, with_ctes
 
@@ -235,4 +235,4 @@ def _checks():
     return typed, PROCESSED_LAPS_SQL, STINT_SUMMARY_SQL, PIT_WINDOWS_SQL
 
 
-INGEST_SESSION_FILES_SQL, PROCESS_SESSIONS_SQL, RELOAD_EXPORTS_SQL, RELOAD_WINDOWS_SQL = _checks()
+INGEST_SESSION_FILES_SQL, PROCESS_SESSIONS_SQL, RELOAD_EXPORTS_SQL, RELOAD_WINDOWS_SQL = _restatements()
