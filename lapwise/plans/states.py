@@ -112,3 +112,74 @@ def race_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final decision per race state with each sub-call and an ordered message log."""
     replies = read_table(spark, data_dir, "agent_replies")
     return X.race_decisions(race_states(spark, data_dir), replies)
+
+
+# Reusable CTEs for the rule restatements (all read the de-duplicated states ``st``)
+
+TYRE_CTE = """,
+tyre_in AS (
+  SELECT state_id, tire_state.compound AS c, tire_state.age AS a,
+         CASE WHEN tire_state.age IS NOT NULL THEN greatest(1.0, 10.0 - tire_state.age / 3.0) END AS s
+  FROM st),
+tyre AS (
+  SELECT state_id, CASE WHEN ((c = 'SOFT' AND a > 15) OR (c = 'MEDIUM' AND a > 20)) OR coalesce(s < 4, false) THEN 'Pit now'
+                        WHEN (c = 'HARD' AND a > 30) OR coalesce(s < 6, false) THEN 'Monitor closely'
+                        ELSE 'Can extend' END AS tyre_rec
+  FROM tyre_in)"""
+
+CONTROL_CTE = """,
+control AS (
+  SELECT state_id, coalesce(race_control.red_flag, false) OR coalesce(race_control.safety_car, false)
+                   OR coalesce(race_control.virtual_safety_car, false) AS pit_window_open
+  FROM st)"""
+
+THREAT_CTE = """,
+rivals AS (
+  SELECT state_id, race_context.current_lap AS lap, tire_state.age AS age,
+    list_filter(list_transform(competitors, lambda x, i: {'c': x, 'i': i}),
+                lambda y: abs(y.c.gap_to_us) < 20 AND y.c.position IS DISTINCT FROM race_context.position) AS rel
+  FROM st),
+sides AS (
+  SELECT *, list_filter(rel, lambda y: y.c.gap_to_us > 0) AS ahead, list_filter(rel, lambda y: y.c.gap_to_us < 0) AS behind
+  FROM rivals),
+picks AS (
+  SELECT *,
+    list_sort(list_transform(ahead, lambda y: {'g': y.c.gap_to_us, 'i': y.i, 'd': y.c.driver}))[1].d AS ahead_d,
+    list_sort(list_transform(behind, lambda y: {'g': -y.c.gap_to_us, 'i': y.i, 'd': y.c.driver}))[1].d AS behind_d,
+    list_filter(ahead, lambda y: y.c.tire_age > age + 5)[1].c AS tgt,
+    list_filter(behind, lambda y: y.c.tire_age < age - 5)[1].c AS rsk
+  FROM sides),
+threats AS (
+  SELECT state_id,
+    CASE WHEN len(ahead) > 0 THEN ahead_d WHEN len(behind) > 0 THEN behind_d WHEN len(rel) = 0 THEN 'None' END AS main_threat,
+    tgt.driver AS undercut_driver,
+    CASE WHEN tgt IS NULL THEN 'Low' WHEN tgt.gap_to_us < 15 THEN 'High' ELSE 'Medium' END AS undercut_feasibility,
+    CASE WHEN tgt IS NOT NULL THEN lap END AS window_start,
+    CASE WHEN tgt IS NOT NULL THEN lap + 3 END AS window_end,
+    rsk.driver AS risk_driver,
+    CASE WHEN rsk IS NULL THEN 'Low' WHEN abs(rsk.gap_to_us) < 10 THEN 'High' ELSE 'Medium' END AS risk_level,
+    CASE WHEN rsk IS NOT NULL THEN lap + 2 END AS expected_pit_lap,
+    CASE WHEN tgt IS NOT NULL THEN 'Pit early' ELSE 'Pit on schedule' END AS recommendation
+  FROM picks)"""
+
+COMPETITOR_THREATS_SQL = "WITH " + DEDUP_STATES + THREAT_CTE + " SELECT * FROM threats"
+
+PIT_VOTES_SQL = "WITH " + DEDUP_STATES + TYRE_CTE + CONTROL_CTE + THREAT_CTE + """,
+votes AS (
+  SELECT st.state_id, tire_state.compound AS compound,
+    coalesce(contains(lower(model_recommendation), 'pit'), false) AS says_pit, tyre.tyre_rec, threats.recommendation AS comp_rec,
+    threats.undercut_feasibility, control.pit_window_open
+  FROM st JOIN tyre USING (state_id) JOIN threats USING (state_id) JOIN control USING (state_id)),
+counted AS (
+  SELECT *,
+    (CASE WHEN says_pit THEN 2 ELSE 0 END) + (CASE WHEN tyre_rec = 'Pit now' THEN 1 ELSE 0 END)
+      + (CASE WHEN comp_rec = 'Pit early' THEN 1 ELSE 0 END) + (CASE WHEN undercut_feasibility = 'High' THEN 1 ELSE 0 END)
+      + (CASE WHEN pit_window_open THEN 3 ELSE 0 END) AS p,
+    (CASE WHEN NOT says_pit THEN 2 ELSE 0 END) + (CASE WHEN tyre_rec = 'Can extend' THEN 1 ELSE 0 END) AS s
+  FROM votes)
+SELECT state_id, CAST(p AS INTEGER) AS pit_votes, CAST(s AS INTEGER) AS stay_votes,
+  CASE WHEN p > s THEN 'PIT_NOW' ELSE 'STAY_OUT' END AS decision,
+  CASE WHEN p > s THEN CASE WHEN compound = 'MEDIUM' THEN 'HARD' ELSE 'MEDIUM' END ELSE compound END AS target_tire,
+  CASE WHEN p > s THEN NULL ELSE 5 END AS laps_to_wait,
+  greatest(p, s) / (p + s) AS confidence
+FROM counted"""
