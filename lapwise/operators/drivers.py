@@ -70,10 +70,21 @@ def driver_pairs(processed: DataFrame) -> DataFrame:
     )
 
 
-def lap_deltas(processed: DataFrame) -> DataFrame:
-    """Lap-by-lap time difference of every driver pair, matched on lap number."""
+def lap_deltas(processed: DataFrame, align: str = "lap_number") -> DataFrame:
+    """Lap-by-lap time difference of every driver pair.
+
+    ``align="lap_number"`` matches laps by lap number, so a lap one driver lost
+    to filtering leaves a NULL instead of shifting later laps.
+    ``align="position"`` pairs each driver's n-th kept lap with the other's n-th
+    (``lap_number`` then holds that position).
+    """
     pairs = driver_pairs(processed)
     laps = processed.select("session_key", "driver", "lap_number", "lap_seconds")
+    if align == "position":
+        w = Window.partitionBy("session_key", "driver").orderBy("lap_number")
+        laps = laps.withColumn("lap_number", F.row_number().over(w))
+    elif align != "lap_number":
+        raise ValueError(f"align must be 'lap_number' or 'position', not {align!r}")
     first = pairs.join(laps.withColumnRenamed("driver", "driver_1"), ["session_key", "driver_1"]).select(
         "session_key", "driver_1", "driver_2", "lap_number",
         F.col("lap_seconds").alias("time_1"), F.lit(None).cast("double").alias("time_2"),

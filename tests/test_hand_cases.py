@@ -253,3 +253,15 @@ def test_forecast_fallback(spark):
     deg = (round(times[-1], 3) - round(times[0], 3)) / 5
     loss = sum(round(t, 3) for t in times) - 90.0 * 5
     assert math.isclose(deg, 0.016, abs_tol=1e-9) and math.isclose(loss, 0.3, abs_tol=1e-9)
+
+
+def test_lap_deltas_align_by_lap_number_or_position(spark):
+    from lapwise.operators.drivers import lap_deltas
+
+    rows = [("S1", "A", 1, 90.0), ("S1", "A", 2, 91.0), ("S1", "A", 3, 92.0),
+            ("S1", "B", 1, 89.0), ("S1", "B", 3, 93.0)]
+    laps = spark.createDataFrame(rows, "session_key string, driver string, lap_number int, lap_seconds double")
+    by_lap = {r["lap_number"]: r["delta"] for r in lap_deltas(laps).collect()}
+    assert by_lap[1] == 1.0 and by_lap[2] is None and by_lap[3] == -1.0
+    by_pos = {r["lap_number"]: r["delta"] for r in lap_deltas(laps, align="position").collect()}
+    assert by_pos[1] == 1.0 and by_pos[2] == -2.0 and by_pos[3] is None
