@@ -41,7 +41,7 @@ def _event_tag(session_key: str = "session_key"):
 
 def registry_path(spark: SparkSession, data_dir: str) -> str:
     """The store's registry table, seeded once from the exported model runs."""
-    store = Store(spark)
+    store = Store.for_data(spark, data_dir)
     path = store.path("registry")
     if not store.exists(path):
         seed = registry.parse_runs(read_table(spark, data_dir, "model_runs"))
@@ -89,7 +89,7 @@ def fitted_pit_classifier(spark: SparkSession, data_dir: str, experiment: str =
     model = PC.fit(split, PC.positive_weight(feats), params)
     scored = PC.pit_probability(model, split)
     metrics = _split_metrics(scored)
-    store = Store(spark)
+    store = Store.for_data(spark, data_dir)
     path = store.path("models", "pit_stop_classifier", uuid.uuid4().hex[:12])
     model.write().overwrite().save(path)
     test = next(m for m in metrics if m["split"] == "test")
@@ -191,7 +191,7 @@ def fitted_lap_model(spark: SparkSession, data_dir: str, experiment: str = "defa
     metrics = M.regression_metrics(pred.withColumnRenamed("target", "actual"), ["split"]).collect()
     rows = [{"split": r["split"], "n_rows": int(r["n"]), "mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"],
              "mape": r["mape"]} for r in metrics]
-    store = Store(spark)
+    store = Store.for_data(spark, data_dir)
     path = store.path("models", "lap_time_regressor", uuid.uuid4().hex[:12])
     lm.model.write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(k, v[0], v[1]) for k, v in lm.stats.items()], "feature string, mean double, scale double") \
@@ -353,7 +353,7 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     from lapwise.operators import requests as Q
     from lapwise.plans.requests import pit_requests
 
-    store = Store(spark)
+    store = Store.for_data(spark, data_dir)
     checked = Q.validate_pit_requests(pit_requests(spark, data_dir))
     store.write_quarantine("pit_requests", checked.where(~F.col("valid")))
     req = checked.where(F.col("valid"))

@@ -25,7 +25,7 @@ def undercut_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_pit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule check of every pit request; invalid ones are written to the quarantine table."""
     checked = Q.validate_pit_requests(pit_requests(spark, data_dir))
-    Store(spark).write_quarantine("pit_requests", checked.where(~F.col("valid")))
+    Store.for_data(spark, data_dir).write_quarantine("pit_requests", checked.where(~F.col("valid")))
     return checked.select("request_id", "valid", "errors")
 
 
@@ -53,7 +53,7 @@ SELECT request_id, len(errs) = 0 AS valid, errs AS errors FROM (
 def validate_undercut_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule check of every undercut request; invalid ones are written to the quarantine table."""
     checked = Q.validate_undercut_requests(undercut_requests(spark, data_dir))
-    Store(spark).write_quarantine("undercut_requests", checked.where(~F.col("valid")))
+    Store.for_data(spark, data_dir).write_quarantine("undercut_requests", checked.where(~F.col("valid")))
     return checked.select("request_id", "valid", "errors")
 
 

@@ -48,7 +48,7 @@ STINT_STRUCT = "array<struct<stint_number:int,compound:string,start_lap:int,end_
 
 def ingest(spark: SparkSession, data_dir: str, store: Store | None = None) -> Store:
     """Type the raw exports and store laps, weather, quarantine and nested stint files per session."""
-    store = store or Store(spark)
+    store = store or Store.for_data(spark, data_dir)
     laps = typed_laps(read_table(spark, data_dir, "lap_times"))
     store.write_partitioned(laps, "typed/laps")
     typed = store.read_table("typed/laps")
@@ -107,7 +107,7 @@ def _schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process(spark: SparkSession, data_dir: str, force: bool = False, store: Store | None = None) -> Store:
     """Process every stored session not yet in the catalog (all of them when forced)."""
-    store = store or Store(spark)
+    store = store or Store.for_data(spark, data_dir)
     if not store.exists(store.path("typed", "laps")):
         ingest(spark, data_dir, store)
     typed = store.read_table("typed/laps")

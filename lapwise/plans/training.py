@@ -45,7 +45,7 @@ def training_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     stratified split, and the pit feature table; returns the combined table as
     stored.
     """
-    store = Store(spark)
+    store = Store.for_data(spark, data_dir)
     combined = training_table(spark, data_dir)
     store.write_table(combined, "training/laps")
     stored = store.read_table("training/laps")

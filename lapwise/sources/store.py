@@ -19,6 +19,8 @@ Paths go through Hadoop's FileSystem API and work on any cluster storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.session import store_root
@@ -31,6 +33,12 @@ class Store:
         self.spark = spark
         self.root = (root or store_root(spark)).rstrip("/")
 
+    @classmethod
+    def for_data(cls, spark: SparkSession, data_dir: str) -> "Store":
+        """The store of one data folder, so outputs of different folders never mix."""
+        digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{store_root(spark).rstrip('/')}/data-{digest}")
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
