@@ -53,6 +53,8 @@ def _passages(width: int, bits):
         for batch, i, words, w0, w, runs, r0, r in _runs(batches, width):
             hit = np.flatnonzero(there(runs & low))
             hit = hit[there((runs[hit] >> np.uint64(32)) & low)]
+            if not len(hit):
+                continue
             rows = np.searchsorted(r0 + r, hit, "right")
             found, first = np.unique(rows, return_index=True)
             texts, shared = [], []
