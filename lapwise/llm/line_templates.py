@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.shared import stored
 
-SPACES = " \t\x0b\f\r"
+SPACES = r"[ \t\x0B\f\r]+"
 LAST = (1 << 63) - 1
 
 
 def _parsed(docs: DataFrame, depth: int, segments: int, least_words: int) -> DataFrame:
     """A row for each line with ``least_words`` words: document, line number, leaf, segment hashes, and a hash of both."""
     lines = docs.select("doc", "copy", F.posexplode(F.split("text", "\n")).alias("line", "s"))
-    words = F.array_remove(F.split(F.translate("s", SPACES, " " * len(SPACES)), " "), "")
+    words = F.array_remove(F.split("s", SPACES), "")
     lines = lines.select("doc", "copy", "line", words.alias("w"), F.col("s").rlike("[0-9]").alias("digits")).where(F.size("w") >= least_words)
     fields = F.transform("w", lambda x: F.when(x.rlike("[0-9]"), F.lit(0)).otherwise(F.hash(x)))
     lines = lines.select("doc", "copy", "line", F.when(F.col("digits"), fields).otherwise(F.transform("w", lambda x: F.hash(x))).alias("w"))
