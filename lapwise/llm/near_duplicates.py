@@ -185,7 +185,7 @@ def _components(docs: DataFrame, width: int, percent: int, groups: int, rows: in
 
 
 def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, groups: int = 9, rows: int = 3,
-                          task_shingles: int = 4_000_000) -> DataFrame:
+                          task_shingles: int = 1_000_000) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, ...) with its near-duplicate component.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that the document reaches over links, its own
@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80,
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, groups: int = 9, rows: int = 3, task_shingles: int = 4_000_000) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80, groups: int = 9, rows: int = 3, task_shingles: int = 1_000_000) -> DataFrame:
     """``docs`` with one row of each near-duplicate component, the one with the smallest doc_id; columns as they are.
 
     Of repeated rows one stays.  Null and empty texts all stay, except for repeated rows.

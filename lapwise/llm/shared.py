@@ -42,11 +42,13 @@ def text_slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, in
 
     A null text counts as an empty one.  A text longer than ``most`` comes alone and whole.
     """
-    column = column.fill_null("").cast(pa.binary()).cast(pa.large_binary())
-    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    i = 0
-    while i < len(column):
-        j = max(i + 1, int(np.searchsorted(at, at[i] + most, "right")) - 1)
-        yield i, j, data[at[i] : at[j]], at[i : j + 1] - at[i]
-        i = j
+    for row in range(0, len(column), 512):  # only a few texts are copied at a time
+        part = column.slice(row, 512).fill_null("").cast(pa.binary()).cast(pa.large_binary())
+        at = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        i = 0
+        while i < len(part):
+            j = max(i + 1, int(np.searchsorted(at, at[i] + most, "right")) - 1)
+            yield row + i, row + j, data[at[i] : at[j]], at[i : j + 1] - at[i]
+            i = j
+    pa.default_memory_pool().release_unused()  # else each Python worker keeps the most that it ever held
