@@ -54,7 +54,7 @@ def _blocks(page: str) -> list[tuple[str, int, int]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, max(0, len(text) - linked), article))
+            out.append((text, len(text) - linked if 2 * linked < len(text) else 0, article))  # mostly links: a menu
         parts, linked = [], 0
 
     for tag in TOKEN.finditer(page):
