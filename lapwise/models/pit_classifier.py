@@ -15,7 +15,9 @@ metrics reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -41,15 +43,14 @@ class PitClassifierParams:
     step_size: float = 0.1
     subsampling_rate: float = 0.8
     feature_subset: str = "0.8"
-    validation_tol: float = 0.001
+    patience: int = 10
     seed: int = 42
 
 
-def pipeline(params: PitClassifierParams, weight_col: str | None = "weight",
-             validation_col: str | None = "is_validation") -> Pipeline:
+def pipeline(params: PitClassifierParams, weight_col: str | None = "weight") -> Pipeline:
     indexer = StringIndexer(inputCol="tire_compound", outputCol="tire_compound_code",
                             stringOrderType="alphabetAsc", handleInvalid="skip")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     kw = dict(
         labelCol="should_pit", featuresCol="features", maxIter=params.max_iter, maxDepth=params.max_depth,
         stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
@@ -57,9 +58,6 @@ def pipeline(params: PitClassifierParams, weight_col: str | None = "weight",
     )
     if weight_col:
         kw["weightCol"] = weight_col
-    if validation_col:
-        kw["validationIndicatorCol"] = validation_col
-        kw["validationTol"] = params.validation_tol
     return Pipeline(stages=[indexer, assembler, GBTClassifier(**kw)])
 
 
@@ -75,19 +73,53 @@ def positive_weight(features: DataFrame) -> float:
 
 
 def fit(split_features: DataFrame, pos_weight: float, params: PitClassifierParams | None = None) -> PipelineModel:
-    """Fit on the train rows, stopping early on the validation rows."""
+    """Fit on the train rows up to the round after which the validation loss has not fallen for ``patience`` rounds.
+
+    At most ``max_iter`` rounds.  The number of rounds tried doubles until it holds the stopping point; trees of equal
+    rounds are equal, so the last fit is the best prefix of the longest one.
+    """
     params = params or PitClassifierParams()
-    rows = split_features.where(F.col("split").isin("train", "validation")).withColumns({
-        "weight": F.when(F.col("should_pit") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)),
-        "is_validation": F.col("split") == "validation",
-    })
-    return pipeline(params).fit(rows)
+    rows = complete(split_features).withColumn("weight", F.when(F.col("should_pit") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
+    train, validation = (rows.where(F.col("split") == s).cache() for s in ("train", "validation"))
+    tried = min(25, params.max_iter)
+    while True:
+        model = pipeline(replace(params, max_iter=tried)).fit(train)
+        if validation.isEmpty():
+            best, stopped = tried, False
+        else:
+            losses = model.stages[-1].evaluateEachIteration(PipelineModel(model.stages[:-1]).transform(validation))
+            best, stopped = best_round(losses, params.patience)
+        if stopped or tried == params.max_iter:
+            break
+        tried = min(2 * tried, params.max_iter)
+    if best < tried:
+        model = pipeline(replace(params, max_iter=best)).fit(train)
+    train.unpersist()
+    validation.unpersist()
+    return model
+
+
+def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
+    """The number of rounds with the lowest loss before ``patience`` rounds without gain, and whether those came."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def complete(rows: DataFrame) -> DataFrame:
+    """The rows that have every feature."""
+    return rows.dropna(subset=[f for f in FEATURES if f != "tire_compound_code"])
 
 
 def pit_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``pit_probability`` column from the model; rows with unseen compounds are dropped."""
+    """``pit_probability`` column from the model, null where a feature is; rows with unseen compounds are dropped."""
     scored = model.transform(df)
-    out = scored.withColumn("pit_probability", vector_to_array("probability")[1])
+    known = reduce(and_, (F.col(f).isNotNull() for f in FEATURES))
+    out = scored.withColumn("pit_probability", F.when(known, vector_to_array("probability")[1]))
     return out.drop("tire_compound_code", "features", "rawPrediction", "probability", "prediction")
 
 

@@ -170,8 +170,10 @@ def parsed_decision_fields(body: Column):
     The whole body, apart from surrounding white space, must be one JSON
     object; fields of another JSON type than expected read as NULL.
     """
-    text = F.trim(body)
-    v = F.try_parse_json(text)
+    text = F.regexp_replace(body, r"^\s+|\s+$", "")
+    # inside brackets, anything after the object makes a second element or no JSON at all
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
     is_obj = (
         text.startswith("{") & text.endswith("}") & v.isNotNull()
         & F.schema_of_variant(v).startswith("OBJECT")

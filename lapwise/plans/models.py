@@ -34,7 +34,7 @@ _FITTED: dict = {}
 
 def _event_tag(session_key: str = "session_key"):
     """Event part of a session key (the key without its last ``_<session>`` part)."""
-    return F.regexp_replace(F.col(session_key), r"_[^_]+$", "")
+    return F.regexp_replace(F.col(session_key), r"_(Sprint_Qualifying|[^_]+)$", "")
 
 
 # registry ----------------------------------------------------------------------------------------
@@ -79,10 +79,10 @@ def _split_metrics(scored: DataFrame, splits=("validation", "test")) -> list[dic
 
 
 def fitted_pit_classifier(spark: SparkSession, data_dir: str, experiment: str = "default",
-                          params: PC.PitClassifierParams | None = None):
-    """(model, split features, metrics rows, artifact path), fitted once per data folder."""
-    key = ("pit", data_dir, experiment)
-    if key in _FITTED:
+                          params: PC.PitClassifierParams | None = None, again: bool = False):
+    """(model, split features, metrics rows, artifact path), fitted once per session and data folder unless ``again``."""
+    key = ("pit", spark.sparkContext.applicationId, data_dir, experiment)
+    if key in _FITTED and not again:
         return _FITTED[key]
     feats, split = _pit_inputs(spark, data_dir)
     split = split.checkpoint()
@@ -142,7 +142,8 @@ def tune_pit_classifier(spark: SparkSession, data_dir: str, n_iter: int = 4, fol
     rows = split.where(F.col("split") != "test").withColumn(
         "fold", F.pmod(seeded_hash(seed, *PC.KEY), F.lit(folds)).cast("int")
     ).withColumn("weight", F.when(F.col("should_pit") == 1, F.lit(PC.positive_weight(feats))).otherwise(1.0))
-    pipe = PC.pipeline(PC.PitClassifierParams(max_iter=20), validation_col=None)
+    rows = PC.complete(rows)
+    pipe = PC.pipeline(PC.PitClassifierParams(max_iter=20))
     gbt = pipe.getStages()[-1]
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 4, 6]).addGrid(gbt.stepSize, [0.05, 0.1, 0.3]) \
         .addGrid(gbt.maxIter, [10, 20]).build()
@@ -180,10 +181,10 @@ def _sequence_inputs(spark: SparkSession, data_dir: str):
     return FE.ordered_split(seqs), codes, training
 
 
-def fitted_lap_model(spark: SparkSession, data_dir: str, experiment: str = "default"):
+def fitted_lap_model(spark: SparkSession, data_dir: str, experiment: str = "default", again: bool = False):
     """(LapModel, split sequences, codes, metrics rows, artifact path), fitted once per folder."""
-    key = ("lap", data_dir, experiment)
-    if key in _FITTED:
+    key = ("lap", spark.sparkContext.applicationId, data_dir, experiment)
+    if key in _FITTED and not again:
         return _FITTED[key]
     split, codes, training = _sequence_inputs(spark, data_dir)
     lm = LM.fit(split)
@@ -329,18 +330,17 @@ def compare_forecasts(spark: SparkSession, data_dir: str, faster_by: float = 0.3
 
 def training_run(spark: SparkSession, data_dir: str, model: str = "pit_stop_classifier",
                  experiment: str = "default") -> DataFrame:
-    """Build training rows from the stored sessions, train, evaluate, save and register one run.
+    """Process new sessions, then train, evaluate, save and register one run, a new one with every call.
 
-    Returns the new registry row.  Sessions are first ingested and processed
-    into the store, and the training rows are read back from it.
+    Returns the new registry row.  The training rows come from the exports.
     """
     from lapwise.plans import storage
 
     storage.process_sessions(spark, data_dir)
     if model == "pit_stop_classifier":
-        reg = fitted_pit_classifier(spark, data_dir, experiment)[4]
+        reg = fitted_pit_classifier(spark, data_dir, experiment, again=True)[4]
     elif model == "lap_time_regressor":
-        reg = fitted_lap_model(spark, data_dir, experiment)[5]
+        reg = fitted_lap_model(spark, data_dir, experiment, again=True)[5]
     else:
         raise ValueError(f"unknown model {model!r}")
     return reg
@@ -368,9 +368,9 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _coded(r, codes)
     n = F.col("n_laps")
     f_laps = F.when(n >= 10, F.least(F.lit(20), F.col("total_laps") - F.col("current_lap"))).otherwise(0)
-    r = r.withColumn("forecast_laps", F.greatest(f_laps, F.lit(0)).cast("int"))
+    r = r.withColumn("forecast_laps", f_laps.cast("int"))
     last = F.try_element_at("recent_lap_times", F.lit(-1))
-    times = LM.forecast_expression(lm, last, F.col("current_lap"), F.col("forecast_laps"), F.col("track_temp"),
+    times = LM.forecast_expression(lm, last, F.col("current_lap"), F.greatest("forecast_laps", F.lit(0)), F.col("track_temp"),
                                    F.col("air_temp"), F.col("compound_code"), F.col("driver_code"), F.col("race_code"))
     rt = F.transform(times, lambda t: F.round(t, 3))
     fdeg = F.when(F.col("forecast_laps") > 0, (F.try_element_at(rt, F.lit(-1)) - F.try_element_at(rt, F.lit(1))) / F.col("forecast_laps"))

@@ -22,6 +22,7 @@ from lapwise import schemas
 from lapwise.functions.keys import session_key as make_key
 from lapwise.operators import laps as L
 from lapwise.operators import stints as S
+from lapwise.functions.keys import key_from_path
 from lapwise.sources.raw import typed_laps, typed_weather
 from lapwise.sources.store import Store
 from lapwise.sources.tables import read_table
@@ -46,15 +47,32 @@ STINT_STRUCT = "array<struct<stint_number:int,compound:string,start_lap:int,end_
 
 # ingest ------------------------------------------------------------------------------------------
 
-def ingest(spark: SparkSession, data_dir: str, store: Store | None = None) -> Store:
-    """Type the raw exports and store laps, weather, quarantine and nested stint files per session."""
+def ingest(spark: SparkSession, data_dir: str, store: Store | None = None, only_new: bool = False) -> Store:
+    """Type the raw exports and store laps, weather, quarantine and nested stint files per session.
+
+    With ``only_new``, sessions that an earlier run stored in full are left as they are.  A session counts as stored
+    once all its tables are written, so a run that stopped half-way is repeated.
+    """
     store = store or Store.for_data(spark, data_dir)
-    laps = typed_laps(read_table(spark, data_dir, "lap_times"))
-    store.write_partitioned(laps, "typed/laps")
+    laps, weather = read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "weather")
+    key = key_from_path("source_file")
+    sessions = laps.select(key.alias("session_key")).distinct()
+    if only_new:
+        if store.exists(store.path("typed", "done")):
+            sessions = sessions.join(store.read_table("typed/done"), "session_key", "left_anti")
+        sessions = sessions.where("session_key IS NOT NULL").checkpoint()
+        if sessions.isEmpty():
+            return store
+        new = sessions.withColumnRenamed("session_key", "_new")
+        laps, weather = (t.join(new, key == F.col("_new"), "left_semi") for t in (laps, weather))
+    store.write_partitioned(typed_laps(laps), "typed/laps")
     typed = store.read_table("typed/laps")
-    store.write_partitioned(typed_weather(read_table(spark, data_dir, "weather")), "typed/weather")
+    if only_new:
+        typed = typed.join(sessions, "session_key", "left_semi")
+    store.write_partitioned(typed_weather(weather), "typed/weather")
     store.write_partitioned(typed.where(~F.col("valid")), "quarantine/laps")
     store.write_partitioned(nested_stints(S.stint_summary(typed)), "typed/stints", fmt="text")
+    store.write_table(sessions, "typed/done", mode="append")
     return store
 
 
@@ -87,11 +105,11 @@ def read_catalog_entries(store: Store) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
-def current_catalog(store: Store) -> DataFrame:
-    """Latest entry per session, without dropped sessions."""
+def current_catalog(store: Store, with_empty: bool = False) -> DataFrame:
+    """Latest entry per session, without dropped sessions and, unless asked for, those without kept laps."""
     e = read_catalog_entries(store)
     latest = e.groupBy("session_key").agg(F.max_by(F.struct(*[c for c in CATALOG_SCHEMA.names]), "entry_id").alias("e"))
-    return latest.select("e.*").where(~F.col("dropped")).select(*CATALOG_COLUMNS)
+    return latest.select("e.*").where(~F.col("dropped") & (F.lit(with_empty) | (F.col("total_laps") > 0))).select(*CATALOG_COLUMNS)
 
 
 def _append_entries(store: Store, entries: DataFrame):
@@ -108,13 +126,12 @@ def _schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def process(spark: SparkSession, data_dir: str, force: bool = False, store: Store | None = None) -> Store:
     """Process every stored session not yet in the catalog (all of them when forced)."""
     store = store or Store.for_data(spark, data_dir)
-    if not store.exists(store.path("typed", "laps")):
-        ingest(spark, data_dir, store)
+    ingest(spark, data_dir, store, only_new=True)
     typed = store.read_table("typed/laps")
     weather = store.read_table("typed/weather")
     todo = typed.select("session_key").distinct()
     if not force:
-        todo = todo.join(current_catalog(store).select("session_key"), "session_key", "left_anti")
+        todo = todo.join(current_catalog(store, with_empty=True).select("session_key"), "session_key", "left_anti")
     todo = todo.checkpoint()
     if todo.isEmpty():
         return store
@@ -130,6 +147,7 @@ def process(spark: SparkSession, data_dir: str, force: bool = False, store: Stor
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     counts = stored.groupBy("session_key").agg(F.count(F.lit(1)).alias("total_laps"),
                                               F.count_distinct("driver").alias("drivers"))
+    counts = todo.join(counts, "session_key", "left").fillna(0, ["total_laps", "drivers"])
     entries = counts.join(_schedule_names(spark, data_dir), "session_key", "left").select(
         "session_key", "year", "event_name", "session_name", "total_laps", "drivers",
         F.concat(F.lit(store.path("processed", "laps") + "/session_key="), F.col("session_key")).alias("processed_path"),
@@ -176,17 +194,18 @@ def drop_sessions(spark: SparkSession, data_dir: str, keys=()) -> DataFrame:
     if keys:
         cat = current_catalog(store).where(F.col("session_key").isin(keys))
         gone = [r["session_key"] for r in cat.select("session_key").collect()]
-        for k in gone:
-            for table in ("processed/laps", "processed/degradation", "processed/pit_windows"):
-                p = store.path(table, f"session_key={k}")
-                if store.exists(p):
-                    store.delete_own(p)
         if gone:
             drops = spark.createDataFrame([(k,) for k in gone], "session_key string").select(
                 "session_key", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields[1:8]],
                 F.lit(True).alias("dropped"), F.lit(int(time.time() * 1e6)).alias("entry_id"),
             )
             _append_entries(store, drops)
+        # after the entry: a stop in between leaves files that the next processing replaces
+        for k in gone:
+            for table in ("processed/laps", "processed/degradation", "processed/pit_windows"):
+                p = store.path(table, f"session_key={k}")
+                if store.exists(p):
+                    store.delete_own(p)
     return current_catalog(store)
 
 

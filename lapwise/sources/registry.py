@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,7 +85,9 @@ def append_run(spark: SparkSession, path: str, model_name: str, experiment_name:
     """
     try:
         earlier = spark.read.schema(REGISTRY_SCHEMA).parquet(path).where(F.col("model_name") == model_name).count()
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         earlier = 0
     row = (
         model_name,
