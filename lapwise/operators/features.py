@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.operators.laps import dry
+from lapwise.operators.splits import ranked_within
 
 DEFAULT_TRACK_TEMP = 30.0
 DEFAULT_AIR_TEMP = 25.0
@@ -101,24 +102,29 @@ def pit_features(laps: DataFrame, horizon: int = 5, min_rows: int = 10, skip_fir
     return f.select("race", "driver", "lap_number", *[c for c in PIT_FEATURES if c != "lap_number"], "should_pit")
 
 
-def label_codes(laps: DataFrame, columns=(("compound", "compound"), ("driver", "driver"), ("race", "race"))) -> DataFrame:
-    """(column_name, value, code): distinct non-null values numbered from 0 in byte order."""
-    parts = [laps.select(F.lit(name).alias("column_name"), F.col(col).alias("value")) for name, col in columns]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    u = u.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return u.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+CODED = ("compound", "driver", "race")
 
 
-def encode(df: DataFrame, codes: DataFrame, column_name: str, col: str, out: str, unseen=None) -> DataFrame:
-    """Join the integer code of ``col``; unseen values get ``unseen`` (NULL by default)."""
-    c = codes.where(F.col("column_name") == column_name).select(F.col("value").alias(col), F.col("code").alias(out))
-    j = df.join(c, col, "left")
-    if unseen is not None:
-        j = j.withColumn(out, F.coalesce(F.col(out), F.lit(unseen)))
-    return j
+def label_codes(laps: DataFrame) -> DataFrame:
+    """(column_name, value, code): distinct non-null compounds, drivers and races, each numbered from 0 in byte order."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CODED]))
+    distinct = laps.select(*CODED).distinct().select(values.alias("v")).select("v.*").where("value is not null").distinct()
+    ranked = ranked_within(distinct, ["column_name"], ["value"])
+    return ranked.select("column_name", "value", (F.col("_rank") - 1).cast("int").alias("code"))
+
+
+def encode(df: DataFrame, codes: DataFrame, unseen: int | None = None) -> DataFrame:
+    """``df`` with compound_code, driver_code and race_code; values that ``codes`` lacks get ``unseen``.
+
+    Codes are looked up for the distinct combinations, so laps are never partitioned by one of a few compounds.
+    """
+    combinations = df.select(*[F.col(c).alias(f"_{c}") for c in CODED]).distinct()
+    for c in CODED:
+        own = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_{c}"), F.col("code").alias(f"{c}_code"))
+        combinations = combinations.join(own, f"_{c}", "left")
+    same = [df[c].eqNullSafe(combinations[f"_{c}"]) for c in CODED]
+    out = df.join(combinations, same, "left").drop(*[f"_{c}" for c in CODED])
+    return out.withColumns({f"{c}_code": F.coalesce(f"{c}_code", F.lit(unseen).cast("int")) for c in CODED})
 
 
 def previous_lap(clean: DataFrame) -> DataFrame:
@@ -148,9 +154,7 @@ def lap_sequences(rows: DataFrame, codes: DataFrame | None = None, length: int =
     """
     if codes is None:
         codes = label_codes(rows)
-    r = encode(rows, codes, "compound", "compound", "compound_code")
-    r = encode(r, codes, "driver", "driver", "driver_code")
-    r = encode(r, codes, "race", "race", "race_code")
+    r = encode(rows, codes)
     for c in SEQUENCE_FEATURES:
         r = r.where(F.col(c).isNotNull())
     vec = F.array(*[F.col(c).cast("double") for c in SEQUENCE_FEATURES])
@@ -167,8 +171,6 @@ def ordered_split(sequences: DataFrame, shares=(0.7, 0.15)) -> DataFrame:
     The order is driver, race, lap number over the whole table; ranks come from
     ``ranked_within``, so no single task sorts everything.
     """
-    from lapwise.operators.splits import ranked_within
-
     r = ranked_within(sequences, [], ["driver", "race", "lap_number"])
     n = F.col("_n")
     train_end = F.floor(n * F.lit(shares[0]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.operators.splits import exact_quantiles, running_sums
@@ -113,6 +113,25 @@ def classification_metrics(df: DataFrame, label: str = "actual", prediction: str
     )
 
 
+def class_report(df: DataFrame, by: Sequence[str], names: Sequence[str], label: str = "actual", prediction: str = "predicted") -> DataFrame:
+    """Support, predicted rows, hits, precision, recall and F1 (0/0 = 0) of each class 0, 1, ... of ``names``."""
+    y, p = F.col(label), F.col(prediction)
+    counted = df.groupBy(*by).agg(F.array(*[F.struct(
+        F.lit(k).alias("label"), F.lit(name).alias("class_name"), F.count_if(y == k).alias("support"),
+        F.count_if(p == k).alias("predicted_rows"), F.count_if((y == k) & (p == k)).alias("hits")) for k, name in enumerate(names)]).alias("c"))
+    rows = counted.select(*by, F.explode("c").alias("c")).select(*by, "c.*").withColumns({
+        "precision": _div(F.col("hits"), F.col("predicted_rows")), "recall": _div(F.col("hits"), F.col("support"))})
+    return rows.withColumn("f1", _div(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+
+def grouped_roc_auc(df: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """``roc_auc`` of each group: the trapezoid area, or null where a class is missing."""
+    per = df.groupBy(*by, score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy(*by).orderBy(score)) - F.col("neg")
+    won = per.withColumn("won", F.col("pos") * (below + F.col("neg") / 2))
+    return won.groupBy(*by).agg(F.try_divide(F.sum("won"), F.sum("pos") * F.sum("neg")).alias("roc_auc"))
+
+
 def roc_pr_curves(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """ROC and precision-recall points per distinct score (descending) with trapezoid areas.
 

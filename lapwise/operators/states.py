@@ -37,7 +37,7 @@ def _tyre_cols(age: Column, compound: Column, fuel_laps: Column, temps: Column):
     return F.round(raw_score, 1), cliff, fuel_laps < 5, temp_issue, rec
 
 
-def tyre_assessment(states: DataFrame) -> DataFrame:
+def tyre_columns() -> list[Column]:
     """Tyre score, cliff risk, fuel and temperature flags and a pit/monitor/extend call."""
     t = F.col("tire_state")
     temps = F.array(
@@ -47,13 +47,16 @@ def tyre_assessment(states: DataFrame) -> DataFrame:
     score, cliff, fuel, temp, rec = _tyre_cols(
         t["age"], t["compound"], F.col("fuel_state")["laps_remaining_on_fuel"], temps
     )
-    return states.select(
-        "state_id", score.alias("score"), cliff.alias("cliff_risk"), fuel.alias("fuel_critical"),
-        temp.alias("temp_issue"), rec.alias("recommendation"),
-    )
+    return [score.alias("score"), cliff.alias("cliff_risk"), fuel.alias("fuel_critical"), temp.alias("temp_issue"),
+            rec.alias("recommendation")]
 
 
-def race_control_calls(states: DataFrame) -> DataFrame:
+def tyre_assessment(states: DataFrame) -> DataFrame:
+    """``tyre_columns`` of every race state."""
+    return states.select("state_id", *tyre_columns())
+
+
+def control_columns() -> list[Column]:
     """Severity, pit-window opening and a call from flags and safety cars; first match wins."""
     rc = F.col("race_control")
     red = F.coalesce(rc["red_flag"], F.lit(False))
@@ -65,11 +68,15 @@ def race_control_calls(states: DataFrame) -> DataFrame:
     )
     open_window = red | sc | vsc
     rec = F.when(open_window, "Pit now").when(yellow, "Wait for SC").otherwise("Pit on schedule")
-    return states.select("state_id", severity.alias("severity"), open_window.alias("pit_window_open"),
-                         rec.alias("recommendation"))
+    return [severity.alias("severity"), open_window.alias("pit_window_open"), rec.alias("recommendation")]
 
 
-def competitor_threats(states: DataFrame) -> DataFrame:
+def race_control_calls(states: DataFrame) -> DataFrame:
+    """``control_columns`` of every race state."""
+    return states.select("state_id", *control_columns())
+
+
+def threat_columns() -> list[Column]:
     """Main rival threat, undercut target and undercut risk from nearby competitors.
 
     Relevant rivals are within 20 s and on another position; list order breaks
@@ -94,8 +101,7 @@ def competitor_threats(states: DataFrame) -> DataFrame:
     target = F.get(F.filter(ahead, lambda x: x["c"]["tire_age"] > our_age + 5), 0)["c"]
     risk = F.get(F.filter(behind, lambda x: x["c"]["tire_age"] < our_age - 5), 0)["c"]
     has_t, has_r = target.isNotNull(), risk.isNotNull()
-    return states.select(
-        "state_id",
+    return [
         main.alias("main_threat"),
         target["driver"].alias("undercut_driver"),
         F.when(has_t, F.when(target["gap_to_us"] < 15, "High").otherwise("Medium")).otherwise("Low").alias(
@@ -107,33 +113,39 @@ def competitor_threats(states: DataFrame) -> DataFrame:
             "risk_level"),
         F.when(has_r, lap + 2).alias("expected_pit_lap"),
         F.when(has_t, "Pit early").otherwise("Pit on schedule").alias("recommendation"),
-    )
+    ]
+
+
+def competitor_threats(states: DataFrame) -> DataFrame:
+    """``threat_columns`` of every race state."""
+    return states.select("state_id", *threat_columns())
+
+
+def rule_calls(states: DataFrame) -> DataFrame:
+    """Every rule's answer per state in one pass, as the structs tyre, threat, control and vote."""
+    calls = states.select("state_id", "model_recommendation", "tire_state", F.struct(*tyre_columns()).alias("tyre"),
+                          F.struct(*threat_columns()).alias("threat"), F.struct(*control_columns()).alias("control"))
+    return calls.withColumn("vote", F.struct(*vote_columns()))
 
 
 def pit_votes(states: DataFrame) -> DataFrame:
     """Weighted vote of model, tyre, competitor and race-control calls."""
-    tyre = tyre_assessment(states).select("state_id", F.col("recommendation").alias("tyre_rec"))
-    comp = competitor_threats(states).select("state_id", F.col("recommendation").alias("comp_rec"),
-                                             "undercut_feasibility")
-    rc = race_control_calls(states).select("state_id", "pit_window_open")
-    base = states.select("state_id", "model_recommendation", F.col("tire_state")["compound"].alias("compound"))
-    j = base.join(tyre, "state_id").join(comp, "state_id").join(rc, "state_id")
-    return j.select("state_id", *vote_columns())
+    return rule_calls(states).select("state_id", "vote.*")
 
 
 def vote_columns() -> list[Column]:
-    """Vote expressions over model text, tyre/competitor calls and the pit window."""
+    """Votes over the model's text and the structs tyre, threat and control."""
     says_pit = F.coalesce(F.lower(F.col("model_recommendation")).contains("pit"), F.lit(False))
     pit = (
         F.when(says_pit, 2).otherwise(0)
-        + F.when(F.col("tyre_rec") == "Pit now", 1).otherwise(0)
-        + F.when(F.col("comp_rec") == "Pit early", 1).otherwise(0)
-        + F.when(F.col("undercut_feasibility") == "High", 1).otherwise(0)
-        + F.when(F.col("pit_window_open"), 3).otherwise(0)
+        + F.when(F.col("tyre.recommendation") == "Pit now", 1).otherwise(0)
+        + F.when(F.col("threat.recommendation") == "Pit early", 1).otherwise(0)
+        + F.when(F.col("threat.undercut_feasibility") == "High", 1).otherwise(0)
+        + F.when(F.col("control.pit_window_open"), 3).otherwise(0)
     )
-    stay = F.when(~says_pit, 2).otherwise(0) + F.when(F.col("tyre_rec") == "Can extend", 1).otherwise(0)
-    go = pit > stay
-    target = F.when(go, F.when(F.col("compound") == "MEDIUM", "HARD").otherwise("MEDIUM")).otherwise(F.col("compound"))
+    stay = F.when(~says_pit, 2).otherwise(0) + F.when(F.col("tyre.recommendation") == "Can extend", 1).otherwise(0)
+    go, compound = pit > stay, F.col("tire_state.compound")
+    target = F.when(go, F.when(compound == "MEDIUM", "HARD").otherwise("MEDIUM")).otherwise(compound)
     return [
         pit.cast("int").alias("pit_votes"),
         stay.cast("int").alias("stay_votes"),
@@ -164,42 +176,41 @@ def pit_threshold_calls(states: DataFrame, default_degradation: float = 0.05) ->
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parsed_decision_fields(body: Column):
-    """(is_json_object, decision, laps_to_wait, target_tire, confidence) of a reply body.
-
-    The whole body, apart from surrounding white space, must be one JSON
-    object; fields of another JSON type than expected read as NULL.
-    """
+def _decision_object(body: Column) -> tuple[Column, Column]:
+    """(whether the body is one JSON object apart from white space around it, that object as a variant)."""
     text = F.regexp_replace(body, r"^\s+|\s+$", "")
     # inside brackets, anything after the object makes a second element or no JSON at all
     alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     v = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
-    is_obj = (
-        text.startswith("{") & text.endswith("}") & v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
-    )
+    is_obj = text.startswith("{") & text.endswith("}") & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    return F.coalesce(is_obj, F.lit(False)), v
 
-    def typed_field(name: str, want: str):
-        f = F.try_variant_get(v, f"$.{name}", "variant")
-        kind = F.schema_of_variant(f)
-        if want == "string":
-            ok = kind == "STRING"
-            cast = "string"
-        elif want == "int":
-            ok = kind.isin(*INTEGER_TYPES)
-            cast = "int"
-        else:
-            ok = kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-            cast = "double"
-        return F.when(is_obj & ok, F.try_variant_get(f, "$", cast))
-
-    return (
-        F.coalesce(is_obj, F.lit(False)),
-        typed_field("decision", "string"),
-        typed_field("laps_to_wait", "int"),
-        typed_field("target_tire", "string"),
-        typed_field("confidence", "double"),
-    )
+
+def _typed_field(is_obj: Column, v: Column, name: str, want: str) -> Column:
+    """The field as ``want``, null when it is absent or of another JSON type."""
+    f = F.try_variant_get(v, f"$.{name}", "variant")
+    kind = F.schema_of_variant(f)
+    ok = {
+        "string": kind == "STRING",
+        "int": kind.isin(*INTEGER_TYPES),
+        "double": kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
+        "array<string>": kind.isin("ARRAY<STRING>", "ARRAY<VOID>"),
+    }[want]
+    return F.when(is_obj & ok, F.try_variant_get(f, "$", want))
+
+
+def parsed_decision_fields(body: Column) -> tuple[Column, ...]:
+    """(is_json_object, decision, laps_to_wait, target_tire, confidence) of a reply body."""
+    ok, v = _decision_object(body)
+    return (ok, _typed_field(ok, v, "decision", "string"), _typed_field(ok, v, "laps_to_wait", "int"),
+            _typed_field(ok, v, "target_tire", "string"), _typed_field(ok, v, "confidence", "double"))
+
+
+def parsed_explanation_fields(body: Column) -> tuple[Column, ...]:
+    """(is_json_object, reasoning, key_factors, risks, alternative_strategy) of a reply body."""
+    ok, v = _decision_object(body)
+    return (ok, _typed_field(ok, v, "reasoning", "string"), _typed_field(ok, v, "key_factors", "array<string>"),
+            _typed_field(ok, v, "risks", "string"), _typed_field(ok, v, "alternative_strategy", "string"))
 
 
 def parse_decisions(replies: DataFrame, votes: DataFrame) -> DataFrame:
@@ -223,51 +234,87 @@ def parse_decisions(replies: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def _latest_reply(replies: DataFrame, ok: Column, fields: Column) -> DataFrame:
+    """(state_id, llm): ``fields`` of each state's latest decision reply that is ``ok``."""
+    decisions = replies.where(F.col("kind") == "decision").select("state_id", "reply_id", "created_at", ok.alias("_ok"), fields.alias("_v"))
+    return decisions.where("_ok").groupBy("state_id").agg(F.max_by("_v", F.struct("created_at", "reply_id")).alias("llm"))
+
+
 def race_decisions(states: DataFrame, replies: DataFrame) -> DataFrame:
     """Final decision per state: the latest valid JSON reply, else the rule-based vote.
 
     ``messages`` logs one line per step: model, tyre, competitor, race control, decision.
     """
-    tyre = tyre_assessment(states).select("state_id", F.col("recommendation").alias("tyre_recommendation"),
-                                          F.col("score").alias("tyre_score"), "cliff_risk")
-    comp = competitor_threats(states).select("state_id", "main_threat", "undercut_feasibility",
-                                             F.col("recommendation").alias("comp_rec"))
-    rc = race_control_calls(states).select("state_id", "severity", "pit_window_open",
-                                           F.col("recommendation").alias("rc_rec"))
-    base = states.select("state_id", "model_recommendation", F.col("tire_state")["compound"].alias("compound"))
-    j = base.join(tyre, "state_id").join(comp, "state_id").join(rc, "state_id")
-    j = j.withColumn("tyre_rec", F.col("tyre_recommendation"))
-    j = j.select("*", *[c.alias(f"v_{n}") for c, n in zip(vote_columns(), [
-        "pit_votes", "stay_votes", "decision", "target_tire", "laps_to_wait", "confidence"])])
     ok, decision, wait, tire, conf = parsed_decision_fields(F.col("body"))
-    llm = (
-        replies.where(F.col("kind") == "decision")
-        .select("state_id", "reply_id", "created_at", ok.alias("_ok"),
-                F.struct(decision.alias("decision"), tire.alias("target_tire"), wait.alias("laps_to_wait"),
-                         conf.alias("confidence")).alias("_v"))
-        .where(F.col("_ok"))
-        .groupBy("state_id")
-        .agg(F.max_by("_v", F.struct("created_at", "reply_id")).alias("llm"))
-    )
-    j = j.join(llm, "state_id", "left")
+    llm = _latest_reply(replies, ok, F.struct(decision.alias("decision"), tire.alias("target_tire"), wait.alias("laps_to_wait"),
+                                              conf.alias("confidence")))
+    j = rule_calls(states).join(llm, "state_id", "left")
     use_llm = F.col("llm").isNotNull()
 
     def pick(name: str) -> Column:
-        return F.when(use_llm, F.col("llm")[name]).otherwise(F.col(f"v_{name}"))
+        return F.when(use_llm, F.col("llm")[name]).otherwise(F.col("vote")[name])
 
     method = F.when(use_llm, "llm").otherwise("rule_based")
     messages = F.array(
         F.concat(F.lit("model: "), F.coalesce(F.col("model_recommendation"), F.lit("no model output"))),
-        F.format_string("tyre: score %.1f, cliff risk %s, %s", F.col("tyre_score"), F.col("cliff_risk"),
-                        F.col("tyre_recommendation")),
-        F.format_string("competitor: main threat %s, undercut %s, %s", F.coalesce(F.col("main_threat"), F.lit("none")),
-                        F.col("undercut_feasibility"), F.col("comp_rec")),
-        F.format_string("race control: %s, %s", F.col("severity"), F.col("rc_rec")),
+        F.format_string("tyre: score %.1f, cliff risk %s, %s", "tyre.score", "tyre.cliff_risk", "tyre.recommendation"),
+        F.format_string("competitor: main threat %s, undercut %s, %s", F.coalesce("threat.main_threat", F.lit("none")),
+                        "threat.undercut_feasibility", "threat.recommendation"),
+        F.format_string("race control: %s, %s", "control.severity", "control.recommendation"),
         F.format_string("decision: %s (%s)", pick("decision"), method),
     )
     return j.select(
         "state_id", method.alias("method"), pick("decision").alias("decision"),
         pick("target_tire").alias("target_tire"), pick("laps_to_wait").cast("int").alias("laps_to_wait"),
-        pick("confidence").cast("double").alias("confidence"), "tyre_recommendation", "main_threat", "severity",
-        messages.alias("messages"),
+        pick("confidence").cast("double").alias("confidence"), F.col("tyre.recommendation").alias("tyre_recommendation"),
+        "threat.main_threat", "control.severity", messages.alias("messages"),
+    )
+
+
+def decision_explanations(states: DataFrame, replies: DataFrame, default_degradation: float = 0.05) -> DataFrame:
+    """Why each final decision was made: the texts of the reply behind it, else those of the rule-based vote.
+
+    ``model_reason`` tells the tyre facts that the pit model looked at.  Missing facts read as None.
+    """
+    ok, reasoning, factors, risks, other = parsed_explanation_fields(F.col("body"))
+    llm = _latest_reply(replies, ok, F.struct(reasoning.alias("reasoning"), factors.alias("key_factors"), risks.alias("risks"),
+                                              other.alias("alternative_strategy")))
+    j = rule_calls(states).join(llm, "state_id", "left")
+    use_llm, pits = F.col("llm").isNotNull(), F.col("vote.decision") == "PIT_NOW"
+
+    def text(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("string"), F.lit("None"))
+
+    score = F.when(F.col("tyre.score").isNull(), "None").otherwise(F.format_string("%.1f", "tyre.score"))
+    by_rule = {
+        "reasoning": F.format_string(
+            "Decision based on %s votes for pit, %s for stay out. Key factors: Telemetry=%s, Competitor=%s, RaceControl=%s",
+            text("vote.pit_votes"), text("vote.stay_votes"), text("tyre.cliff_risk"), text("threat.main_threat"), text("control.severity")),
+        "key_factors": F.array(F.concat(F.lit("Tire condition: "), score, F.lit("/10")), F.concat(F.lit("Cliff risk: "), text("tyre.cliff_risk")),
+                               F.concat(F.lit("Competitor threat: "), text("threat.main_threat"))),
+        "risks": F.when(pits, "May lose track position").otherwise("Tire degradation may worsen"),
+        "alternative_strategy": F.when(pits, "Stay out if SC deploys").otherwise("Pit if VSC/SC"),
+    }
+    rate = F.coalesce("tire_state.degradation_rate", F.lit(default_degradation))
+    return j.select(
+        "state_id", F.when(use_llm, "llm").otherwise("rule_based").alias("method"),
+        *[F.when(use_llm, F.col("llm")[name]).otherwise(rule).alias(name) for name, rule in by_rule.items()],
+        F.format_string("Tire: %s, Age: %s, Deg: %.4f", text("tire_state.compound"), text("tire_state.age"), rate).alias("model_reason"),
+    )
+
+
+def advice_outcomes(advice: DataFrame, requests: DataFrame, typed: DataFrame, soon: int = 5) -> DataFrame:
+    """Each advice reply beside the driver's next real stop at or after the lap asked about.
+
+    ``lap_error`` is positive when the advice came too late.  ``pitted_soon`` is null for a driver without laps.
+    """
+    # one row per driver and session, with the few laps on which they stopped
+    stops = typed.groupBy("session_key", "driver").agg(F.collect_set(F.when(F.col("pit_in_ms").isNotNull(), F.col("lap_number"))).alias("stops"))
+    asked = requests.select("request_id", "session_key", "driver", "current_lap")
+    j = advice.join(asked, "request_id").join(stops, ["session_key", "driver"], "left")
+    j = j.withColumn("next_pit_lap", F.array_min(F.filter("stops", lambda lap: lap >= F.col("current_lap"))))
+    return j.select(
+        "reply_id", "request_id", "session_key", "driver", "current_lap", "pit_probability", "recommended_lap", "next_pit_lap",
+        (F.col("recommended_lap") - F.col("next_pit_lap")).alias("lap_error"),
+        F.when(F.col("stops").isNotNull(), F.coalesce(F.col("next_pit_lap") <= F.col("current_lap") + soon, F.lit(False))).alias("pitted_soon"),
     )

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import random
 import uuid
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -23,7 +26,7 @@ from lapwise.operators import features as FE
 from lapwise.operators import laps as L
 from lapwise.operators import metrics as M
 from lapwise.operators import stints as S
-from lapwise.operators.splits import seeded_hash
+from lapwise.operators.splits import ranked_within, seeded_hash, split_by_shares
 from lapwise.plans import common
 from lapwise.sources import registry
 from lapwise.sources.store import Store
@@ -56,10 +59,13 @@ def register(spark, data_dir, model_name, experiment, metrics, artifact_path) ->
 
 # pit classifier ----------------------------------------------------------------------------------
 
+def pit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pit feature table, pinned for repeated passes."""
+    return FE.pit_features(_training(spark, data_dir)).checkpoint()
+
+
 def _pit_inputs(spark: SparkSession, data_dir: str):
-    valid = common.valid(spark, data_dir)
-    training = FE.training_laps(valid, FE.median_weather(valid, common.weather(spark, data_dir)))
-    feats = FE.pit_features(training).checkpoint()
+    feats = pit_inputs(spark, data_dir)
     return feats, PC.split(feats)
 
 
@@ -130,6 +136,42 @@ def model_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.withColumn("same", F.coalesce(F.col("p_before") == F.col("p_after"), F.lit(False)))
 
 
+def pit_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the pit classifier for either call, on the held-out rows."""
+    model, split, *_ = fitted_pit_classifier(spark, data_dir)
+    scored = PC.pit_probability(model, split.where(F.col("split") != "train"))
+    called = scored.select("split", F.col("should_pit").alias("actual"), F.when(F.col("pit_probability") >= 0.5, 1).otherwise(0).alias("predicted"))
+    return M.class_report(called, ["split"], ["Stay Out", "Pit Now"])
+
+
+def cross_driver_validation(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42,
+                            params: PC.PitClassifierParams | None = None) -> DataFrame:
+    """Quality of the pit classifier for drivers that it never saw, one row per driver.
+
+    Each fold of drivers is scored by a model whose training, early stopping and class weight saw only the other folds.
+    The held-out probability of every row is stored as ``reports/cross_driver_scores``.
+    """
+    rows = pit_inputs(spark, data_dir)
+    drivers = ranked_within(rows.select("driver").distinct(), [], [seeded_hash(seed, "driver"), "driver"])
+    rows = rows.join(drivers.select("driver", ((F.col("_rank") - 1) % folds + 1).cast("int").alias("fold")), "driver").checkpoint()
+
+    def held_out(fold: int) -> DataFrame:
+        seen = rows.where(F.col("fold") != fold)
+        split = split_by_shares(seen, ["should_pit"], PC.KEY, ["train", "validation"], [0.85, 0.15], seed)
+        scored = PC.pit_probability(PC.fit(split, PC.positive_weight(seen), params), rows.where(F.col("fold") == fold))
+        return scored.select(*PC.KEY, "fold", "should_pit", "pit_probability")
+
+    with ThreadPool(folds) as pool:  # the folds' jobs share the executors
+        scored = pool.map(inheritable_thread_target(held_out), range(1, folds + 1))
+    store = Store.for_data(spark, data_dir)
+    store.write_table(reduce(DataFrame.unionByName, scored), "reports/cross_driver_scores")
+    scores = store.read_table("reports/cross_driver_scores")
+    right = (F.col("pit_probability") >= 0.5).cast("int") == F.col("should_pit")
+    quality = scores.groupBy("driver", "fold").agg(F.count("*").alias("n_rows"), F.count_if(F.col("should_pit") == 1).alias("n_pits"),
+                                                   (F.count_if(right) / F.count("*")).alias("accuracy"))
+    return quality.join(M.grouped_roc_auc(scores, ["driver"], "pit_probability", "should_pit"), "driver")
+
+
 def tune_pit_classifier(spark: SparkSession, data_dir: str, n_iter: int = 4, folds: int = 3,
                         seed: int = 42) -> DataFrame:
     """Random search with k-fold cross-validation over classifier settings.
@@ -216,12 +258,6 @@ def train_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _coded(df: DataFrame, codes: DataFrame) -> DataFrame:
-    d = FE.encode(df, codes, "compound", "compound", "compound_code", unseen=0)
-    d = FE.encode(d, codes, "driver", "driver", "driver_code", unseen=0)
-    return FE.encode(d, codes, "race", "race", "race_code", unseen=0)
-
-
 def predict_next_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-lap prediction for every kept race lap with ten laps up to and including it."""
     lm, _, codes, _, _, _ = fitted_lap_model(spark, data_dir)
@@ -233,7 +269,7 @@ def predict_next_lap(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(med, "session_key", "left") \
         .withColumn("race", FE.race_of("session_key")) \
         .withColumn("prev_in_race", F.coalesce(F.lag("lap_seconds").over(wd), F.col("lap_seconds")))
-    p = _coded(p, codes)
+    p = FE.encode(p, codes, unseen=0)
     vec = F.array(*[F.col(c).cast("double") for c in FE.SEQUENCE_FEATURES])
     p = p.withColumn("window", F.collect_list(vec).over(wd.rowsBetween(-(LM.WINDOW - 1), 0)))
     scored = lm.predict(p.where(F.size("window") == LM.WINDOW).where(
@@ -249,8 +285,8 @@ def _stint_scenarios(spark: SparkSession, data_dir: str, codes: DataFrame) -> Da
         F.first("baseline", ignorenulls=True).alias("baseline")
     )
     sc = deg.join(base, ["session_key", "driver", "stint"]).withColumn("race", _event_tag())
-    return _coded(sc.select("session_key", "driver", "stint", "compound", "race", "start_lap", "total_laps",
-                            "avg_track_temp", "avg_air_temp", "baseline"), codes)
+    return FE.encode(sc.select("session_key", "driver", "stint", "compound", "race", "start_lap", "total_laps",
+                               "avg_track_temp", "avg_air_temp", "baseline"), codes, unseen=0)
 
 
 def _forecast(lm, sc: DataFrame, pace_offset: float = 0.0) -> DataFrame:
@@ -274,6 +310,15 @@ def forecast_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stint_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the stint forecasts against the laps really driven, by forecast step; positive when too slow."""
+    driven = common.processed(spark, data_dir).select("session_key", "driver", "stint", "lap_number", "lap_seconds")
+    compared = forecast_stints(spark, data_dir).join(driven, ["session_key", "driver", "stint", "lap_number"])
+    error = F.col("predicted_time") - F.col("lap_seconds")
+    return compared.groupBy("step").agg(F.count("*").alias("n_laps"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"),
+                                        F.max(F.abs(error)).alias("worst_error"))
+
+
 def forecast_summary(forecast: DataFrame) -> DataFrame:
     """Per forecast row: mean degradation (last - first) / length and loss against the baseline."""
     r = F.transform(F.col("_times"), lambda t: F.round(t, 3))
@@ -350,6 +395,11 @@ def training_run(spark: SparkSession, data_dir: str, model: str = "pit_stop_clas
 
 def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model pit probability, tyre threshold and call for every valid pit request."""
+    return _answered_requests(spark, data_dir).drop("forecast_times")
+
+
+def _answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pit_recommendations`` with the forecast lap times behind each answer."""
     from lapwise.operators import requests as Q
     from lapwise.plans.requests import pit_requests
 
@@ -365,7 +415,7 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = Q.request_positions(req)
     r = req.join(recent, "request_id").join(pos, "request_id")
     r = r.withColumn("race", _event_tag()).withColumn("compound", F.col("current_compound"))
-    r = _coded(r, codes)
+    r = FE.encode(r, codes, unseen=0)
     n = F.col("n_laps")
     f_laps = F.when(n >= 10, F.least(F.lit(20), F.col("total_laps") - F.col("current_lap"))).otherwise(0)
     r = r.withColumn("forecast_laps", f_laps.cast("int"))
@@ -376,9 +426,9 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     fdeg = F.when(F.col("forecast_laps") > 0, (F.try_element_at(rt, F.lit(-1)) - F.try_element_at(rt, F.lit(1))) / F.col("forecast_laps"))
     manual = F.when(n >= 5, (last - F.try_element_at("recent_lap_times", F.lit(-5))) / 5)
     deg = F.when(F.coalesce(fdeg, F.lit(0.0)) != 0, fdeg).otherwise(F.coalesce(manual, F.lit(0.0)))
-    r = r.withColumn("degradation", deg)
+    r = r.withColumns({"degradation": deg, "forecast_times": rt})
     feats = r.select(
-        "request_id", "degradation", "position", "forecast_laps",
+        "request_id", "degradation", "position", "forecast_laps", "forecast_times",
         F.col("tire_age"), F.col("current_compound").alias("tire_compound"), F.col("current_lap").alias("lap_number"),
         (F.col("current_lap") / F.col("total_laps")).alias("race_progress"),
         "track_temp", "air_temp", F.col("degradation").alias("degradation_rate"),
@@ -389,7 +439,7 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     thr = pit_threshold(F.col("tire_compound"), F.col("tire_age"), F.col("degradation"))
     return scored.select(
         "request_id", "degradation", "position", "pit_probability", thr.alias("threshold"),
-        (F.col("pit_probability") >= thr).alias("should_pit"), "forecast_laps",
+        (F.col("pit_probability") >= thr).alias("should_pit"), "forecast_laps", "forecast_times",
     )
 
 
@@ -409,7 +459,7 @@ def strategy_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
                                              "start_lap", "end_lap"))).alias("stint_history"))
     win = windows.groupBy("session_key").agg(
         F.array_sort(F.collect_list(F.struct("compound", "window_start", "window_end"))).alias("pit_windows"))
-    rec = pit_recommendations(spark, data_dir)
+    rec = _answered_requests(spark, data_dir)
     from lapwise.operators import requests as Q
     req = valid_pit_requests(spark, data_dir)
     recent = Q.recent_laps(req, processed)
@@ -419,11 +469,11 @@ def strategy_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("pit_windows", F.coalesce("pit_windows", F.array()))
     brief = F.to_json(F.struct(
         "driver", "current_lap", "total_laps", "current_compound", "tire_age", "track_temp", "air_temp", "position",
-        "stint_history", "pit_windows", "recent_lap_times", "forecast_laps", "degradation", "pit_probability",
+        "stint_history", "pit_windows", "recent_lap_times", "forecast_times", "degradation", "pit_probability",
         "threshold", "should_pit",
     ))
     return b.select("request_id", "session_key", "driver", "current_lap", "stint_history", "pit_windows",
-                    "recent_lap_times", "forecast_laps", "degradation", "pit_probability", "threshold", "should_pit",
+                    "recent_lap_times", "forecast_laps", "forecast_times", "degradation", "pit_probability", "threshold", "should_pit",
                     brief.alias("brief"))
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.text import advice_lap, advice_probability
 from lapwise.operators import states as X
+from lapwise.plans import common
+from lapwise.plans.requests import DEDUP_PIT, pit_requests
+from lapwise.plans.sql_fragments import TYPED
 from lapwise.sources.tables import read_table
 
 
@@ -114,6 +117,29 @@ def race_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.race_decisions(race_states(spark, data_dir), replies)
 
 
+def decision_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reasoning, key factors, risks and alternative behind the final decision of every race state."""
+    return X.decision_explanations(race_states(spark, data_dir), read_table(spark, data_dir, "agent_replies"))
+
+
+def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pit lap and probability that each advice reply stated, beside the driver's next real stop."""
+    return X.advice_outcomes(parse_advice(spark, data_dir), pit_requests(spark, data_dir), common.typed(spark, data_dir))
+
+
+ADVICE_OUTCOMES_SQL = f"WITH {DEDUP_PIT}, advice AS ({PARSE_ADVICE_SQL}), {TYPED}" + """,
+j AS (
+  SELECT a.*, p.session_key, p.driver, p.current_lap,
+    (SELECT min(lap_number) FROM typed t WHERE t.session_key = p.session_key AND t.driver = p.driver AND t.pit_in_ms IS NOT NULL
+      AND t.lap_number >= p.current_lap) AS next_pit_lap,
+    EXISTS (SELECT 1 FROM typed t WHERE t.session_key = p.session_key AND t.driver = p.driver) AS drove
+  FROM advice a JOIN req p USING (request_id))
+SELECT reply_id, request_id, session_key, driver, current_lap, pit_probability, recommended_lap, next_pit_lap,
+  recommended_lap - next_pit_lap AS lap_error,
+  CASE WHEN drove THEN coalesce(next_pit_lap <= current_lap + 5, false) END AS pitted_soon
+FROM j"""
+
+
 # Reusable CTEs for the rule restatements (all read the de-duplicated states ``st``)
 
 TYRE_CTE = """,

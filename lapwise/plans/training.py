@@ -13,6 +13,7 @@ from lapwise.operators.splits import split_by_shares
 from lapwise.plans import common
 from lapwise.plans.laps import IQR_CTES, KEPT_ONLY
 from lapwise.plans.sql_fragments import TYPED, WEATHER, with_ctes
+from lapwise.session import checkpoint_dir
 from lapwise.sources.store import Store
 
 TRAIN_KEY = ["race", "driver", "lap_number"]
@@ -172,7 +173,9 @@ def sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = common.valid(spark, data_dir)
     clean_prev = FE.previous_lap(L.iqr_clean_laps(valid))
     training = FE.training_laps(valid, FE.median_weather(valid, common.weather(spark, data_dir)))
-    return FE.lap_sequences(FE.sequence_rows(clean_prev, training))
+    checkpoint_dir(spark)
+    # pinned once: the label codes and the windows both read these rows
+    return FE.lap_sequences(FE.sequence_rows(clean_prev, training).checkpoint())
 
 
 def lap_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Jobs that persist data (processed sessions, training tables, models, the
 registry) write below one storage root.  The root is taken from the session
 setting ``spark.lapwise.store``; when that is unset the jobs use a fresh folder
-below the cluster's shared checkpoint directory (``spark.checkpoint.dir``),
-which must then be set.  Nothing is ever written to a machine-local folder
-chosen by the library.
+below the cluster's shared checkpoint directory (``spark.checkpoint.dir``), or
+below the warehouse folder if that is unset too.  Executors on several machines
+need one of these on shared storage.
 """
 
 from __future__ import annotations

@@ -31,6 +31,7 @@ from lapwise import schemas
 from lapwise.functions.rules import heuristic_cliff_lap, heuristic_pit_probability, pit_threshold
 from lapwise.operators import laps as L
 from lapwise.operators.asof import nearest_join
+from lapwise.operators.races import leaderboard
 from lapwise.sources.raw import typed_laps
 from lapwise.streaming import state as state_fn
 
@@ -59,23 +60,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def merge_sessions(batch: DataFrame, sink: str, key: list[str], prefer_new: bool = False) -> list[str]:
+def touched_sessions(batch: DataFrame) -> list[str]:
+    """The sessions of one micro-batch: a handful of keys, used for partition pruning."""
+    return [r[0] for r in batch.select("session_key").distinct().collect() if r[0] is not None]
+
+
+def merge_sessions(batch: DataFrame, sink: str, key: list[str], highest: str | None = None) -> list[str]:
     """Merge ``batch`` into the session-partitioned table at ``sink``; return the sessions touched.
 
-    Rows equal in ``key`` count once; with ``prefer_new`` a batch row replaces
-    a stored row of the same key.
+    Rows equal in ``key`` count once: with ``highest``, the one with the highest value of that column, and of equal ones
+    that of the batch.
     """
     spark = batch.sparkSession
-    # the sessions of one micro-batch: a handful of keys, used for partition pruning
-    sessions = [r[0] for r in batch.select("session_key").distinct().collect() if r[0] is not None]
+    sessions = touched_sessions(batch)
     if not sessions:
         return []
     new = batch.withColumn("_new", F.lit(1))
     if _exists(spark, sink):
         old = spark.read.parquet(sink).where(F.col("session_key").isin(sessions)).withColumn("_new", F.lit(0))
         new = old.unionByName(new.select(*old.columns))
-    if prefer_new:
-        w = Window.partitionBy(*key).orderBy(F.col("_new").desc())
+    if highest:
+        w = Window.partitionBy(*key).orderBy(F.col(highest).desc(), F.col("_new").desc())
         new = new.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
     else:
         new = new.dropDuplicates(key)
@@ -91,8 +96,10 @@ def start_lap_ingest(stream: DataFrame, sink: str, quarantine: str, checkpoint:
     typed = typed_lap_stream(stream).select(*LIVE_LAP_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int):
+        batch.persist()
         merge_sessions(batch, sink, LAP_KEY)
         merge_sessions(batch.where(~F.col("valid")), quarantine, LAP_KEY)
+        batch.unpersist()
 
     w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -152,10 +159,14 @@ def start_driver_state(stream: DataFrame, weather: DataFrame, sink: str, checkpo
     rows = driver_state_stream(stream)
 
     def write(batch: DataFrame, batch_id: int):
-        with_w = nearest_join(batch, weather, ["session_key"], "time_ms", "time_ms", ["track_temp", "air_temp"])
+        batch.persist()
+        readings = weather.where(F.col("session_key").isin(touched_sessions(batch)))
+        with_w = nearest_join(batch, readings, ["session_key"], "time_ms", "time_ms", ["track_temp", "air_temp"])
         out = with_w.select("session_key", "driver", "lap_number", "compound", "tyre_life", "lap_seconds",
                             "track_temp", "air_temp", "degradation")
-        merge_sessions(out, sink, ["session_key", "driver"], prefer_new=True)
+        # a late lap of an expired driver starts a new state, which must not replace the row of a later lap
+        merge_sessions(out, sink, ["session_key", "driver"], highest="lap_number")
+        batch.unpersist()
 
     w = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if not available_now:
@@ -173,6 +184,26 @@ def start_driver_state(stream: DataFrame, weather: DataFrame, sink: str, checkpo
         spark.conf.set(key, before)
 
 
+# leaderboard -------------------------------------------------------------------------------------
+
+def start_leaderboard(stream: DataFrame, laps_sink: str, board_sink: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the race order in ``board_sink``: each batch stores its laps and orders anew the sessions that it touched."""
+    typed = typed_lap_stream(stream).select(*LIVE_LAP_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int):
+        batch.persist()
+        if sessions := merge_sessions(batch, laps_sink, LAP_KEY):
+            laps = batch.sparkSession.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))
+            (leaderboard(laps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("session_key").parquet(board_sink))
+        batch.unpersist()
+
+    w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
 # pit scores --------------------------------------------------------------------------------------
 
 def live_pit_features(laps: DataFrame, medians: DataFrame, every: int = 3) -> DataFrame:

@@ -234,3 +234,28 @@ def test_metric_zero_division(spark):
     df = spark.createDataFrame([(0, 0), (0, 0)], "actual int, predicted int")
     r = M.classification_metrics(df).first()
     assert r["precision"] == 0.0 and r["recall"] == 0.0 and r["f1"] == 0.0 and r["accuracy"] == 1.0
+
+
+def test_decision_explanations_match_python(spark, sf01):
+    got = {r["state_id"]: r for r in states.decision_explanations(spark, sf01).collect()}
+    methods = {r["state_id"]: r for r in states.race_decisions(spark, sf01).collect()}
+    tyres = {r["state_id"]: r for r in states.tyre_assessment(spark, sf01).collect()}
+    votes = {r["state_id"]: r for r in states.pit_votes(spark, sf01).collect()}
+    latest = {}
+    for r in spark.read.parquet(f"{sf01}/agent_replies.parquet").where("kind = 'decision'").collect():
+        parsed = _json_object(r["body"])
+        if parsed is not None:
+            latest[r["state_id"]] = max(latest.get(r["state_id"], (r["created_at"], -1, {})), (r["created_at"], r["reply_id"], parsed), key=lambda x: x[:2])
+    assert set(got) == set(methods)
+    for state, row in got.items():
+        assert row["method"] == methods[state]["method"] == ("llm" if state in latest else "rule_based")
+        if state in latest:
+            said = latest[state][2]
+            assert [row[k] for k in ("reasoning", "key_factors", "risks", "alternative_strategy")] == [
+                said.get(k) for k in ("reasoning", "key_factors", "risks", "alternative_strategy")]
+        else:
+            v, t, m = votes[state], tyres[state], methods[state]
+            assert row["reasoning"] == (f"Decision based on {v['pit_votes']} votes for pit, {v['stay_votes']} for stay out. Key factors: "
+                                        f"Telemetry={t['cliff_risk']}, Competitor={m['main_threat']}, RaceControl={m['severity']}")
+            assert row["key_factors"][0] == f"Tire condition: {t['score']}/10"
+            assert row["risks"] == ("May lose track position" if v["decision"] == "PIT_NOW" else "Tire degradation may worsen")

@@ -1,10 +1,13 @@
 """Models: quality floors against simple baselines, save/load round trips, registry appends."""
 
+import json
 import math
 
 from pyspark.sql import functions as F
 
-from lapwise.plans import models
+from lapwise.models.pit_classifier import PitClassifierParams
+from lapwise.operators import metrics as M
+from lapwise.plans import models, training
 
 
 def test_pit_classifier_beats_chance_and_heuristic(spark, sf01):
@@ -69,3 +72,43 @@ def test_training_run_appends_registry(spark, sf01):
         .dropDuplicates(["model_name", "version"]).count()
     assert int(reg["version"][1:]) >= earlier + 1
     assert "roc_auc" in reg["metrics"]
+
+
+def test_class_report_adds_up(spark, sf01):
+    quality = {r["split"]: r for r in models.train_pit_classifier(spark, sf01).collect()}
+    report = models.pit_class_report(spark, sf01).collect()
+    assert sorted((r["split"], r["label"], r["class_name"]) for r in report) == [
+        (s, k, name) for s in ("test", "validation") for k, name in enumerate(("Stay Out", "Pit Now"))]
+    for s, q in quality.items():
+        rows = [r for r in report if r["split"] == s]
+        assert sum(r["support"] for r in rows) == sum(r["predicted_rows"] for r in rows) == q["n_rows"]
+        assert math.isclose(sum(r["hits"] for r in rows) / q["n_rows"], q["accuracy"])
+        assert math.isclose(max(rows, key=lambda r: r["label"])["f1"], q["f1"])
+
+
+def test_every_driver_is_held_out_once(spark, sf01):
+    few = PitClassifierParams(max_iter=3)
+    got = {r["driver"]: r for r in models.cross_driver_validation(spark, sf01, params=few).collect()}
+    rows = training.pit_features(spark, sf01).groupBy("driver").agg(F.count("*").alias("n"), F.sum("should_pit").alias("pits")).collect()
+    assert {d: (r["n_rows"], r["n_pits"]) for d, r in got.items()} == {r["driver"]: (r["n"], r["pits"]) for r in rows}
+    sizes = [sum(r["fold"] == k for r in got.values()) for k in (1, 2, 3)]
+    assert max(sizes) - min(sizes) <= 1
+
+
+def test_auc_by_group(spark):
+    """Group a: pairs (0.9, 0.5), (0.9, 0.1), (0.5, 0.5), (0.5, 0.1) give 1, 1, 0.5 and 1; group b has one class."""
+    rows = [("a", 0.9, 1), ("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.1, 0), ("b", 0.3, 0)]
+    got = dict(M.grouped_roc_auc(spark.createDataFrame(rows, "g string, score double, label int"), ["g"]).collect())
+    assert got == {"a": 0.875, "b": None}
+
+
+def test_forecast_errors_are_ordered(spark, sf01):
+    rows = models.stint_forecast_errors(spark, sf01).collect()
+    assert len({r["step"] for r in rows}) == len(rows) > 0
+    assert all(abs(r["mean_error"]) <= r["mean_abs_error"] + 1e-9 <= r["worst_error"] + 2e-9 for r in rows)
+
+
+def test_briefs_hold_the_forecast(spark, sf01):
+    for r in models.strategy_briefs(spark, sf01).collect():
+        assert len(r["forecast_times"]) == max(0, r["forecast_laps"])
+        assert json.loads(r["brief"])["forecast_times"] == r["forecast_times"]
