@@ -4,10 +4,8 @@ Pipeline: compound codes by ``StringIndexer`` (alphabetical, so HARD 0,
 MEDIUM 1, SOFT 2; rows with an unseen compound are skipped at scoring), a
 ``VectorAssembler`` of the nine features and a ``GBTClassifier``: 200 rounds,
 depth 6, learning rate 0.1, row sampling 0.8, feature sampling 0.8 per node,
-positives weighted by the negative/positive ratio, log loss, and early
-stopping on the validation split.  MLlib stops when the validation loss
-improves by less than ``validation_tol`` (it has no patience counter), so the
-"10 rounds without gain" rule is approximated by that tolerance.
+positives weighted by the negative/positive ratio, log loss, and a stop once the
+loss on the validation split has not fallen for ten rounds.
 
 Training rows never leave the executors; only the fitted trees and the final
 metrics reach the driver.

@@ -162,7 +162,7 @@ def cross_driver_validation(spark: SparkSession, data_dir: str, folds: int = 3,
         return scored.select(*PC.KEY, "fold", "should_pit", "pit_probability")
 
     with ThreadPool(folds) as pool:  # the folds' jobs share the executors
-        scored = pool.map(inheritable_thread_target(held_out), range(1, folds + 1))
+        scored = pool.map(inheritable_thread_target(spark)(held_out), range(1, folds + 1))
     store = Store.for_data(spark, data_dir)
     store.write_table(reduce(DataFrame.unionByName, scored), "reports/cross_driver_scores")
     scores = store.read_table("reports/cross_driver_scores")
