@@ -74,7 +74,8 @@ def equal_width_histogram(df: DataFrame, by: Sequence[str], value: str, bins) ->
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_k"))
-    j = d.drop("_k").join(rng, by)
+    # one row per group; groups are a few splits and features, so values need no shuffle on those hot keys
+    j = d.drop("_k").join(F.broadcast(rng), by)
     b = F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.col("_k").cast("int"))
     counts = j.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(*by, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("bin"))

@@ -259,3 +259,14 @@ def test_decision_explanations_match_python(spark, sf01):
                                         f"Telemetry={t['cliff_risk']}, Competitor={m['main_threat']}, RaceControl={m['severity']}")
             assert row["key_factors"][0] == f"Tire condition: {t['score']}/10"
             assert row["risks"] == ("May lose track position" if v["decision"] == "PIT_NOW" else "Tire degradation may worsen")
+
+
+def test_race_pace_ranking_matches_python(spark, sf01):
+    laps = training.split_training_laps(spark, sf01).toPandas()
+    means = laps.groupby(["split", "race"])["lap_seconds"].mean().reset_index().sort_values(["split", "lap_seconds", "race"])
+    means["rank"] = means.groupby("split").cumcount() + 1
+    got = {(r["split"], r["race"]): (r["pace_rank"], r["mean_lap"]) for r in training.race_pace_ranking(spark, sf01).collect()}
+    assert len(got) == len(means)
+    for r in means.itertuples():
+        rank, mean = got[r.split, r.race]
+        assert rank == r.rank and math.isclose(mean, r.lap_seconds)
