@@ -3,7 +3,7 @@
 A line's words lead it down the tree: first their number, then the leading ones, where a word with a digit counts as
 a variable field.  A leaf so holds lines of one shape.  The rest of the line is kept as a few segment hashes.  Lines
 of a leaf that are equal but for their fields are one template from the start; those that agree with the leaf's most
-widespread line in most segments differ from it only in further variable fields and join its template.
+widespread line in most segments that hold words differ from it only in further variable fields and join its template.
 
 A template with lines in more than one document is recurring.  Its lines stay in the document with the smallest
 doc_id and are dropped in all others.
@@ -21,7 +21,7 @@ LAST = (1 << 63) - 1
 
 
 def _parsed(docs: DataFrame, depth: int, segments: int, least_words: int) -> DataFrame:
-    """A row for each line with ``least_words`` words: document, line number, leaf, segment hashes, and a hash of both."""
+    """A row for each line with ``least_words`` words: document, line number, leaf, segment hashes, how many hold words, and a hash of the line."""
     lines = docs.select("doc", "copy", F.posexplode(F.split("text", "\n")).alias("line", "s"))
     words = F.array_remove(F.split("s", SPACES), "")
     lines = lines.select("doc", "copy", "line", words.alias("w"), F.col("s").rlike("[0-9]").alias("digits")).where(F.size("w") >= least_words)
@@ -34,27 +34,27 @@ def _parsed(docs: DataFrame, depth: int, segments: int, least_words: int) -> Dat
         return F.hash(F.slice("w", begin + depth + 1, end - begin))
 
     lines = lines.select("doc", "copy", "line", F.xxhash64(F.size("w"), F.slice("w", 1, depth)).alias("leaf"),
-                         F.array(*(segment(k) for k in range(segments))).alias("rest"))
+                         F.array(*(segment(k) for k in range(segments))).alias("rest"), F.least(rest, F.lit(segments)).cast("byte").alias("held"))
     return lines.withColumn("own", F.xxhash64("leaf", "rest"))
 
 
 def drop_recurring_lines(docs: DataFrame, *, depth: int = 4, segments: int = 8, agree: int = 6, least_words: int = 3) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines whose template an earlier document has, plus n_dropped_lines.
 
-    ``depth`` leading words lead to a leaf, and ``agree`` of ``segments`` equal segments make one template.  Lines with
-    fewer than ``least_words`` words are never dropped, nor are lines that recur only inside one document.  A null text
+    ``depth`` leading words lead to a leaf, and ``agree`` of ``segments`` equal segments make one template; of a line
+    with fewer words behind the leading ones, the same share of those.  Lines with fewer than ``least_words`` words are never dropped, nor are lines that recur only inside one document.  A null text
     stays null; a null doc_id counts as the largest; repeated rows are one document and get equal results.  A text of
     which nothing is left becomes empty.  All other columns stay as they are.
     """
     keyed = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "__copy": F.xxhash64(F.col("text").cast("string"))})
     texts = keyed.select(F.col("__doc").alias("doc"), F.col("__copy").alias("copy"), F.col("text").cast("string").alias("text"))
     lines = stored(_parsed(texts, depth, segments, least_words), "lines")
-    own = lines.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.min("doc").alias("lo"), F.max("doc").alias("hi"), F.count("*").alias("n"))
+    own = lines.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.first("held").alias("held"), F.min("doc").alias("lo"), F.max("doc").alias("hi"), F.count("*").alias("n"))
     own = stored(own, "templates")
     # only leaves with several kinds of lines have anything to join
     widest = own.groupBy("leaf").agg(F.max(F.struct(F.col("lo") != F.col("hi"), "n", "own", "rest")).alias("top"), F.count("*").alias("kinds")).where("kinds > 1")
     same = F.aggregate(F.zip_with("rest", "top.rest", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, x: a + x)
-    joined = own.join(widest, "leaf", "left").withColumn("template", F.when(same >= agree, F.col("top.own")).otherwise(F.col("own")))
+    joined = own.join(widest, "leaf", "left").withColumn("template", F.when((same - segments + F.col("held")) * segments >= F.col("held") * agree, F.col("top.own")).otherwise(F.col("own")))
     joined = stored(joined.select("own", "template", "lo", "hi"), "joined")
     recurring = joined.groupBy("template").agg(F.min("lo").alias("first"), F.max("hi").alias("hi")).where("first <> hi").select("template", "first")
     later = lines.join(joined.select("own", "template").join(recurring, "template").select("own", "first"), "own").where("doc <> first")

@@ -164,6 +164,12 @@ def test_lines_of_one_template_stay_once(spark):
     assert {r.doc_id: r.n_dropped_lines for r in out} == {1: 0, 2: 1}
 
 
+def test_short_lines_need_three_quarters_of_their_words(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d g h"), (3, "a b c d e h"), (4, "a b c d e f"), (5, "k l m n o p q r"), (6, "k l m n o p q x")]
+    out = {r.doc_id: r.n_dropped_lines for r in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    assert out == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 1}
+
+
 def test_text_statistics_equal_brute_force(spark, texts):
     rows = [*texts, (950, "a b c d e " * 4), (951, "x\nx\n \n\ny # x\nx"), (952, "a b c d e f a b c d e")]
 
