@@ -2,19 +2,21 @@
 
 A line's words lead it down the tree: first their number, then the leading ones, where a word with a digit counts as
 a variable field.  A leaf so holds lines of one shape.  The rest of the line is kept as a few segment hashes.  Lines
-of a leaf that are equal but for their fields are one template from the start; those that agree with the leaf's most
-widespread line in most segments that hold words differ from it only in further variable fields and join its template.
+of a leaf that agree in most of the segments that hold words differ only in further variable fields and share a
+template.  Every choice of so many segments is a key, so lines with a common template meet without being compared.
 
-A template with lines in more than one document is recurring.  Its lines stay in the document with the smallest
-doc_id and are dropped in all others.
+A template with lines in more than one document is recurring.  A line stays where no document with a smaller doc_id
+has a line of one of its templates, and is dropped elsewhere.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.shared import stored
+from lapwise.llm.shared import small, stored
 
 SPACES = r"[ \t\x0B\f\r]+"
 LAST = (1 << 63) - 1
@@ -38,6 +40,18 @@ def _parsed(docs: DataFrame, depth: int, segments: int, least_words: int) -> Dat
     return lines.withColumn("own", F.xxhash64("leaf", "rest"))
 
 
+def _templates(segments: int, agree: int) -> Column:
+    """The keys of a line's templates: one for each choice of segments that are enough for agreement."""
+    keys = F.array().cast("array<bigint>")
+    for held in range(1, segments + 1):
+        there = [k for k in range(segments) if held * (k + 1) // segments > held * k // segments]  # the others are empty
+        enough = -(-agree * held // segments)
+        if enough < held:  # else only equal lines agree
+            chosen = [F.xxhash64("leaf", F.lit(i), *(F.col("rest")[k] for k in c)) for i, c in enumerate(combinations(there, enough))]
+            keys = F.when(F.col("held") == held, F.array(*chosen)).otherwise(keys)
+    return keys
+
+
 def drop_recurring_lines(docs: DataFrame, *, depth: int = 4, segments: int = 8, agree: int = 6, least_words: int = 3) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines whose template an earlier document has, plus n_dropped_lines.
 
@@ -49,15 +63,14 @@ def drop_recurring_lines(docs: DataFrame, *, depth: int = 4, segments: int = 8,
     keyed = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "__copy": F.xxhash64(F.col("text").cast("string"))})
     texts = keyed.select(F.col("__doc").alias("doc"), F.col("__copy").alias("copy"), F.col("text").cast("string").alias("text"))
     lines = stored(_parsed(texts, depth, segments, least_words), "lines")
-    own = lines.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.first("held").alias("held"), F.min("doc").alias("lo"), F.max("doc").alias("hi"), F.count("*").alias("n"))
-    own = stored(own, "templates")
+    own = stored(lines.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.first("held").alias("held"), F.min("doc").alias("lo"), F.max("doc").alias("hi")), "templates")
     # only leaves with several kinds of lines have anything to join
-    widest = own.groupBy("leaf").agg(F.max(F.struct(F.col("lo") != F.col("hi"), "n", "own", "rest")).alias("top"), F.count("*").alias("kinds")).where("kinds > 1")
-    same = F.aggregate(F.zip_with("rest", "top.rest", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, x: a + x)
-    joined = own.join(widest, "leaf", "left").withColumn("template", F.when((same - segments + F.col("held")) * segments >= F.col("held") * agree, F.col("top.own")).otherwise(F.col("own")))
-    joined = stored(joined.select("own", "template", "lo", "hi"), "joined")
-    recurring = joined.groupBy("template").agg(F.min("lo").alias("first"), F.max("hi").alias("hi")).where("first <> hi").select("template", "first")
-    later = lines.join(joined.select("own", "template").join(recurring, "template").select("own", "first"), "own").where("doc <> first")
+    several = own.groupBy("leaf").agg(F.count("*").alias("kinds")).where("kinds > 1").select("leaf")
+    keys = stored(own.join(several, "leaf").select("own", "lo", "hi", F.explode(_templates(segments, agree)).alias("key")), "keys")
+    shared = stored(keys.groupBy("key").agg(F.min("lo").alias("first"), F.max("hi").alias("last"), F.count("*").alias("kinds")).where("kinds > 1 and first <> last").select("key", "first"), "shared")
+    joined = keys.join(small(shared), "key").select("own", "first", "hi")
+    recurring = joined.unionByName(own.select("own", F.col("lo").alias("first"), "hi")).where("first <> hi").groupBy("own").agg(F.min("first").alias("first"))
+    later = lines.join(recurring, "own").where("doc <> first")
     # one flag a line up to the last dropped one, so that a long text is filtered in one pass
     dropped = later.groupBy("doc", "copy").agg(F.array_sort(F.collect_set("line")).alias("gone"))
     dropped = dropped.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), "gone")

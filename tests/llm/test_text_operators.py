@@ -165,9 +165,16 @@ def test_lines_of_one_template_stay_once(spark):
 
 
 def test_short_lines_need_three_quarters_of_their_words(spark):
-    rows = [(1, "a b c d e f"), (2, "a b c d g h"), (3, "a b c d e h"), (4, "a b c d e f"), (5, "k l m n o p q r"), (6, "k l m n o p q x")]
+    rows = [(1, "a b c d e f"), (2, "a b c d g h"), (3, "a b c d e h"), (4, "a b c d e f"), (5, "k l m n o p q r"), (6, "k l m n o p q x"), (7, "k l m n o p y z")]
     out = {r.doc_id: r.n_dropped_lines for r in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
-    assert out == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 1}
+    assert out == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 1, 7: 0}
+
+
+def test_a_leaf_holds_several_templates(spark):
+    line = lambda k, name: " ".join([*WORDS[:4], *WORDS[k : k + 5], name, *WORDS[k + 5 : k + 10]])
+    rows = [(10 * k + j, line(k, name)) for k in (10, 30, 50) for j, name in enumerate(["ann", "bob", "cleo"])] + [(900 + j, line(10, "ann")) for j in range(5)]
+    out = {r.doc_id: r.n_dropped_lines for r in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    assert [i for i, n in sorted(out.items()) if not n] == [100, 300, 500]
 
 
 def test_text_statistics_equal_brute_force(spark, texts):
