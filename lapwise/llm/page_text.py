@@ -2,7 +2,7 @@
 
 Markup is cut into blocks of text.  Parts that say what they are (navigation, footers, forms, adverts, comments and so
 on, by element, role or class) go first.  Over the other blocks a short window sums the characters outside links;
-the text begins where that sum surges and ends where it dives, and reaches to the edges of an article element there.
+text begins where that sum surges and ends where it dives, and reaches to the edges of an article element there.
 """
 
 from __future__ import annotations
@@ -44,11 +44,12 @@ def _marked(name: str, attributes: str, inside: bool) -> bool:
 
 
 def _blocks(page: str) -> list[tuple[str, int, int]]:
-    """(text, characters outside links, number of the article element around it or 0), in page order."""
+    """(text, characters outside links, number of the outermost article element around it or 0), in page order."""
     out: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    linked = link = article = articles = depth = at = 0
-    skip = ""  # the element that is being left out, with ``depth`` open ones of its name
+    linked = link = article = articles = depth = inner = at = 0
+    around: list[str] = []  # the open article elements
+    skip = ""  # the element that is being left out, with ``depth`` open ones of its name and ``inner`` open articles
 
     def close() -> None:
         nonlocal parts, linked
@@ -68,9 +69,12 @@ def _blocks(page: str) -> list[tuple[str, int, int]]:
         if skip:
             if name == skip and not tag[4].endswith("/"):
                 depth += -1 if closing else 1
+            if depth and name in ("article", "main") and (inner or not closing):
+                inner += -1 if closing else 1
+                continue
             if depth and not (closing and name in ("body", "html", "article", "main")):
                 continue
-            skip = ""
+            skip, inner = "", 0
             if name not in ("article", "main"):
                 continue
         if name in INLINE:
@@ -83,8 +87,13 @@ def _blocks(page: str) -> list[tuple[str, int, int]]:
         close()
         link = 0
         if name in ("article", "main"):
-            articles += not closing
-            article = 0 if closing else articles
+            if not closing:
+                articles += not around
+                around.append(name)
+            elif name in around:
+                while around.pop() != name:
+                    pass
+            article = articles if around else 0
         elif not closing and name not in VOID and _marked(name, tag[4], article > 0):
             skip, depth = name, 1
     if not skip:
@@ -97,27 +106,26 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The article's blocks, joined by line feeds; empty if there are none.
 
     ``surge`` characters outside links in ``window`` neighbouring blocks begin or continue the text.  A page without
-    such a place is short, and all its blocks that are not links count.
+    such a place is short, and all blocks of its articles count, or else all its blocks that are not links.
     """
     blocks = _blocks(page or "")
     plain = [n for _, n, _ in blocks]
     sums = [sum(plain[max(0, i - window // 2) : i + window // 2 + 1]) for i in range(len(plain))]
-    articles = {a for _, _, a in blocks if a}
-    if articles:  # the edges are marked
-        best = max(articles, key=lambda a: (sum(n for _, n, b in blocks if b == a), -a))
-        return "\n".join(t for t, _, a in blocks if a == best)
-    dense = [s >= surge and n > 0 for s, n in zip(sums, plain, strict=True)]
-    if not any(dense):
-        return "\n".join(t for t, n, _ in blocks if n)
+    chosen = [s >= surge and n > 0 for s, n in zip(sums, plain, strict=True)]
+    if not any(chosen):
+        chosen = [n > 0 and a > 0 for _, n, a in blocks]
+        if not any(chosen):
+            return "\n".join(t for t, n, _ in blocks if n)
     runs: list[list[int]] = []
-    for i, d in enumerate(dense):
-        if d:
+    for i, c in enumerate(chosen):
+        if c:
             if runs and runs[-1][1] == i:
                 runs[-1][1] = i + 1
             else:
                 runs.append([i, i + 1])
+    reached = {a for (_, _, a), c in zip(blocks, chosen, strict=True) if c and a}
     begin, end = max(runs, key=lambda r: sum(plain[r[0] : r[1]]))
-    return "\n".join(t for t, _, _ in blocks[begin:end])
+    return "\n".join(t for i, (t, _, a) in enumerate(blocks) if begin <= i < end or a in reached)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

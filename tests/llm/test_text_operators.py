@@ -237,6 +237,14 @@ def test_main_text_of_pages():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+def test_main_text_reaches_over_nested_articles():
+    long = "This sentence is long enough to be a part of the text. " * 3
+    page = f"<main><p>{long}1</p><article><p>{long}2</p></article><p>{long}3</p><div class=comments><article><p>{long}4</p></article><p>{long}5</p></div><p>End</p></main><p>{long}6</p>"
+    assert page_text.main_text(page).split("\n") == [*(f"{long}{k}" for k in (1, 2, 3)), "End", f"{long}6"]
+    two = f"<article><p>{long}1</p></article><article><p>{long}2</p></article>"
+    assert page_text.main_text(two).split("\n") == [f"{long}1", f"{long}2"]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda *c: json.dumps({"tool_calls": [{"id": i, "name": n, "arguments": a} for i, n, a in c]})
     answer = lambda i, x: json.dumps({"tool_call_id": i, "content": x})
