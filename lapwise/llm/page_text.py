@@ -3,11 +3,13 @@
 Markup is cut into blocks of text.  Parts that say what they are (navigation, footers, forms, adverts, comments and so
 on, by element, role or class) go first.  Over the other blocks a short window sums the characters outside links;
 text begins where that sum surges and ends where it dives, and reaches to the edges of an article element there.
+Short or linked paragraphs between two such places belong to the text; only a longer row of links is a menu.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -105,8 +107,9 @@ def _blocks(page: str) -> list[tuple[str, int, int]]:
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The article's blocks, joined by line feeds; empty if there are none.
 
-    ``surge`` characters outside links in ``window`` neighbouring blocks begin or continue the text.  A page without
-    such a place is short, and all blocks of its articles count, or else all its blocks that are not links.
+    ``surge`` characters outside links in ``window`` neighbouring blocks begin or continue the text.  Between two such
+    places only more than ``window`` blocks that are mostly links are left out.  A page without such a place is
+    short, and all blocks of its articles count, or else all its blocks that are not links.
     """
     blocks = _blocks(page or "")
     plain = [n for _, n, _ in blocks]
@@ -116,16 +119,14 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
         chosen = [n > 0 and a > 0 for _, n, a in blocks]
         if not any(chosen):
             return "\n".join(t for t, n, _ in blocks if n)
-    runs: list[list[int]] = []
-    for i, c in enumerate(chosen):
-        if c:
-            if runs and runs[-1][1] == i:
-                runs[-1][1] = i + 1
-            else:
-                runs.append([i, i + 1])
     reached = {a for (_, _, a), c in zip(blocks, chosen, strict=True) if c and a}
-    begin, end = max(runs, key=lambda r: sum(plain[r[0] : r[1]]))
-    return "\n".join(t for i, (t, _, a) in enumerate(blocks) if begin <= i < end or a in reached)
+    places = [i for i, (_, _, a) in enumerate(blocks) if chosen[i] or a in reached]
+    text = [blocks[places[0]][0]]
+    for i, j in itertools.pairwise(places):
+        links = sum(n == 0 for n in plain[i + 1 : j])
+        begin = j if links > window and 2 * links > j - i - 1 else i + 1
+        text += [t for t, _, _ in blocks[begin : j + 1]]
+    return "\n".join(text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

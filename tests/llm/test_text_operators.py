@@ -245,6 +245,16 @@ def test_main_text_reaches_over_nested_articles():
     assert page_text.main_text(two).split("\n") == [f"{long}1", f"{long}2"]
 
 
+def test_main_text_goes_on_after_a_gap():
+    long = "This sentence is long enough to be a part of the text. " * 3
+    link = "<p><a href=/a>A paragraph that is one link</a></p>"
+    gaps = [link, "<p>One.</p>" * 5, "<p>Cell</p>" * 20, link * 2 + "<p>See</p>"]
+    for gap in gaps:
+        text = page_text.main_text(f"<div>{link * 5}</div><p>{long}1</p>{gap}<p>{long}2</p>{long}3<div>{link * 5}</div>").split("\n")
+        assert (text[0], text[-2], text[-1], len(text)) == (f"{long}1", f"{long}2", f"{long}3", 3 + gap.count("<p>"))
+    assert page_text.main_text(f"<p>{long}1</p>{link * 6}<p>{long}2</p>").split("\n") == [f"{long}1", f"{long}2"]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda *c: json.dumps({"tool_calls": [{"id": i, "name": n, "arguments": a} for i, n, a in c]})
     answer = lambda i, x: json.dumps({"tool_call_id": i, "content": x})
