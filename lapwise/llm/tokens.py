@@ -111,15 +111,21 @@ class Encoder:
         sums = np.zeros(data.size + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: data.size], out=sums[1:])
         keys = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)) | np.uint64(1)
+        most = self.room // 2  # so that a run's pieces fit into the table, even if all of them are new
+        runs = [slice(i, i + most) for i in range(0, len(start), most)]
+        found = [self._look_up(data, white, unsure, start[x], end[x], keys[x]) for x in runs]
+        ids, count = found[0] if len(found) == 1 else map(np.concatenate, zip(*found, strict=True))
+        return ids, np.diff(np.concatenate([[0], np.cumsum(count)])[np.searchsorted(start, at)])
+
+    def _look_up(self, data: np.ndarray, white: np.ndarray, unsure: np.ndarray, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of neighbouring pieces in order, and how many each has; new pieces are learnt."""
         slots = self._slots(keys)
         missing = np.flatnonzero(self.keys[slots] == 0)
         if len(missing):
             new, where = np.unique(keys[missing], return_index=True)
             if self.pieces + len(new) > self.room // 2 and self.pieces:
                 self._clear()
-                return self._encode(data, at)
-            if len(new) > self.room // 2:  # one huge text of new words
-                raise MemoryError("the table of pieces is too small for this text")
+                return self._look_up(data, white, unsure, start, end, keys)
             where = missing[where]
             whites = np.cumsum(np.concatenate([[0], white]))
             plain = np.isin(data[start[where]], (10, 32)) & (whites[end[where]] - whites[start[where]] == 1) & ~np.append(unsure, True)[start[where] + 1]
@@ -137,7 +143,7 @@ class Encoder:
         count = self.count[slots].astype(np.int64)
         ends = np.cumsum(count)
         ids = self.flat[np.arange(ends[-1]) + np.repeat(self.begin[slots] - (ends - count), count)]
-        return ids, np.diff(np.concatenate([[0], ends])[np.searchsorted(start, at)])
+        return ids, count
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first row, all their ids in order, and how many each text has.

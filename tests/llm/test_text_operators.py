@@ -102,6 +102,13 @@ def test_encoder_equals_the_library(tokenizer):
     assert got == [tokenizer(t) for t in rows]
 
 
+def test_encoder_takes_a_text_with_more_new_pieces_than_its_table(tokenizer):
+    text = " ".join(f"{a}{b}" for a in WORDS for b in WORDS[:20]) + "\n\n x  y\n"
+    encode = tokens.Encoder(tokens.read_tokenizer(), room=1 << 10)
+    (_, ids, n), = encode.encode(pa.array([text]))
+    assert ids.tolist() == tokenizer(text) and n.tolist() == [len(ids)]
+
+
 def test_token_files_round_trip(spark, texts, tokenizer):
     path = folder(spark, "token-files")
     token_files.write_token_files(table(spark, texts), path, tokens.read_tokenizer(), 2)
