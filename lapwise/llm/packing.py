@@ -1,9 +1,10 @@
 """Packing documents into token windows next to lexically related ones, found by a sharded BM25 index.
 
 All texts are encoded once.  Terms are token ids, so the table of document frequencies, which is taken over all
-documents, never outgrows the vocabulary and can go to every task.  Documents are laid out by MinHash values of
-their terms, which brings related ones near each other; each run of about ``shard_tokens`` ids in that order is a
-shard with an inverted index of its own.
+documents, never outgrows the vocabulary and can go to every task.  Each document's most telling terms are looked up
+in the indexes over all documents, and the best BM25 neighbours of all indexes are its links.  Documents are laid out
+by groups that hang together by their best links; each run of about ``shard_tokens`` ids in that order is a shard.
+The search compares all documents with all others, so its time grows with the square of their number.
 
 A window starts with a seed, the document that the last window cut or else the next unused one.  The index
 ranks the shard's unused documents by BM25 for the seed's most telling terms, and they fill the window in that order;
@@ -22,19 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.llm.shared import stored
+from lapwise.llm.components import connected_components
+from lapwise.llm.shared import small, stored
 from lapwise.llm.tokens import encoder
-from lapwise.llm.words import mix
 
 K1, B = 1.2, 0.75
+BLOCKS = "block long, rows binary, sizes binary, terms binary, weights binary, asks binary, asked binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def _encoded(spec, end_id: int):
-    """doc_id, text -> doc_id, the ids with the end id, and two layout keys."""
+    """doc_id, text -> doc_id, the ids with the end id, and a number of the row's own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(spec.value)
-        order = [mix(np.arange(len(encode.opens), dtype=np.uint64) + np.uint64(k << 32)).view(np.int64) for k in (1, 2)]
+        row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for i, ids, sizes in encode.encode(batch.column(1)):
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
@@ -43,7 +45,8 @@ def _encoded(spec, end_id: int):
                     None, pa.py_buffer(np.append(begin, len(ids)).astype(np.int64) * ids.itemsize), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(i, len(sizes)), raw.cast(pa.binary()),
-                    *(pa.array(np.minimum.reduceat(x[ids], begin)) for x in order)], ["doc_id", "ids", "near", "next"])
+                    pa.array(np.arange(row, row + len(sizes)))], ["doc_id", "ids", "row"])
+                row += len(sizes)
 
     return run
 
@@ -61,6 +64,104 @@ def _frequencies(kind: np.dtype, size: int):
     return run
 
 
+def _telling(terms: np.ndarray, idf: np.ndarray, query_terms: int) -> np.ndarray:
+    """The ``query_terms`` rarest of the terms."""
+    return terms[np.argpartition(-idf[terms], query_terms)[:query_terms]] if len(terms) > query_terms else terms
+
+
+def _blocks(stats, kind: np.dtype, query_terms: int, most: int = 2048):
+    """ids, row -> blocks of up to ``most`` documents: their rows, terms with BM25 weights, and most telling terms."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, mean = stats.value
+        held: list[tuple] = []
+        size = 0
+
+        def out() -> pa.RecordBatch:
+            rows, terms, weights, asked = zip(*held, strict=True)
+            parts = [np.array(rows, np.int64), np.array([len(x) for x in terms], np.int32), np.concatenate(terms), np.concatenate(weights),
+                     np.array([len(x) for x in asked], np.int32), np.concatenate(asked)]
+            return pa.RecordBatch.from_arrays([pa.array([rows[0]]), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], [x.split()[0] for x in BLOCKS.split(", ")])
+
+        for batch in batches:
+            for raw, row in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                ids = np.frombuffer(raw.as_buffer(), kind)
+                terms, tf = np.unique(ids, return_counts=True)
+                weights = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(ids) / mean))
+                held.append((row, terms, weights.astype(np.float32), _telling(terms, idf, query_terms)))
+                size += len(terms)
+                if len(held) == most or size >= 1 << 20:
+                    yield out()
+                    held, size = [], 0
+        if held:
+            yield out()
+
+    return run
+
+
+def _links(kind: np.dtype, vocabulary: int, links: int, most: int = 1 << 22):
+    """Each block beside the questions of some -> row, other, score: the ``links`` best neighbours over all blocks.
+
+    The blocks come one after the other, each with all questions of the task; some ``most`` postings make an index.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        questions: dict[int, tuple] = {}
+        held: list[tuple] = []
+        last, size = None, 0
+
+        def search() -> None:
+            rows, sizes, terms, weights = (np.concatenate(x) for x in zip(*held, strict=True))
+            order = np.argsort(terms, kind="stable")
+            docs, weights = np.repeat(np.arange(len(rows)), sizes)[order], weights[order].astype(float)
+            begin = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=vocabulary))]).tolist()
+            for own, asked, best, others in questions.values():
+                for q, t in enumerate(asked):
+                    at = [slice(begin[x], begin[x + 1]) for x in t]
+                    scores = np.bincount(np.concatenate([docs[x] for x in at]), np.concatenate([weights[x] for x in at]), len(rows))
+                    found = np.flatnonzero(scores > best[q, -1])
+                    found = found[rows[found] != own[q]]
+                    if len(found):
+                        if len(found) > links:
+                            found = found[np.argpartition(-scores[found], links - 1)[:links]]
+                        score, other = np.append(best[q], scores[found]), np.append(others[q], rows[found])
+                        top = np.lexsort((other, -score))[:links]
+                        best[q], others[q] = score[top], other[top]
+
+        for batch in batches:
+            for i, block in enumerate(batch.column(0).to_pylist()):
+                get = lambda k, t: np.frombuffer(batch.column(k)[i].as_buffer(), t)
+                if block != last:
+                    if size >= most:
+                        search()
+                        held, size = [], 0
+                    held.append(tuple(get(k, t).copy() for k, t in ((1, np.int64), (2, np.int32), (3, kind), (4, np.float32))))
+                    last, size = block, size + len(held[-1][2])
+                if (who := batch.column(5)[i].as_py()) not in questions:
+                    own = get(6, np.int64).copy()
+                    asked = [x.tolist() for x in np.split(get(8, kind), np.cumsum(get(7, np.int32))[:-1])]
+                    questions[who] = own, asked, np.zeros((len(own), links)), np.full((len(own), links), -1)
+        if held:
+            search()
+        for own, _, best, others in questions.values():
+            there = best > 0
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, there.sum(1))), pa.array(others[there]), pa.array(best[there])], ["row", "other", "score"])
+
+    return run
+
+
+def _grouped(links: DataFrame) -> DataFrame:
+    """row, near, inner, outer: its best neighbour, the group by best links, and the group of such groups."""
+    top = F.max_by("other", F.struct("score", -F.col("other")))
+    near = stored(links.groupBy("row").agg(top.alias("near")), "near")
+    roots = connected_components(near.select(F.col("row").alias("a"), F.col("near").alias("b")))
+    inner = stored(near.join(roots, near["row"] == roots["node"], "left").select("row", "near", F.coalesce("root", "row").alias("inner")), "inner")
+    # a neighbour that has no link itself is in the group of those that name it
+    ends = roots.select(F.col("node").alias("other"), F.col("root").alias("to"))
+    between = links.join(inner.select("row", "inner"), "row").join(ends, "other", "left").withColumn("to", F.coalesce("to", "other")).where("inner <> to")
+    edges = between.groupBy(F.col("inner").alias("a")).agg(F.max_by("to", F.struct("score", -F.col("to"))).alias("b"))
+    outer = connected_components(edges)
+    return inner.join(outer, inner["inner"] == outer["node"], "left").select("row", "near", "inner", F.coalesce("root", "inner").alias("outer"))
+
+
 class _Shard:
     """An inverted index with BM25 weights over a bounded run of documents."""
 
@@ -79,9 +180,7 @@ class _Shard:
 
     def neighbours(self, seed: int, query_terms: int) -> np.ndarray:
         """BM25 score of each document for the seed's ``query_terms`` rarest terms."""
-        terms = self.terms[seed]
-        if len(terms) > query_terms:
-            terms = terms[np.argpartition(-self.idf[terms], query_terms)[:query_terms]]
+        terms = _telling(self.terms[seed], self.idf, query_terms)
         at = np.concatenate([np.arange(self.begin[t], self.begin[t + 1]) for t in terms])
         return np.bincount(self.docs[at], self.weights[at], minlength=len(self.free))
 
@@ -166,8 +265,16 @@ def _packed(stats, kind: np.dtype, window: int, shard_tokens: int, query_terms:
     return run
 
 
+def _linked(encoded: DataFrame, stats, kind: np.dtype, vocabulary: int, query_terms: int, links: int) -> DataFrame:
+    """row, other, score: the best neighbours of each document among all others."""
+    blocks = stored(encoded.select("ids", "row").mapInArrow(_blocks(stats, kind, query_terms), BLOCKS), "blocks")
+    questions = blocks.select(F.col("block").alias("who"), F.col("rows").alias("own"), "asks", "asked").repartitionByRange(max(1, blocks.count()), "who")
+    pairs = blocks.select("block", "rows", "sizes", "terms", "weights").coalesce(1).hint("shuffle_replicate_nl").crossJoin(questions)
+    return stored(pairs.mapInArrow(_links(kind, vocabulary, links), "row long, other long, score double"), "links")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 1, window: int = 2048, shard_tokens: int = 1_000_000,
-                   query_terms: int = 32) -> DataFrame:
+                   query_terms: int = 32, links: int = 10) -> DataFrame:
     """Pieces of all documents (doc_id, text, ...), laid into sequences of at most ``window`` token ids.
 
     A document's ids are those of its whole text by ``tokenizer`` (the content of a tokenizer file) and ``end_id``;
@@ -181,13 +288,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 1, window:
     own = encoder(tokenizer)
     kind, vocabulary = own.dtype, len(own.opens)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = stored(texts.mapInArrow(_encoded(spec, end_id), "doc_id long, ids binary, near long, next long"), "encoded")
+    encoded = stored(texts.mapInArrow(_encoded(spec, end_id), "doc_id long, ids binary, row long"), "encoded")
     total = encoded.agg(F.count("*"), F.sum(F.length("ids"))).first()
     count, mean = total[0], (total[1] or 0) / kind.itemsize / max(1, total[0])
     found = np.zeros(vocabulary)
     for token, n in encoded.select("ids").mapInArrow(_frequencies(kind, vocabulary), "token long, docs long").groupBy("token").agg(F.sum("docs")).collect():
         found[token] = n  # at most one row for each token of the vocabulary
     stats = spark.sparkContext.broadcast((np.log(1 + (count - found + 0.5) / (found + 0.5)), mean))
-    order = ["near", "next", F.xxhash64("doc_id")]
-    return encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(
+    laid = encoded.join(small(stored(_grouped(_linked(encoded, stats, kind, vocabulary, query_terms, links)), "groups")), "row", "left")
+    order = [F.coalesce("outer", "row"), F.coalesce("inner", "row"), F.coalesce("near", "row"), "row"]
+    return laid.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(
         _packed(stats, kind, window, shard_tokens, query_terms), PIECES)

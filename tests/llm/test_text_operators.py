@@ -146,6 +146,16 @@ def test_packing_puts_related_documents_together(spark):
     assert sum(max(c.values()) for c in got.values()) > 0.7 * sum(sum(c.values()) for c in got.values())
 
 
+def test_packing_finds_neighbours_in_other_shards(spark):
+    rng = random.Random(4)
+    about = [rng.sample(WORDS, 12) for _ in range(60)]
+    rows = [(100 * j + k, " ".join(rng.sample(about[k], 12) * 4)) for j in range(2) for k in range(60)]
+    place = defaultdict(set)
+    for r in packing.pack_documents(table(spark, rows).coalesce(1), tokens.read_tokenizer(), window=256, shard_tokens=1000).collect():
+        place[r.doc_id].add(r.sequence_id)
+    assert sum(bool(place[k] & place[100 + k]) for k in range(60)) >= 45
+
+
 def test_tiling_finds_reordered_passages(spark):
     hashed = lambda t: np.array([zlib.crc32(x.encode()) + 1 for x in t.split()], np.uint64)
     assert benchmark_overlap.tile(hashed("a b c d e f g h i j"), hashed("x f g h i j y a b c d e"), 5) == [5, 5]
