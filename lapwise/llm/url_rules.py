@@ -29,12 +29,12 @@ def url_path(url: Column) -> Column:
 
 
 def _tokens() -> Column:
-    """Distinct tokens of host, path and query: host labels, leading path parts (a number only by its first digit), query keys."""
+    """Distinct tokens of host, path and query: host labels, path parts (a number only by its first digit; after the third without their place), query keys."""
     parts = F.array_remove(F.split("path", "/"), "")
     keys = F.array_remove(F.split(F.regexp_extract("url", r"\?([^#]*)", 1), "&"), "")
     return F.array_distinct(F.concat(
         F.transform(F.array_remove(F.split("host", r"\."), ""), lambda x: F.concat(F.lit("host="), x)),
-        F.transform(F.slice(parts, 1, 3), lambda x, i: F.concat(F.lit("path"), i.cast("string"), F.lit("="), F.regexp_replace(x, r"^(\d)\d*", "$1#"))),
+        F.transform(parts, lambda x, i: F.concat(F.lit("path"), F.when(i < 3, i.cast("string")).otherwise(""), F.lit("="), F.regexp_replace(x, r"^(\d)\d*", "$1#"))),
         F.transform(keys, lambda x: F.concat(F.lit("key="), F.split(x, "=")[0]))))
 
 

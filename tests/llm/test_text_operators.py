@@ -244,6 +244,13 @@ def test_url_rules_longest_wins_and_mined_rules_decide_the_rest(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_mined_url_rules_see_deep_path_parts(spark):
+    rows = [(i, f"http://h{i}.{'com' if i % 2 else 'org'}/a/b/c/{'x/' * (i % 3)}{'ads' if i % 2 else 'news'}") for i in range(80)] + [(100, "http://z.net/a/b/c/d/ads"), (101, "http://z.net/a/b/c/d/news")]
+    rules = [("allow", f"h{i}.org/") for i in range(0, 80, 2)] + [("block", f"h{i}.com/") for i in range(1, 80, 2)]
+    out = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert (out[100], out[101]) == ("block", "allow")
+
+
 def test_main_text_of_pages():
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-sidebar"><nav><ul><li><a href=/>Home</a></ul></nav><div class="ad">Buy</div>'
             "<article><header><h1>A  title</h1></header><p>First &amp; <b>bold</b>\n text<br>more<p>Second.<div class=comments><p>Nice!</div><p>End</p></article><aside>x</aside><footer>&copy;</footer>")
