@@ -1,15 +1,16 @@
 """The text operators applied to the tables of a data folder: ``(spark, data_dir) -> DataFrame``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark`` (item_id,
-text) and ``labels`` (doc_id, quality, toxic), one Parquet dataset each.  The tokenizer is the byte-level BPE file in the
+text), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, label, embedding), one Parquet dataset each.  The tokenizer is the byte-level BPE file in the
 folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapwise.llm import benchmark_overlap, language, line_templates, near_duplicates, packing, page_text, quality_rules, token_files, url_rules
+from lapwise.llm import benchmark_overlap, centroids, language, line_templates, near_duplicates, packing, page_text, quality_rules, sharding, token_files, url_rules
 from lapwise.llm.shared import folder
 from lapwise.llm.tokens import read_tokenizer
 
@@ -66,3 +67,18 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = folder(spark, "token-files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, read_tokenizer(), end_id=2)
     return token_files.read_token_files(spark, path)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to eight shards of near equal size, and the place of each as read back from them."""
+    path = folder(spark, "shards")
+    sharding.write_shards(_table(spark, data_dir, "documents"), path, 8)
+    text = F.col("record.text")
+    return sharding.read_shards(spark, path).select(
+        "record.doc_id", sharding.record_size(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding vector among 40, after five rounds."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
