@@ -15,6 +15,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapwise.llm.shared import small, stored
+
 MAP = "version int, slot int, shard int, bytes long"
 
 
@@ -84,7 +86,8 @@ def _write_records(records: DataFrame, path: str, sizes: dict[int, int], where:
         files, filled, last = files + parts - 1, filled + size // parts, where[slot]
     plan = F.broadcast(spark.createDataFrame(rows, "virtual_slot int, shard int, file int, parts int"))  # one row a slot
     placed = records.join(plan, "virtual_slot").withColumn("file", (F.col("file") + F.pmod(F.xxhash64("record.doc_id", "record.text", F.lit(1)), "parts")).cast("int"))
-    placed.repartitionById(files + 1, "file").select("record", "virtual_slot", "shard").write.mode("append").partitionBy("shard").parquet(f"{path}/records")
+    placed = placed.repartitionById(files + 1, "file").sortWithinPartitions("shard", "virtual_slot")  # a slot is one run of rows in a file
+    placed.select("record", "virtual_slot", "shard").write.mode("append").partitionBy("shard").parquet(f"{path}/records")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, *, slots: int = 4096, file_bytes: int = 1 << 25) -> None:
@@ -129,8 +132,7 @@ def _current(spark: SparkSession, path: str) -> DataFrame:
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Every record below ``path``: record (all its columns), shard, slot (its place there, gapless from 0) and virtual_slot."""
     rows = _current(spark, path)
-    files = rows.groupBy("shard", "file").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
-    files = files.select("shard", "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    inside = F.row_number().over(Window.partitionBy("shard", "file").orderBy("at")) - 1
-    return rows.withColumn("inside", inside).join(files, ["shard", "file"]).select("record", "shard", (F.col("base") + F.col("inside")).alias("slot"), "virtual_slot")
+    runs = rows.groupBy("shard", "file", "virtual_slot").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("shard").orderBy("file", "first").rowsBetween(Window.unboundedPreceding, -1)  # a few rows for each slot
+    runs = runs.select("file", "virtual_slot", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(small(stored(runs, "runs")), ["file", "virtual_slot"]).select("record", "shard", (F.col("at") + F.col("shift")).alias("slot"), "virtual_slot")
