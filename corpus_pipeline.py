@@ -37,7 +37,7 @@ def contamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as pieces of token sequences."""
-    return packing.pack_documents(docs, read_tokenizer())
+    return packing.pack_documents(docs, read_tokenizer(), every=20)
 
 
 STAGES = [("quality rules", quality), ("line dedup", lines), ("near duplicates", duplicates), ("benchmark decontamination", contamination), ("packing", sequences)]

@@ -1,14 +1,13 @@
 """Packing documents into token windows next to lexically related ones, found by a sharded BM25 index.
 
-All texts are encoded once.  Terms are token ids, so the table of document frequencies, which is taken over all
-documents, never outgrows the vocabulary and can go to every task.  Each document's most telling terms are looked up
-in the indexes over all documents, and the best BM25 neighbours of all indexes are its links.  Documents are laid out
-by groups that hang together by their best links; each run of about ``shard_tokens`` ids in that order is a shard.
-The search compares all documents with all others, so its time grows with the square of their number.
-
-A window starts with a seed, the document that the last window cut or else the next unused one.  The index
-ranks the shard's unused documents by BM25 for the seed's most telling terms, and they fill the window in that order;
-where none shares such a term, the next one in the layout follows.  The last document is cut at the window's end.
+All texts are encoded once.  Every ``every``-th document asks the whole corpus for its best BM25 neighbours: its most
+telling words are looked up in an index of all documents, which is sharded by document and holds just the words that
+are asked for.  A document so named keeps its best link too.  Documents are laid out by groups that hang together by
+their best links; each run of about ``shard_tokens`` ids in that order is a shard of its own for the packing.
+
+A window starts with a seed, the document that the last window cut or else the next unused one.  The shard's index
+ranks its unused documents by BM25 for the seed's most telling tokens, and they fill the window in that order;
+where none shares such a token, the next one in the layout follows.  The last document is cut at the window's end.
 What a shard leaves passes on to the next, and a task's last ids make windows whose lengths are powers of two.
 """
 
@@ -20,15 +19,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.llm.components import connected_components
 from lapwise.llm.shared import small, stored
 from lapwise.llm.tokens import encoder
+from lapwise.llm.words import _powers, mix
 
 K1, B = 1.2, 0.75
-BLOCKS = "block long, rows binary, sizes binary, terms binary, weights binary, asks binary, asked binary"
+SEGMENT = "rows binary, sizes binary, owners binary, words binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -69,85 +69,176 @@ def _telling(terms: np.ndarray, idf: np.ndarray, query_terms: int) -> np.ndarray
     return terms[np.argpartition(-idf[terms], query_terms)[:query_terms]] if len(terms) > query_terms else terms
 
 
-def _blocks(stats, kind: np.dtype, query_terms: int, most: int = 2048):
-    """ids, row -> blocks of up to ``most`` documents: their rows, terms with BM25 weights, and most telling terms."""
+def _words(column: pa.Array, kind: np.dtype, opens: np.ndarray, most: int = 1 << 20):
+    """For runs of documents of about ``most`` ids: the first row, the ids, where documents start, where words start,
+    a hash of each word, and its document.
+
+    A word is a run of ids that starts with a space or line feed or begins the document; the end id is none.
+    """
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] // kind.itemsize
+    i = 0
+    while i < len(column):
+        j = max(i + 1, int(np.searchsorted(at, at[i] + most, "right")) - 1)
+        edges = at[i : j + 1] - at[i]
+        ids = np.frombuffer(column.buffers()[2], kind)[at[i] : at[j]]
+        first = opens[ids]
+        first[edges[:-1]] = first[edges[1:] - 1] = True
+        begin = np.flatnonzero(first)
+        end = np.append(begin[1:], len(ids))
+        up, down = _powers(len(ids))
+        sums = np.zeros(len(ids) + 1, np.uint64)
+        np.cumsum((ids.astype(np.uint64) + np.uint64(1)) * up[: len(ids)], out=sums[1:])
+        kept = np.delete(np.arange(len(begin)), np.searchsorted(begin, edges[1:] - 1))
+        begin, end = begin[kept], end[kept]
+        keys = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+        yield i, ids, edges, begin, keys, np.searchsorted(edges, begin, "right") - 1
+        i = j
+
+
+def _questions(stats, kind: np.dtype, opens: np.ndarray, query_terms: int):
+    """ids, row -> the ``query_terms`` most telling words of each document, those whose tokens are the rarest together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, mean = stats.value
-        held: list[tuple] = []
-        size = 0
+        idf, _ = stats.value
+        for batch in batches:
+            rows = batch.column(1).to_numpy()
+            for i, ids, edges, begin, keys, owner in _words(batch.column(0), kind, opens):
+                if not len(keys):
+                    continue
+                # a word's tokens end where the next word starts; the end id weighs nothing
+                weight = idf[ids]
+                weight[edges[1:] - 1] = 0
+                rarity = np.add.reduceat(weight, begin)
+                order = np.lexsort((keys, -rarity, owner))
+                keys, owner = keys[order], owner[order]
+                new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))  # equal words are neighbours
+                keys, owner = keys[new], owner[new]
+                kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < query_terms
+                yield pa.RecordBatch.from_arrays([pa.array(rows[i + owner[kept]]), pa.array(keys[kept].view(np.int64))], ["row", "word"])
+
+    return run
 
-        def out() -> pa.RecordBatch:
-            rows, terms, weights, asked = zip(*held, strict=True)
-            parts = [np.array(rows, np.int64), np.array([len(x) for x in terms], np.int32), np.concatenate(terms), np.concatenate(weights),
-                     np.array([len(x) for x in asked], np.int32), np.concatenate(asked)]
-            return pa.RecordBatch.from_arrays([pa.array([rows[0]]), *(pa.array([x.tobytes()], pa.binary()) for x in parts)], [x.split()[0] for x in BLOCKS.split(", ")])
 
+def _segments(asked, kind: np.dtype, opens: np.ndarray):
+    """ids, row -> pieces of the index: the documents that hold words of ``asked`` (sorted), and how often each does."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = asked.value
+        low = np.uint64((1 << 22) - 1)
+        there = np.zeros(1 << 22, bool)
+        there[words & low] = True
         for batch in batches:
-            for raw, row in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                ids = np.frombuffer(raw.as_buffer(), kind)
-                terms, tf = np.unique(ids, return_counts=True)
-                weights = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(ids) / mean))
-                held.append((row, terms, weights.astype(np.float32), _telling(terms, idf, query_terms)))
-                size += len(terms)
-                if len(held) == most or size >= 1 << 20:
-                    yield out()
-                    held, size = [], 0
-        if held:
-            yield out()
+            rows = batch.column(1).to_numpy()
+            for i, _, edges, _, keys, owner in _words(batch.column(0), kind, opens):
+                may = np.flatnonzero(there[keys & low])
+                keys, owner = keys[may], owner[may]
+                at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+                hit = words[at] == keys
+                pairs, counts = np.unique(owner[hit] * len(words) + at[hit], return_counts=True)
+                parts = [rows[i : i + len(edges) - 1], np.diff(edges), (pairs // len(words)).astype(np.int32), (pairs % len(words)).astype(np.int32), counts.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array([np.ascontiguousarray(x).tobytes()], pa.binary()) for x in parts], [x.split()[0] for x in SEGMENT.split(", ")])
+
+    return run
+
+
+def _holders(words: int):
+    """words of segments -> in how many of the task's documents each is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(words, np.int64)
+        for batch in batches:
+            for raw in batch.column(0):
+                found += np.bincount(np.frombuffer(raw.as_buffer(), np.int32), minlength=words)
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(found[there])], ["word", "docs"])
 
     return run
 
 
-def _links(kind: np.dtype, vocabulary: int, links: int, most: int = 1 << 22):
-    """Each block beside the questions of some -> row, other, score: the ``links`` best neighbours over all blocks.
+def _neighbours(shared, links: int, most: int = 1 << 22):
+    """Segments -> row, other, score: the ``links`` best of the documents in a shard for each question.
 
-    The blocks come one after the other, each with all questions of the task; some ``most`` postings make an index.
+    Segments with some ``most`` entries make a shard.  A document's score is the sum of its BM25 weights for the
+    question's words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        questions: dict[int, tuple] = {}
+        asking, ends, asked, idf, mean = shared.value
         held: list[tuple] = []
-        last, size = None, 0
-
-        def search() -> None:
-            rows, sizes, terms, weights = (np.concatenate(x) for x in zip(*held, strict=True))
-            order = np.argsort(terms, kind="stable")
-            docs, weights = np.repeat(np.arange(len(rows)), sizes)[order], weights[order].astype(float)
-            begin = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=vocabulary))]).tolist()
-            for own, asked, best, others in questions.values():
-                for q, t in enumerate(asked):
-                    at = [slice(begin[x], begin[x + 1]) for x in t]
-                    scores = np.bincount(np.concatenate([docs[x] for x in at]), np.concatenate([weights[x] for x in at]), len(rows))
-                    found = np.flatnonzero(scores > best[q, -1])
-                    found = found[rows[found] != own[q]]
-                    if len(found):
-                        if len(found) > links:
-                            found = found[np.argpartition(-scores[found], links - 1)[:links]]
-                        score, other = np.append(best[q], scores[found]), np.append(others[q], rows[found])
-                        top = np.lexsort((other, -score))[:links]
-                        best[q], others[q] = score[top], other[top]
+        size = 0
+
+        def search() -> pa.RecordBatch:
+            rows, sizes, owners, words, counts = zip(*held, strict=True)
+            before = np.cumsum([0, *(len(x) for x in rows[:-1])])
+            docs = np.concatenate([x + b for x, b in zip(owners, before, strict=True)])
+            rows, sizes, words, tf = (np.concatenate(x) for x in (rows, sizes, words, counts))
+            weights = idf[words] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[docs] / mean))
+            order = np.argsort(words, kind="stable")
+            docs, weights = docs[order], weights[order]
+            begin = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=len(idf)))])
+            out: list[tuple] = []
+            for row, a, b in zip(asking, ends[:-1], ends[1:], strict=True):
+                at = [slice(x, y) for x, y in zip(begin[asked[a:b]].tolist(), begin[asked[a:b] + 1].tolist(), strict=True) if x < y]
+                if not at:
+                    continue
+                found, scores = np.concatenate([docs[x] for x in at]), np.concatenate([weights[x] for x in at])
+                if 16 * len(found) < len(rows):
+                    found, place = np.unique(found, return_inverse=True)
+                    scores = np.bincount(place, scores)
+                else:
+                    scores = np.bincount(found, scores, len(rows))
+                    found = np.flatnonzero(scores)
+                    scores = scores[found]
+                other = rows[found]
+                if len(other) > links + 1:
+                    least = np.partition(scores, len(scores) - links - 1)[len(scores) - links - 1]
+                    other, scores = other[scores >= least], scores[scores >= least]
+                best = np.lexsort((other, -scores))
+                best = best[other[best] != row][:links]
+                out.append((np.full(len(best), row), other[best], scores[best]))
+            columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "other", "score"])
 
         for batch in batches:
-            for i, block in enumerate(batch.column(0).to_pylist()):
-                get = lambda k, t: np.frombuffer(batch.column(k)[i].as_buffer(), t)
-                if block != last:
-                    if size >= most:
-                        search()
-                        held, size = [], 0
-                    held.append(tuple(get(k, t).copy() for k, t in ((1, np.int64), (2, np.int32), (3, kind), (4, np.float32))))
-                    last, size = block, size + len(held[-1][2])
-                if (who := batch.column(5)[i].as_py()) not in questions:
-                    own = get(6, np.int64).copy()
-                    asked = [x.tolist() for x in np.split(get(8, kind), np.cumsum(get(7, np.int32))[:-1])]
-                    questions[who] = own, asked, np.zeros((len(own), links)), np.full((len(own), links), -1)
+            for i in range(batch.num_rows):
+                held.append(tuple(np.frombuffer(batch.column(k)[i].as_buffer(), t) for k, t in enumerate((np.int64, np.int64, np.int32, np.int32, np.int32))))
+                size += len(held[-1][3])
+                if size >= most:
+                    yield search()
+                    held, size = [], 0
         if held:
-            search()
-        for own, _, best, others in questions.values():
-            there = best > 0
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, there.sum(1))), pa.array(others[there]), pa.array(best[there])], ["row", "other", "score"])
+            yield search()
 
     return run
 
 
+def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *, every: int, query_terms: int, links: int, pass_documents: int = 50_000) -> DataFrame:
+    """row, other, score: the ``links`` best BM25 neighbours, among all documents, of those whose doc_id ``every`` divides.
+
+    ``encoded`` has doc_id, ids and row.  The questions go to all tasks, ``pass_documents`` of them at a time.
+    """
+    spark = encoded.sparkSession
+    asking = encoded.where(F.col("doc_id") % every == 0).select("ids", "row")
+    questions = stored(asking.mapInArrow(_questions(stats, kind, opens, query_terms), "row long, word long"), "questions")
+    passes = max(1, -(-questions.select("row").distinct().count() // pass_documents))
+    found = None
+    for part in range(passes):
+        some = questions.where(F.pmod(F.xxhash64("row"), F.lit(passes)) == part).toArrow().sort_by("row")
+        if not some.num_rows:
+            continue
+        words, asked = np.unique(some["word"].to_numpy().view(np.uint64), return_inverse=True)
+        index = stored(encoded.select("ids", "row").mapInArrow(_segments(spark.sparkContext.broadcast(words), kind, opens), SEGMENT), "index")
+        docs = index.select("words").mapInArrow(_holders(len(words)), "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")).toArrow()
+        holders = np.zeros(len(words))
+        holders[docs["word"].to_numpy()] = docs["docs"].to_numpy()
+        count, mean = stats.value[1]
+        idf = np.log(1 + (count - holders + 0.5) / (holders + 0.5))
+        rows, first = np.unique(some["row"].to_numpy(), return_index=True)
+        shared = spark.sparkContext.broadcast((rows, np.append(first, len(asked)), asked, idf, mean))
+        order = Window.partitionBy("row").orderBy(F.desc("score"), "other")
+        best = index.mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
+        best = stored(best.drop("place"), "links")
+        found = best if found is None else found.unionByName(best)
+    return questions.selectExpr("row", "row other", "0D score").limit(0) if found is None else found
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """row, near, inner, outer: its best neighbour, the group by best links, and the group of such groups."""
     top = F.max_by("other", F.struct("score", -F.col("other")))
@@ -192,7 +283,7 @@ class _Shard:
 
 def _packed(stats, kind: np.dtype, window: int, shard_tokens: int, query_terms: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, mean = stats.value
+        idf, (_, mean) = stats.value
         sequence = TaskContext.get().partitionId() << 36
         open_: list[tuple] = []  # pieces of the window in progress: (doc_id, ids, start, length)
         filled = 0
@@ -265,16 +356,8 @@ def _packed(stats, kind: np.dtype, window: int, shard_tokens: int, query_terms:
     return run
 
 
-def _linked(encoded: DataFrame, stats, kind: np.dtype, vocabulary: int, query_terms: int, links: int) -> DataFrame:
-    """row, other, score: the best neighbours of each document among all others."""
-    blocks = stored(encoded.select("ids", "row").mapInArrow(_blocks(stats, kind, query_terms), BLOCKS), "blocks")
-    questions = blocks.select(F.col("block").alias("who"), F.col("rows").alias("own"), "asks", "asked").repartitionByRange(max(1, blocks.count()), "who")
-    pairs = blocks.select("block", "rows", "sizes", "terms", "weights").coalesce(1).hint("shuffle_replicate_nl").crossJoin(questions)
-    return stored(pairs.mapInArrow(_links(kind, vocabulary, links), "row long, other long, score double"), "links")
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 1, window: int = 2048, shard_tokens: int = 1_000_000,
-                   query_terms: int = 32, links: int = 10) -> DataFrame:
+                   query_terms: int = 32, links: int = 10, every: int = 1) -> DataFrame:
     """Pieces of all documents (doc_id, text, ...), laid into sequences of at most ``window`` token ids.
 
     A document's ids are those of its whole text by ``tokenizer`` (the content of a tokenizer file) and ``end_id``;
@@ -282,6 +365,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 1, window:
     ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens, sequence_id and offset in the sequence.  Each id
     lies in one piece.  Every sequence is full or has a power of two as its length.  Repeated rows are packed each by
     itself; a null doc_id stays null; other columns are ignored; an empty table gives no pieces.
+
+    Only documents whose doc_id ``every`` divides ask the whole corpus for neighbours.  Each of them meets every document
+    that shares a telling word, so on large tables ``every`` sets what the search costs.
     """
     spark = docs.sparkSession
     spec = spark.sparkContext.broadcast(tokenizer)
@@ -294,8 +380,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int = 1, window:
     found = np.zeros(vocabulary)
     for token, n in encoded.select("ids").mapInArrow(_frequencies(kind, vocabulary), "token long, docs long").groupBy("token").agg(F.sum("docs")).collect():
         found[token] = n  # at most one row for each token of the vocabulary
-    stats = spark.sparkContext.broadcast((np.log(1 + (count - found + 0.5) / (found + 0.5)), mean))
-    laid = encoded.join(small(stored(_grouped(_linked(encoded, stats, kind, vocabulary, query_terms, links)), "groups")), "row", "left")
+    stats = spark.sparkContext.broadcast((np.log(1 + (count - found + 0.5) / (found + 0.5)), (count, mean)))
+    near = corpus_links(encoded, stats, kind, own.opens, every=every, query_terms=query_terms, links=links)
+    named = near.groupBy(F.col("other").alias("row")).agg(F.max(F.struct("score", F.col("row").alias("other"))).alias("best")).select("row", "best.other", "best.score")
+    laid = encoded.join(small(stored(_grouped(near.unionByName(named)), "groups")), "row", "left")
     order = [F.coalesce("outer", "row"), F.coalesce("inner", "row"), F.coalesce("near", "row"), "row"]
     return laid.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(
         _packed(stats, kind, window, shard_tokens, query_terms), PIECES)

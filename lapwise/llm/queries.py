@@ -33,8 +33,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as pieces of token sequences next to related documents."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), read_tokenizer())
+    """All documents as pieces of token sequences next to related documents, for which every 20th document searches them all."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), read_tokenizer(), every=20)
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 
 from lapwise.llm import benchmark_overlap, language, line_templates, near_duplicates, packing, page_text, quality_rules, token_files, tokens, tool_calls, url_rules
 from lapwise.llm.components import connected_components
-from lapwise.llm.shared import folder
+from lapwise.llm.shared import folder, stored
 
 DOCS = "doc_id long, text string, lang string, source string, digest string, line string"
 WORDS = [f"{a}{b}{c}" for a, b, c in itertools.product("bdfklm", "aeiou", ["n", "r", "st", ""])]
@@ -156,6 +156,32 @@ def test_packing_finds_neighbours_in_other_shards(spark):
     assert sum(bool(place[k] & place[100 + k]) for k in range(60)) >= 45
 
 
+@pytest.mark.parametrize("pass_documents", [50_000, 20])
+def test_neighbours_equal_brute_force(spark, texts, tokenizer, pass_documents):
+    rows = [(i, t or "") for i, t in texts if i is not None]
+    spec = tokens.read_tokenizer()
+    own = tokens.encoder(spec)
+    encoded = stored(table(spark, rows).select("doc_id", "text").mapInArrow(packing._encoded(spark.sparkContext.broadcast(spec), 1), "doc_id long, ids binary, row long"), "encoded")
+    ids = {r.row: (r.doc_id, np.frombuffer(r.ids, own.dtype)) for r in encoded.collect()}
+    mean = np.mean([len(x) for _, x in ids.values()])
+    stats = spark.sparkContext.broadcast((np.ones(len(own.opens)), (len(ids), mean)))
+
+    def words_of(x):
+        edges = [0, *(k for k in range(1, len(x) - 1) if own.opens[x[k]]), len(x) - 1]
+        return Counter(tuple(x[a:b]) for a, b in itertools.pairwise(edges) if a < b)
+
+    bags = {row: words_of(x) for row, (_, x) in ids.items()}
+    holders = Counter(w for bag in bags.values() for w in bag)
+    got = defaultdict(list)
+    for r in packing.corpus_links(encoded, stats, own.dtype, own.opens, every=3, query_terms=10**6, links=5, pass_documents=pass_documents).collect():
+        got[r.row].append(r.score)
+    for row, bag in bags.items():
+        weight = {w: np.log(1 + (len(ids) - holders[w] + 0.5) / (holders[w] + 0.5)) for w in bag}
+        score = lambda other: sum(v * (n := bags[other][w]) * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(ids[other][1]) / mean)) for w, v in weight.items() if w in bags[other])
+        best = sorted((s for other in bags if other != row and (s := score(other)) > 0), reverse=True)[:5] if ids[row][0] % 3 == 0 else []
+        assert np.allclose(sorted(got[row], reverse=True), best)
+
+
 def test_tiling_finds_reordered_passages(spark):
     hashed = lambda t: np.array([zlib.crc32(x.encode()) + 1 for x in t.split()], np.uint64)
     assert benchmark_overlap.tile(hashed("a b c d e f g h i j"), hashed("x f g h i j y a b c d e"), 5) == [5, 5]
