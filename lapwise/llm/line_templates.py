@@ -1,7 +1,8 @@
 """Lines whose template recurs across documents, found by a parse tree of fixed depth.
 
-A line's words lead it down the tree: first their number, then the leading ones, where a word with a digit counts as
-a variable field.  A leaf so holds lines of one shape.  The rest of the line is kept as a few segment hashes.  Lines
+A line's words lead it down the tree: first their number, then the leading ones.  A word with a digit counts as a variable
+field if at least half of the line's words have none; other lines, such as rows of figures, only recur as they are.
+A leaf so holds lines of one shape.  The rest of the line is kept as a few segment hashes.  Lines
 of a leaf that agree in most of the segments that hold words differ only in further variable fields and share a
 template.  Every choice of so many segments is a key, so lines with a common template meet without being compared.
 
@@ -27,13 +28,16 @@ def _parsed(docs: DataFrame, depth: int, segments: int, least_words: int) -> Dat
     lines = docs.select("doc", "copy", F.posexplode(F.split("text", "\n")).alias("line", "s"))
     words = F.array_remove(F.split("s", SPACES), "")
     lines = lines.select("doc", "copy", "line", words.alias("w"), F.col("s").rlike("[0-9]").alias("digits")).where(F.size("w") >= least_words)
-    fields = F.transform("w", lambda x: F.when(x.rlike("[0-9]"), F.lit(0)).otherwise(F.hash(x)))
-    lines = lines.select("doc", "copy", "line", F.when(F.col("digits"), fields).otherwise(F.transform("w", lambda x: F.hash(x))).alias("w"))
+    plain = F.transform("w", lambda x: F.xxhash64(x))
+    fields = F.transform("w", lambda x: F.when(x.rlike("[0-9]"), F.lit(0).cast("long")).otherwise(F.xxhash64(x)))
+    constant = F.size(F.array_remove("fields", F.lit(0).cast("long")))
+    lines = lines.select("doc", "copy", "line", plain.alias("w"), F.when(F.col("digits"), fields).alias("fields"))
+    lines = lines.select("doc", "copy", "line", F.when(2 * constant >= F.size("w"), F.col("fields")).otherwise(F.col("w")).alias("w"))
     rest = F.greatest(F.size("w") - depth, F.lit(0))
 
     def segment(k: int) -> Column:
         begin, end = F.floor(rest * k / segments).cast("int"), F.floor(rest * (k + 1) / segments).cast("int")
-        return F.hash(F.slice("w", begin + depth + 1, end - begin))
+        return F.xxhash64(F.slice("w", begin + depth + 1, end - begin))
 
     lines = lines.select("doc", "copy", "line", F.xxhash64(F.size("w"), F.slice("w", 1, depth)).alias("leaf"),
                          F.array(*(segment(k) for k in range(segments))).alias("rest"), F.least(rest, F.lit(segments)).cast("byte").alias("held"))
@@ -58,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, *, depth: int = 4, segments: int = 8,
     ``depth`` leading words lead to a leaf, and ``agree`` of ``segments`` equal segments make one template; of a line
     with fewer words behind the leading ones, the same share of those.  Lines with fewer than ``least_words`` words are never dropped, nor are lines that recur only inside one document.  A null text
     stays null; a null doc_id counts as the largest; repeated rows are one document and get equal results.  A text of
-    which nothing is left becomes empty.  All other columns stay as they are.
+    which nothing is left becomes empty.  All other columns stay as they are, but an earlier n_dropped_lines is replaced.
     """
     keyed = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "__copy": F.xxhash64(F.col("text").cast("string"))})
     texts = keyed.select(F.col("__doc").alias("doc"), F.col("__copy").alias("copy"), F.col("text").cast("string").alias("text"))
@@ -72,11 +76,13 @@ def drop_recurring_lines(docs: DataFrame, *, depth: int = 4, segments: int = 8,
     recurring = joined.unionByName(own.select("own", F.col("lo").alias("first"), "hi")).where("first <> hi").groupBy("own").agg(F.min("first").alias("first"))
     later = lines.join(recurring, "own").where("doc <> first")
     # one flag a line up to the last dropped one, so that a long text is filtered in one pass
-    dropped = later.groupBy("doc", "copy").agg(F.array_sort(F.collect_set("line")).alias("gone"))
-    dropped = dropped.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), "gone")
+    dropped = later.groupBy("doc", "copy").agg(F.array_sort(F.collect_set("line")).alias("__gone"))
+    dropped = dropped.select(F.col("doc").alias("__doc"), F.col("copy").alias("__copy"), "__gone")
     out = keyed.join(dropped, ["__doc", "__copy"], "left")
-    return out.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("gone")))).withColumn(
-        "n_dropped_lines", F.coalesce(F.size("gone"), F.lit(0)).cast("long")).select(*docs.columns, "n_dropped_lines")
+    gone = F.col("__gone")
+    out = out.withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(_without(F.col("text"), gone)))
+    return out.withColumn("n_dropped_lines", F.coalesce(F.size(gone), F.lit(0)).cast("long")).select(
+        *(f"`{c}`" for c in docs.columns if c != "n_dropped_lines"), "n_dropped_lines")
 
 
 def _without(text: Column, gone: Column) -> Column:

@@ -28,6 +28,8 @@ from lapwise.llm.tokens import encoder
 from lapwise.llm.words import _powers, mix
 
 K1, B = 1.2, 0.75
+#: words in documents that one shard of the corpus index holds; each shard answers each question once
+SHARD_ENTRIES = 1 << 21
 SEGMENT = "rows binary, sizes binary, owners binary, words binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -153,10 +155,10 @@ def _holders(words: int):
     return run
 
 
-def _neighbours(shared, links: int, most: int = 1 << 22):
+def _neighbours(shared, links: int):
     """Segments -> row, other, score: the ``links`` best of the documents in a shard for each question.
 
-    Segments with some ``most`` entries make a shard.  A document's score is the sum of its BM25 weights for the
+    Segments with some ``SHARD_ENTRIES`` entries make a shard.  A document's score is the sum of its BM25 weights for the
     question's words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +169,9 @@ def _neighbours(shared, links: int, most: int = 1 << 22):
         def search() -> pa.RecordBatch:
             rows, sizes, owners, words, counts = zip(*held, strict=True)
             before = np.cumsum([0, *(len(x) for x in rows[:-1])])
-            docs = np.concatenate([x + b for x, b in zip(owners, before, strict=True)])
+            docs = np.concatenate([x + np.int32(b) for x, b in zip(owners, before, strict=True)])
             rows, sizes, words, tf = (np.concatenate(x) for x in (rows, sizes, words, counts))
-            weights = idf[words] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[docs] / mean))
+            weights = idf[words] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes / mean)[docs])
             order = np.argsort(words, kind="stable")
             docs, weights = docs[order], weights[order]
             begin = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=len(idf)))])
@@ -200,7 +202,7 @@ def _neighbours(shared, links: int, most: int = 1 << 22):
             for i in range(batch.num_rows):
                 held.append(tuple(np.frombuffer(batch.column(k)[i].as_buffer(), t) for k, t in enumerate((np.int64, np.int64, np.int32, np.int32, np.int32))))
                 size += len(held[-1][3])
-                if size >= most:
+                if size >= SHARD_ENTRIES:
                     yield search()
                     held, size = [], 0
         if held:
@@ -233,7 +235,8 @@ def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *
         rows, first = np.unique(some["row"].to_numpy(), return_index=True)
         shared = spark.sparkContext.broadcast((rows, np.append(first, len(asked)), asked, idf, mean))
         order = Window.partitionBy("row").orderBy(F.desc("score"), "other")
-        best = index.mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
+        shards = max(1, (index.agg(F.sum(F.length("words"))).first()[0] or 0) // (4 * SHARD_ENTRIES))
+        best = index.repartition(shards).mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
         best = stored(best.drop("place"), "links")
         found = best if found is None else found.unionByName(best)
     return questions.selectExpr("row", "row other", "0D score").limit(0) if found is None else found

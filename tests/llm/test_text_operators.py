@@ -213,6 +213,43 @@ def test_short_lines_need_three_quarters_of_their_words(spark):
     assert out == {1: 0, 2: 0, 3: 0, 4: 1, 5: 0, 6: 1, 7: 0}
 
 
+def test_rows_of_figures_are_no_templates(spark):
+    rows = [(1, "12 15 19\nTotal 3 4 5"), (2, "7 8 3\nTotal 3 4 6"), (3, "3.1 2 x9\nPage 4 of 9"), (4, "12 15 19\nPage 5 of 9")]
+    docs = spark.createDataFrame([(i, t, "a", 5) for i, t in rows], "doc_id long, text string, gone string, n_dropped_lines int")
+    out = line_templates.drop_recurring_lines(docs)
+    assert out.columns == docs.columns
+    assert {r.doc_id: (r.text, r.gone, r.n_dropped_lines) for r in out.collect()} == {1: (rows[0][1], "a", 0), 2: (rows[1][1], "a", 0), 3: (rows[2][1], "a", 0), 4: ("", "a", 2)}
+
+
+def test_dropped_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    stock = [[rng.choice(WORDS[:6]) for _ in range(rng.randint(2, 14))] for _ in range(12)]
+
+    def line():
+        out = list(rng.choice(stock))
+        for _ in range(rng.randint(0, 3)):
+            out[rng.randrange(len(out))] = rng.choice([*WORDS[:3], str(rng.randrange(50)), "x7"])
+        return " ".join(out)
+
+    rows = [(i, "\n".join(line() for _ in range(rng.randint(1, 6)))) for i in range(80)]
+
+    def parsed(text):
+        w = text.split()
+        digits = [bool(re.search("[0-9]", x)) for x in w]
+        w = ["#" if d and 2 * sum(digits) <= len(w) else x for x, d in zip(w, digits, strict=True)]
+        rest = max(0, len(w) - 4)
+        parts = [tuple(w[4 + rest * k // 8 : 4 + rest * (k + 1) // 8]) for k in range(8)]
+        return len(w), w[:4], [x for x in parts if x]
+
+    def same(a, b):
+        return a[:2] == b[:2] and sum(x == y for x, y in zip(a[2], b[2], strict=True)) >= -(-6 * len(a[2]) // 8)
+
+    lines = [(i, parsed(x)) for i, t in rows for x in t.split("\n")]
+    expected = {i: sum(len(x.split()) >= 3 and any(j < i and same(parsed(x), other) for j, other in lines) for x in t.split("\n")) for i, t in rows}
+    assert sum(expected.values()) > 50
+    assert {r.doc_id: r.n_dropped_lines for r in line_templates.drop_recurring_lines(table(spark, rows)).collect()} == expected
+
+
 def test_a_leaf_holds_several_templates(spark):
     line = lambda k, name: " ".join([*WORDS[:4], *WORDS[k : k + 5], name, *WORDS[k + 5 : k + 10]])
     rows = [(10 * k + j, line(k, name)) for k in (10, 30, 50) for j, name in enumerate(["ann", "bob", "cleo"])] + [(900 + j, line(10, "ann")) for j in range(5)]
