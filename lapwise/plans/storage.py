@@ -1,17 +1,18 @@
-"""Storage jobs: ingest raw exports, process new sessions, keep the catalog, drop and reload.
-
-Every session output is written with dynamic partition overwrite keyed by
-``session_key``, so a rerun replaces exactly the sessions it handled.  The
-catalog is an append-only table of entries (processed or dropped); the current
-catalog is the latest entry of each session that is not a drop.  A session is
-added to the catalog only after its outputs are written, so a job stopped
-half-way simply processes that session again on the next run, and a finished
-session is never processed twice.
+"""Storage jobs: process new and corrected sessions, keep the catalog, drop and reload.
+
+One run writes all outputs of its sessions (typed laps and weather, quarantine, stint files, processed laps, degradation and
+pit windows) to partitions of its own and at the end appends the sessions' catalog entries in one file.  Readers take each
+session from the run that its latest entry names.  A stop between any two writes so shows the old outputs or none, never a
+mixture, and the next run processes the session again.
+
+An entry also holds a fingerprint of the session's raw rows.  A session whose export has changed since is processed again;
+all others stay untouched.  Nothing is deleted: ``unused_runs`` lists the runs whose files no entry needs any more.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapwise import schemas
+from lapwise.functions.keys import key_from_path
 from lapwise.functions.keys import session_key as make_key
 from lapwise.operators import laps as L
 from lapwise.operators import stints as S
-from lapwise.functions.keys import key_from_path
 from lapwise.sources.raw import typed_laps, typed_weather
 from lapwise.sources.store import Store
 from lapwise.sources.tables import read_table
@@ -38,42 +39,60 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("processed_at", T.TimestampType()),
     T.StructField("dropped", T.BooleanType()),
     T.StructField("entry_id", T.LongType()),
+    T.StructField("run", T.StringType()),
+    T.StructField("fingerprint", T.StringType()),
 ])
 CATALOG_COLUMNS = ["session_key", "year", "event_name", "session_name", "total_laps", "drivers", "processed_path",
                    "processed_at"]
 
 STINT_STRUCT = "array<struct<stint_number:int,compound:string,start_lap:int,end_lap:int,laps_completed:bigint,avg_lap_time:double>>"
 
+_SCHEMAS: dict[str, T.StructType] = {}
 
-# ingest ------------------------------------------------------------------------------------------
 
-def ingest(spark: SparkSession, data_dir: str, store: Store | None = None, only_new: bool = False) -> Store:
-    """Type the raw exports and store laps, weather, quarantine and nested stint files per session.
+# stored tables -----------------------------------------------------------------------------------
 
-    With ``only_new``, sessions that an earlier run stored in full are left as they are.  A session counts as stored
-    once all its tables are written, so a run that stopped half-way is repeated.
-    """
-    store = store or Store.for_data(spark, data_dir)
-    laps, weather = read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "weather")
-    key = key_from_path("source_file")
-    sessions = laps.select(key.alias("session_key")).distinct()
-    if only_new:
-        if store.exists(store.path("typed", "done")):
-            sessions = sessions.join(store.read_table("typed/done"), "session_key", "left_anti")
-        sessions = sessions.where("session_key IS NOT NULL").checkpoint()
-        if sessions.isEmpty():
-            return store
-        new = sessions.withColumnRenamed("session_key", "_new")
-        laps, weather = (t.join(new, key == F.col("_new"), "left_semi") for t in (laps, weather))
-    store.write_partitioned(typed_laps(laps), "typed/laps")
-    typed = store.read_table("typed/laps")
-    if only_new:
-        typed = typed.join(sessions, "session_key", "left_semi")
-    store.write_partitioned(typed_weather(weather), "typed/weather")
-    store.write_partitioned(typed.where(~F.col("valid")), "quarantine/laps")
-    store.write_partitioned(nested_stints(S.stint_summary(typed)), "typed/stints", fmt="text")
-    store.write_table(sessions, "typed/done", mode="append")
-    return store
+def _schema(spark: SparkSession, name: str) -> T.StructType:
+    """The columns of a stored table, declared by the steps that make it, so that a table without rows can be read too."""
+    if not _SCHEMAS:
+        laps = typed_laps(spark.createDataFrame([], schemas.RAW_LAPS))
+        weather = typed_weather(spark.createDataFrame([], schemas.RAW_WEATHER))
+        processed = L.processed_laps(laps, weather).select(*L.PROCESSED_COLUMNS)
+        text = T.StructType([T.StructField("session_key", T.StringType()), T.StructField("value", T.StringType())])
+        _SCHEMAS.update({
+            "typed/laps": laps.schema, "typed/weather": weather.schema, "quarantine/laps": laps.schema, "typed/stints": text,
+            "processed/laps": processed.schema, "processed/degradation": S.stint_degradation(processed).schema, "processed/pit_windows": text})
+    return _SCHEMAS[name]
+
+
+def _format(name: str) -> str:
+    return "text" if name in ("typed/stints", "processed/pit_windows") else "parquet"
+
+
+def _write_run(store: Store, rows: DataFrame, name: str, run: str) -> DataFrame:
+    """Store one run's rows of a table and read them back."""
+    rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", "session_key").format(_format(name)).save(store.path(name))
+    return _read_runs(store, name).where(F.col("run") == run).drop("run")
+
+
+def _read_runs(store: Store, name: str) -> DataFrame:
+    """The rows of all runs, with the column ``run``."""
+    schema = T.StructType([*_schema(store.spark, name).fields, T.StructField("run", T.StringType())])
+    if not store.exists(store.path(name)):
+        return store.spark.createDataFrame([], schema)
+    return store.spark.read.schema(schema).format(_format(name)).load(store.path(name)).select(*schema.names)
+
+
+def stored_rows(store: Store, name: str) -> DataFrame:
+    """A stored table as the catalog shows it: each session from the run of its latest entry."""
+    now = current_entries(store).select("session_key", "run")
+    return _read_runs(store, name).join(now, ["session_key", "run"], "left_semi").drop("run")
+
+
+def unused_runs(store: Store) -> list[str]:
+    """Runs that no session needs any more; their partitions (``run=...``) may be removed."""
+    there = _read_runs(store, "typed/laps").select("run").distinct()
+    return sorted(r[0] for r in there.join(current_entries(store).select("run"), "run", "left_anti").collect())
 
 
 def nested_stints(summary: DataFrame) -> DataFrame:
@@ -89,10 +108,23 @@ def nested_stints(summary: DataFrame) -> DataFrame:
     return per_session.select("session_key", F.to_json("m").alias("value"))
 
 
+def fingerprints(laps: DataFrame, weather: DataFrame) -> DataFrame:
+    """(session_key, fingerprint) of every session with raw laps, from its distinct raw lap and weather rows.
+
+    The order of rows and repeated rows don't matter; any changed value does.
+    """
+    def marks(raw: DataFrame, name: str) -> DataFrame:
+        values = F.xxhash64(*raw.columns, *(F.col(c).isNull() for c in raw.columns))  # the hash itself passes over nulls
+        rows = raw.select(key_from_path("source_file").alias("session_key"), values.alias("h")).distinct()
+        return rows.groupBy("session_key").agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor("h")), F.hex(F.bit_xor(F.xxhash64("h", F.lit(1))))).alias(name))
+
+    both = marks(laps, "l").where("session_key is not null").join(marks(weather, "w"), "session_key", "left")
+    return both.select("session_key", F.concat_ws("/", "l", "w").alias("fingerprint"))
+
+
 def ingest_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed laps as stored by the ingest (one row per session, driver and lap)."""
-    store = ingest(spark, data_dir)
-    return store.read_table("typed/laps").select(*schemas.TYPED_LAP_COLUMNS)
+    return stored_rows(process(spark, data_dir), "typed/laps").select(*schemas.TYPED_LAP_COLUMNS)
 
 
 # catalog -----------------------------------------------------------------------------------------
@@ -105,15 +137,20 @@ def read_catalog_entries(store: Store) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
 
 
-def current_catalog(store: Store, with_empty: bool = False) -> DataFrame:
-    """Latest entry per session, without dropped sessions and, unless asked for, those without kept laps."""
-    e = read_catalog_entries(store)
-    latest = e.groupBy("session_key").agg(F.max_by(F.struct(*[c for c in CATALOG_SCHEMA.names]), "entry_id").alias("e"))
-    return latest.select("e.*").where(~F.col("dropped") & (F.lit(with_empty) | (F.col("total_laps") > 0))).select(*CATALOG_COLUMNS)
+def current_entries(store: Store) -> DataFrame:
+    """The latest entry of every session that has not been dropped, also of those without kept laps."""
+    latest = read_catalog_entries(store).groupBy("session_key").agg(F.max_by(F.struct(*CATALOG_SCHEMA.names), "entry_id").alias("e"))
+    return latest.select("e.*").where(~F.col("dropped"))
+
+
+def current_catalog(store: Store) -> DataFrame:
+    """One entry for every processed session with kept laps."""
+    return current_entries(store).where("total_laps > 0").select(*CATALOG_COLUMNS)
 
 
 def _append_entries(store: Store, entries: DataFrame):
-    entries.select(*CATALOG_SCHEMA.names).write.mode("append").parquet(store.path("catalog"))
+    """Publish the entries together: they are a row a session and go into one file."""
+    entries.select(*CATALOG_SCHEMA.names).coalesce(1).write.mode("append").parquet(store.path("catalog"))
 
 
 def _schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,37 +161,32 @@ def _schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
 # process -----------------------------------------------------------------------------------------
 
 def process(spark: SparkSession, data_dir: str, force: bool = False, store: Store | None = None) -> Store:
-    """Process every stored session not yet in the catalog (all of them when forced)."""
+    """Process every session that is new or whose raw export has changed (all of them when forced)."""
     store = store or Store.for_data(spark, data_dir)
-    ingest(spark, data_dir, store, only_new=True)
-    typed = store.read_table("typed/laps")
-    weather = store.read_table("typed/weather")
-    todo = typed.select("session_key").distinct()
+    raw_laps, raw_weather = read_table(spark, data_dir, "lap_times"), read_table(spark, data_dir, "weather")
+    todo = fingerprints(raw_laps, raw_weather)
     if not force:
-        todo = todo.join(current_catalog(store, with_empty=True).select("session_key"), "session_key", "left_anti")
+        todo = todo.join(current_entries(store).select("session_key", "fingerprint"), ["session_key", "fingerprint"], "left_anti")
     todo = todo.checkpoint()
     if todo.isEmpty():
         return store
-    laps = typed.join(todo, "session_key", "left_semi")
-    w = weather.join(todo, "session_key", "left_semi")
-    processed = L.processed_laps(laps, w).select(*L.PROCESSED_COLUMNS)
-    store.write_partitioned(processed, "processed/laps")
-    stored = store.read_table("processed/laps").join(todo, "session_key", "left_semi")
-    deg = S.stint_degradation(stored)
-    store.write_partitioned(deg, "processed/degradation")
-    windows = S.pit_windows(store.read_table("processed/degradation").join(todo, "session_key", "left_semi"))
-    store.write_partitioned(pit_window_files(windows, todo), "processed/pit_windows", fmt="text")
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    counts = stored.groupBy("session_key").agg(F.count(F.lit(1)).alias("total_laps"),
-                                              F.count_distinct("driver").alias("drivers"))
+    run = f"r{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+    mine = key_from_path("source_file") == F.col("_todo")
+    wanted = todo.select(F.col("session_key").alias("_todo"))
+    laps = _write_run(store, typed_laps(raw_laps.join(wanted, mine, "left_semi")), "typed/laps", run)
+    weather = _write_run(store, typed_weather(raw_weather.join(wanted, mine, "left_semi")), "typed/weather", run)
+    _write_run(store, laps.where(~F.col("valid")), "quarantine/laps", run)
+    _write_run(store, nested_stints(S.stint_summary(laps)), "typed/stints", run)
+    processed = _write_run(store, L.processed_laps(laps, weather).select(*L.PROCESSED_COLUMNS), "processed/laps", run)
+    degradation = _write_run(store, S.stint_degradation(processed), "processed/degradation", run)
+    _write_run(store, pit_window_files(S.pit_windows(degradation), todo.select("session_key")), "processed/pit_windows", run)
+    counts = processed.groupBy("session_key").agg(F.count(F.lit(1)).alias("total_laps"), F.count_distinct("driver").alias("drivers"))
     counts = todo.join(counts, "session_key", "left").fillna(0, ["total_laps", "drivers"])
-    entries = counts.join(_schedule_names(spark, data_dir), "session_key", "left").select(
+    _append_entries(store, counts.join(_schedule_names(spark, data_dir), "session_key", "left").select(
         "session_key", "year", "event_name", "session_name", "total_laps", "drivers",
-        F.concat(F.lit(store.path("processed", "laps") + "/session_key="), F.col("session_key")).alias("processed_path"),
-        F.lit(now).alias("processed_at"), F.lit(False).alias("dropped"),
-        F.lit(int(time.time() * 1e6)).alias("entry_id"),
-    )
-    _append_entries(store, entries)
+        F.concat(F.lit(store.path("processed", "laps") + f"/run={run}/session_key="), F.col("session_key")).alias("processed_path"),
+        F.lit(datetime.now(timezone.utc).replace(tzinfo=None)).alias("processed_at"), F.lit(False).alias("dropped"),
+        F.lit(int(time.time() * 1e6)).alias("entry_id"), F.lit(run).alias("run"), "fingerprint"))
     return store
 
 
@@ -170,42 +202,42 @@ def pit_window_files(windows: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def processed_sessions(store: Store) -> DataFrame:
     """Stored processed laps of the sessions in the current catalog."""
-    cat = current_catalog(store).select("session_key")
-    return store.read_table("processed/laps").join(cat, "session_key", "left_semi").select(*L.PROCESSED_COLUMNS)
+    return stored_rows(store, "processed/laps").select(*L.PROCESSED_COLUMNS)
 
 
 def process_sessions(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    """Clean, derive and attach weather for every new session; persist and catalog the outputs."""
+    """Clean, derive and attach weather for every new or corrected session; persist and catalog the outputs."""
     return processed_sessions(process(spark, data_dir, force))
 
 
+def refresh_sessions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Process what is new or corrected and tell what that changed: session_key, changed, laps_before and laps_after.
+
+    One row for every session in the store; a session that was not stored before counts as changed, with 0 laps before.
+    """
+    store = store or Store.for_data(spark, data_dir)
+    before = current_entries(store).select("session_key", F.col("run").alias("before"), F.col("total_laps").alias("laps_before")).checkpoint()
+    after = current_entries(process(spark, data_dir, store=store))
+    return after.join(before, "session_key", "left").select(
+        "session_key", (~F.col("run").eqNullSafe(F.col("before"))).alias("changed"), F.coalesce("laps_before", F.lit(0)).cast("long").alias("laps_before"),
+        F.col("total_laps").alias("laps_after"))
+
+
 def session_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per processed session with schedule names, row counts and storage location."""
     return current_catalog(process(spark, data_dir))
 
 
 def drop_sessions(spark: SparkSession, data_dir: str, keys=()) -> DataFrame:
-    """Remove the given sessions' processed outputs and catalog entries; return the rest of the catalog.
+    """Take the given sessions and their outputs out of the store; return the rest of the catalog.
 
-    Unknown keys are ignored.  Only folders below this store's root are deleted.
+    Their catalog entries end, so no reader finds their outputs; the next processing treats them as new.  Unknown keys are
+    ignored.
     """
     store = process(spark, data_dir)
-    keys = [k for k in keys if k]
-    if keys:
-        cat = current_catalog(store).where(F.col("session_key").isin(keys))
-        gone = [r["session_key"] for r in cat.select("session_key").collect()]
-        if gone:
-            drops = spark.createDataFrame([(k,) for k in gone], "session_key string").select(
-                "session_key", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CATALOG_SCHEMA.fields[1:8]],
-                F.lit(True).alias("dropped"), F.lit(int(time.time() * 1e6)).alias("entry_id"),
-            )
-            _append_entries(store, drops)
-        # after the entry: a stop in between leaves files that the next processing replaces
-        for k in gone:
-            for table in ("processed/laps", "processed/degradation", "processed/pit_windows"):
-                p = store.path(table, f"session_key={k}")
-                if store.exists(p):
-                    store.delete_own(p)
+    gone = current_entries(store).where(F.col("session_key").isin([k for k in keys if k]))
+    if not gone.isEmpty():
+        _append_entries(store, gone.withColumns({"dropped": F.lit(True), "entry_id": F.lit(int(time.time() * 1e6))}).checkpoint())
     return current_catalog(store)
 
 
@@ -213,7 +245,7 @@ def drop_sessions(spark: SparkSession, data_dir: str, keys=()) -> DataFrame:
 
 def reload_stints(store: Store) -> DataFrame:
     """Nested per-session stint files read back as flat rows; the session comes from the folder."""
-    raw = store.spark.read.text(store.path("typed", "stints"))
+    raw = stored_rows(store, "typed/stints")
     m = F.from_json("value", f"map<string,{STINT_STRUCT}>")
     e = raw.select("session_key", F.explode(m).alias("driver", "stints"))
     e = e.select("session_key", "driver", F.explode("stints").alias("s"))
@@ -223,7 +255,7 @@ def reload_stints(store: Store) -> DataFrame:
 
 def reload_pit_windows(store: Store) -> DataFrame:
     """Pit-window files read back; entries that are not two-number windows are ignored."""
-    raw = store.spark.read.text(store.path("processed", "pit_windows"))
+    raw = stored_rows(store, "processed/pit_windows")
     m = F.from_json("value", "map<string,string>")
     e = raw.select("session_key", F.explode(m).alias("compound", "w"))
     w = F.from_json("w", "array<int>")

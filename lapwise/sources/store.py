@@ -2,19 +2,16 @@
 
 Layout below the store root (see ``lapwise.session.store_root``)::
 
-    typed/laps/session_key=...        typed laps, partitioned by session
-    typed/weather/session_key=...     typed weather readings
-    typed/stints/session_key=...      nested per-session stint files (JSON)
+    typed/laps|weather|stints/run=.../session_key=...
+    processed/laps|degradation|pit_windows/run=.../session_key=...
     quarantine/<table>/               rows that failed validation
-    processed/laps|degradation|pit_windows/session_key=...
-    catalog/                          append-only catalog entries
+    catalog/                          append-only entries: which run holds a session
     training/...                      training tables
     models/<name>/<version>/          saved models with encoders and statistics
     registry/                         append-only model registry
 
-Session outputs are written with dynamic partition overwrite, so a rerun
-replaces exactly the sessions it read and leaves every other session alone.
-Paths go through Hadoop's FileSystem API and work on any cluster storage.
+``lapwise.plans.storage`` writes and reads the sessions.  Paths go through Hadoop's FileSystem API and work on any cluster
+storage.
 """
 
 from __future__ import annotations
@@ -53,13 +50,6 @@ class Store:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def delete_own(self, path: str) -> bool:
-        """Delete a folder below this store's root (never anything outside it)."""
-        if not path.startswith(self.root + "/"):
-            raise ValueError(f"refusing to delete {path}: outside the store {self.root}")
-        fs, p = self._fs(path)
-        return bool(fs.delete(p, True))
-
     # tables --------------------------------------------------------------------------------------
     def write_partitioned(self, df: DataFrame, name: str, partition: str = "session_key", fmt: str = "parquet"):
         """Write ``df`` partitioned by ``partition``, replacing only the partitions present."""

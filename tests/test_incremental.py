@@ -69,6 +69,77 @@ def test_a_session_without_kept_laps_is_processed_once_and_not_listed(spark, exp
     assert storage.read_catalog_entries(store).count() == 2
 
 
+def _tables(store):
+    names = ("typed/laps", "typed/weather", "quarantine/laps", "typed/stints", "processed/laps", "processed/degradation", "processed/pit_windows")
+    return {n: sorted(map(repr, storage.stored_rows(store, n).collect())) for n in names}
+
+
+def test_only_corrected_sessions_are_processed_again(spark, exports, tmp_path):
+    data, keys, arrive = exports
+    store = Store(spark, f"{tmp_path}/store")
+    for key in keys[:2]:
+        arrive(key)
+    storage.process(spark, data, store=store)
+    before = _stamps(store)
+    laps = spark.read.parquet(f"{data}/lap_times.parquet")
+    corrected = f"{tmp_path}/corrected"
+    late = (key_from_path("source_file") == keys[1]) & (F.col("lap_number") > 5)
+    laps.where(~late).union(laps.limit(7)).orderBy(F.desc("time")).write.parquet(f"{corrected}/lap_times.parquet")
+    for name in ("weather", "race_sessions"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.parquet(f"{corrected}/{name}.parquet")
+
+    told = {r["session_key"]: (r["changed"], r["laps_before"], r["laps_after"]) for r in storage.refresh_sessions(spark, corrected, store).collect()}
+    assert [told[k][0] for k in keys[:2]] == [False, True] and told[keys[1]][2] < told[keys[1]][1]
+    after = _stamps(store)
+    assert {k for k in keys[:2] if before.get(k) != after.get(k)} == {keys[1]}
+    alone = Store(spark, f"{tmp_path}/alone")
+    storage.process(spark, corrected, store=alone)
+    assert _tables(store) == _tables(alone)
+    entries = storage.read_catalog_entries(store).count()
+    storage.process(spark, corrected, store=store)
+    assert storage.read_catalog_entries(store).count() == entries and storage.unused_runs(store) == []
+    storage.process(spark, corrected, force=True, store=store)
+    assert storage.read_catalog_entries(store).count() == entries + 2 and len(storage.unused_runs(store)) == 2
+
+
+@pytest.mark.parametrize("table", ["typed/laps", "processed/laps", "processed/pit_windows"])
+def test_a_stop_never_mixes_two_exports(spark, exports, tmp_path, monkeypatch, table):
+    """A run that stops while it writes ``table`` leaves every table as it was."""
+    data, keys, arrive = exports
+    store = Store(spark, f"{tmp_path}/store")
+    arrive(keys[0])
+    storage.process(spark, data, store=store)
+    before = _tables(store)
+    arrive(keys[0], lambda laps: laps.withColumn("lap_number", F.col("lap_number") + 100))
+    write = storage._write_run
+
+    def stopping(store, rows, name, run):
+        out = write(store, rows, name, run)
+        if name == table:
+            raise RuntimeError("stopped")
+        return out
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, "_write_run", stopping)
+        with pytest.raises(RuntimeError):
+            storage.process(spark, data, store=store)
+    assert _tables(store) == before
+    storage.process(spark, data, store=store)
+    assert len(_tables(store)["typed/laps"]) == 2 * len(before["typed/laps"])
+
+
+def test_sessions_without_weather_or_kept_laps(spark, exports, tmp_path):
+    data, keys, arrive = exports
+    arrive(keys[0], lambda laps: laps.withColumn("lap_time", F.lit(None).cast("string")))
+    bare = f"{tmp_path}/bare"
+    for name in ("lap_times", "race_sessions"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.parquet(f"{bare}/{name}.parquet")
+    spark.read.parquet(f"{data}/weather.parquet").limit(0).write.parquet(f"{bare}/weather.parquet")
+    store = storage.process(spark, bare, store=Store(spark, f"{tmp_path}/store"))
+    assert storage.processed_sessions(store).count() == storage.current_catalog(store).count() == storage.reload_pit_windows(store).count() == 0
+    assert storage.stored_rows(store, "typed/laps").count() > 0 and storage.reload_stints(store).count() > 0
+
+
 def test_best_round_waits_for_its_patience():
     assert best_round([5, 4, 3, 4, 4, 2], 3) == (6, False)
     assert best_round([5, 4, 3, 4, 4, 4, 2], 3) == (3, True)
