@@ -45,10 +45,10 @@ class PitClassifierParams:
     seed: int = 42
 
 
-def pipeline(params: PitClassifierParams, weight_col: str | None = "weight") -> Pipeline:
+def pipeline(params: PitClassifierParams, weight_col: str | None = "weight", extra: tuple[str, ...] = ()) -> Pipeline:
     indexer = StringIndexer(inputCol="tire_compound", outputCol="tire_compound_code",
                             stringOrderType="alphabetAsc", handleInvalid="skip")
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*FEATURES, *extra], outputCol="features", handleInvalid="keep")
     kw = dict(
         labelCol="should_pit", featuresCol="features", maxIter=params.max_iter, maxDepth=params.max_depth,
         stepSize=params.step_size, subsamplingRate=params.subsampling_rate,
@@ -70,18 +70,18 @@ def positive_weight(features: DataFrame) -> float:
     return float(r["n"]) / r["p"] if r["p"] else 1.0
 
 
-def fit(split_features: DataFrame, pos_weight: float, params: PitClassifierParams | None = None) -> PipelineModel:
+def fit(split_features: DataFrame, pos_weight: float, params: PitClassifierParams | None = None, extra: tuple[str, ...] = ()) -> PipelineModel:
     """Fit on the train rows up to the round after which the validation loss has not fallen for ``patience`` rounds.
 
     At most ``max_iter`` rounds.  The number of rounds tried doubles until it holds the stopping point; trees of equal
-    rounds are equal, so the last fit is the best prefix of the longest one.
+    rounds are equal, so the last fit is the best prefix of the longest one.  ``extra`` names further numeric features.
     """
     params = params or PitClassifierParams()
     rows = complete(split_features).withColumn("weight", F.when(F.col("should_pit") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)))
     train, validation = (rows.where(F.col("split") == s).cache() for s in ("train", "validation"))
     tried = min(25, params.max_iter)
     while True:
-        model = pipeline(replace(params, max_iter=tried)).fit(train)
+        model = pipeline(replace(params, max_iter=tried), extra=extra).fit(train)
         if validation.isEmpty():
             best, stopped = tried, False
         else:
@@ -91,12 +91,39 @@ def fit(split_features: DataFrame, pos_weight: float, params: PitClassifierParam
             break
         tried = min(2 * tried, params.max_iter)
     if best < tried:
-        model = pipeline(replace(params, max_iter=best)).fit(train)
+        model = pipeline(replace(params, max_iter=best), extra=extra).fit(train)
     train.unpersist()
     validation.unpersist()
     return model
 
 
+def driver_codes(split_features: DataFrame, folds: int = 5, strength: float = 20.0) -> DataFrame:
+    """(driver, fold, driver_rate): how often a driver is about to pit, from train rows alone.
+
+    Fold k leaves out the driver's own train rows of that fold, so that no row's label is in its own feature; fold -1 has all
+    of them.  ``strength`` rows of the average driver are added to each.
+    """
+    train = split_features.where("split = 'train'").select("driver", _fold(folds).alias("fold"), "should_pit")
+    sums = train.groupBy("driver", "fold").agg(F.count("*").alias("n"), F.sum("should_pit").alias("pits"))
+    every = train.agg(F.avg("should_pit").alias("mean"))
+    total = sums.groupBy("driver").agg(F.sum("n").alias("all_n"), F.sum("pits").alias("all_pits"))
+    without = sums.unionByName(total.select("driver", F.lit(-1).alias("fold"), F.lit(0).alias("n"), F.lit(0).alias("pits")))
+    rate = (F.col("all_pits") - F.col("pits") + strength * F.col("mean")) / (F.col("all_n") - F.col("n") + strength)
+    return without.join(total, "driver").join(F.broadcast(every)).select("driver", "fold", rate.alias("driver_rate"))
+
+
+def with_driver_rate(split_features: DataFrame, codes: DataFrame, folds: int = 5) -> DataFrame:
+    """The rows with the driver's rate; a driver without train rows gets the mean of the others."""
+    unseen = codes.where("fold = -1").agg(F.coalesce(F.avg("driver_rate"), F.lit(0.0)).alias("_unseen"))
+    fold = F.when(F.col("split") == "train", _fold(folds)).otherwise(-1)
+    rows = split_features.withColumn("fold", fold.cast("int")).join(codes, ["driver", "fold"], "left").join(F.broadcast(unseen))
+    return rows.withColumn("driver_rate", F.coalesce("driver_rate", "_unseen")).drop("fold", "_unseen")
+
+
+def _fold(folds: int) -> F.Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(folds)).cast("int")
+
+
 def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
     """The number of rounds with the lowest loss before ``patience`` rounds without gain, and whether those came."""
     best = 0

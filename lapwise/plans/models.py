@@ -1,8 +1,8 @@
 """Model jobs: train, score, explain, save and reload the pit classifier and the lap model.
 
-Fitted models are kept per data folder for the life of the Spark application,
-so the scoring jobs reuse one fit instead of retraining; each fit is saved to
-the store and registered once.
+Fitted models are kept for the life of the Spark application as long as the
+exports stay the same, so the scoring jobs reuse one fit instead of retraining;
+each fit is saved to the store and registered once.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.rules import heuristic_pit_probability, pit_threshold
 from lapwise.models import lap_model as LM
+from lapwise.models import lap_trees as LT
 from lapwise.models import pit_classifier as PC
 from lapwise.operators import features as FE
 from lapwise.operators import laps as L
@@ -28,9 +28,10 @@ from lapwise.operators import metrics as M
 from lapwise.operators import stints as S
 from lapwise.operators.splits import ranked_within, seeded_hash, split_by_shares
 from lapwise.plans import common
+from lapwise.plans.storage import process, stored_rows
 from lapwise.sources import registry
 from lapwise.sources.store import Store
-from lapwise.sources.tables import read_table
+from lapwise.sources.tables import read_table, table_stamp
 
 _FITTED: dict = {}
 
@@ -59,16 +60,21 @@ def register(spark, data_dir, model_name, experiment, metrics, artifact_path) ->
 
 # pit classifier ----------------------------------------------------------------------------------
 
-def pit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pit_inputs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The pit feature table, pinned for repeated passes."""
-    return FE.pit_features(_training(spark, data_dir)).checkpoint()
+    return FE.pit_features(_training(spark, data_dir, store)).checkpoint()
 
 
-def _pit_inputs(spark: SparkSession, data_dir: str):
-    feats = pit_inputs(spark, data_dir)
+def _pit_inputs(spark: SparkSession, data_dir: str, store: Store | None = None):
+    feats = pit_inputs(spark, data_dir, store)
     return feats, PC.split(feats)
 
 
+def _key(spark: SparkSession, data_dir: str, *what: str) -> tuple:
+    """What a fit depends on: the application, the exports as they are now, and its own settings."""
+    return (*what, spark.sparkContext.applicationId, data_dir, table_stamp(spark, data_dir, "lap_times", "weather"))
+
+
 def _split_metrics(scored: DataFrame, splits=("validation", "test")) -> list[dict]:
     out = []
     for s in splits:
@@ -85,12 +91,15 @@ def _split_metrics(scored: DataFrame, splits=("validation", "test")) -> list[dic
 
 
 def fitted_pit_classifier(spark: SparkSession, data_dir: str, experiment: str = "default",
-                          params: PC.PitClassifierParams | None = None, again: bool = False):
-    """(model, split features, metrics rows, artifact path), fitted once per session and data folder unless ``again``."""
-    key = ("pit", spark.sparkContext.applicationId, data_dir, experiment)
+                          params: PC.PitClassifierParams | None = None, again: bool = False, sessions: Store | None = None):
+    """(model, split features, metrics rows, artifact path, registry row), fitted once for the exports unless ``again``.
+
+    The training rows come from the exports, or from the sessions stored in ``sessions``.
+    """
+    key = _key(spark, data_dir, "pit", experiment)
     if key in _FITTED and not again:
         return _FITTED[key]
-    feats, split = _pit_inputs(spark, data_dir)
+    feats, split = _pit_inputs(spark, data_dir, sessions)
     split = split.checkpoint()
     model = PC.fit(split, PC.positive_weight(feats), params)
     scored = PC.pit_probability(model, split)
@@ -172,50 +181,87 @@ def cross_driver_validation(spark: SparkSession, data_dir: str, folds: int = 3,
     return quality.join(M.grouped_roc_auc(scores, ["driver"], "pit_probability", "should_pit"), "driver")
 
 
-def tune_pit_classifier(spark: SparkSession, data_dir: str, n_iter: int = 4, folds: int = 3,
-                        seed: int = 42) -> DataFrame:
-    """Random search with k-fold cross-validation over classifier settings.
+def driver_feature_gain(spark: SparkSession, data_dir: str, params: PC.PitClassifierParams | None = None) -> DataFrame:
+    """Test quality of the pit classifier without and with the driver as a tenth feature.
 
-    Folds are assigned by a seeded hash of the row key, so they are stable
-    under repartitioning.  Returns every trial with its mean ROC-AUC; the best
-    is flagged.
+    A driver counts by how often they were about to pit in the training rows.  Both models are saved, with the driver codes.
     """
     feats, split = _pit_inputs(spark, data_dir)
-    rows = split.where(F.col("split") != "test").withColumn(
-        "fold", F.pmod(seeded_hash(seed, *PC.KEY), F.lit(folds)).cast("int")
-    ).withColumn("weight", F.when(F.col("should_pit") == 1, F.lit(PC.positive_weight(feats))).otherwise(1.0))
-    rows = PC.complete(rows)
-    pipe = PC.pipeline(PC.PitClassifierParams(max_iter=20))
-    gbt = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 4, 6]).addGrid(gbt.stepSize, [0.05, 0.1, 0.3]) \
-        .addGrid(gbt.maxIter, [10, 20]).build()
+    codes = PC.driver_codes(split).checkpoint()
+    rows, weight = PC.with_driver_rate(split, codes).checkpoint(), PC.positive_weight(feats)
+    path = Store.for_data(spark, data_dir).path("models", "driver_feature", uuid.uuid4().hex[:12])
+    codes.write.parquet(f"{path}/driver_codes")
+
+    def trained(extra: tuple[str, ...]) -> tuple:
+        name = "with_driver" if extra else "without_driver"
+        model = PC.fit(rows, weight, params, extra)
+        model.save(f"{path}/{name}")
+        m = _split_metrics(PC.pit_probability(model, rows), ["test"])[0]
+        both = rows.where("split = 'test'").select("should_pit").distinct().count() == 2
+        return name, m["n_rows"], m["accuracy"], m["f1"], m["roc_auc"] if both else None, m["pr_auc"] if both else None
+
+    return spark.createDataFrame([trained(()), trained(("driver_rate",))],
+                                 "features string, n_rows long, accuracy double, f1 double, roc_auc double, pr_auc double")
+
+
+#: the settings that the search draws from: rounds, depth, learning rate, shares of rows and features, rows a leaf needs, least gain
+SEARCH = {"max_iter": [100, 200], "max_depth": [3, 5, 7, 9], "step_size": [0.01, 0.05, 0.1, 0.2], "subsampling_rate": [0.6, 0.8, 1.0],
+          "feature_subset": ["0.6", "0.8", "1.0"], "min_rows": [1, 3, 5], "min_gain": [0.0, 0.1, 0.2]}
+
+
+def tune_pit_classifier(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3, seed: int = 42, parallel: int = 4) -> DataFrame:
+    """Random search with k-fold cross-validation over ``SEARCH``: every trial with its mean ROC-AUC, the best one marked.
+
+    Each trial trains on the other folds and stops once the loss on a seventh of those rows no longer falls.  Folds are
+    assigned by a seeded hash of the row key; test rows take no part.  ``parallel`` trials share the executors.
+    """
+    feats, split = _pit_inputs(spark, data_dir)
+    weight = F.when(F.col("should_pit") == 1, F.lit(PC.positive_weight(feats))).otherwise(1.0)
+    rows = PC.complete(split.where("split <> 'test'")).select("*", weight.alias("weight"), F.pmod(seeded_hash(seed, *PC.KEY), F.lit(folds)).cast("int").alias("fold"),
+                                                              (F.pmod(seeded_hash(seed + 1, *PC.KEY), F.lit(7)) == 0).alias("held"))
+    rows = rows.checkpoint().cache()
     rng = random.Random(seed)
-    trials = rng.sample(grid, min(n_iter, len(grid)))
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=trials, foldCol="fold", numFolds=folds,
-                        evaluator=BinaryClassificationEvaluator(labelCol="should_pit", metricName="areaUnderROC"),
-                        parallelism=2, seed=seed)
-    fit = cv.fit(rows)
-    best = max(range(len(trials)), key=lambda i: fit.avgMetrics[i])
-    out = []
-    for i, (pm, score) in enumerate(zip(trials, fit.avgMetrics)):
-        d = {p.name: v for p, v in pm.items()}
-        out.append((i + 1, int(d["maxDepth"]), float(d["stepSize"]), int(d["maxIter"]), float(score), i == best))
-    return spark.createDataFrame(
-        out, "trial int, max_depth int, step_size double, max_iter int, mean_roc_auc double, best boolean"
-    )
+    trials: list[dict] = []
+    while len(trials) < n_iter:
+        trial = {name: rng.choice(values) for name, values in SEARCH.items()}
+        trials += [trial] if trial not in trials else []
+    quality = BinaryClassificationEvaluator(labelCol="should_pit", metricName="areaUnderROC")
+
+    def score(task: tuple[int, int]) -> float:
+        trial, fold = trials[task[0]], task[1]
+        known = {k: v for k, v in trial.items() if k not in ("min_rows", "min_gain")}
+        steps = PC.pipeline(PC.PitClassifierParams(seed=seed, **known))
+        steps.getStages()[-1].setParams(minInstancesPerNode=trial["min_rows"], minInfoGain=trial["min_gain"], validationIndicatorCol="held", validationTol=0.001)
+        return quality.evaluate(steps.fit(rows.where(F.col("fold") != fold)).transform(rows.where(F.col("fold") == fold)))
+
+    tasks = [(t, f) for t in range(n_iter) for f in range(folds)]
+    with ThreadPool(parallel) as pool:
+        scores = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(score), tasks, chunksize=1), strict=True))
+    rows.unpersist()
+    means = [sum(scores[t, f] for f in range(folds)) / folds for t in range(n_iter)]
+    best = max(range(n_iter), key=means.__getitem__)
+    kinds = "trial int, max_iter int, max_depth int, step_size double, subsampling_rate double, feature_subset string, min_rows int, min_gain double, mean_roc_auc double, best boolean"
+    return spark.createDataFrame([(i + 1, *t.values(), means[i], i == best) for i, t in enumerate(trials)], kinds)
 
 
 # lap-time model ----------------------------------------------------------------------------------
 
-def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = common.valid(spark, data_dir)
-    return FE.training_laps(valid, FE.median_weather(valid, common.weather(spark, data_dir)))
+def _valid_and_weather(spark: SparkSession, data_dir: str, store: Store | None) -> tuple[DataFrame, DataFrame]:
+    """Valid laps and weather readings, of the exports or of the sessions in ``store``."""
+    if store is None:
+        return common.valid(spark, data_dir), common.weather(spark, data_dir)
+    return L.valid_laps(stored_rows(store, "typed/laps")), stored_rows(store, "typed/weather")
 
 
-def _sequence_inputs(spark: SparkSession, data_dir: str):
-    valid = common.valid(spark, data_dir)
+def _training(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    valid, weather = _valid_and_weather(spark, data_dir, store)
+    return FE.training_laps(valid, FE.median_weather(valid, weather))
+
+
+def _sequence_inputs(spark: SparkSession, data_dir: str, store: Store | None = None):
+    valid, weather = _valid_and_weather(spark, data_dir, store)
     clean_prev = FE.previous_lap(L.iqr_clean_laps(valid))
-    training = FE.training_laps(valid, FE.median_weather(valid, common.weather(spark, data_dir)))
+    training = FE.training_laps(valid, FE.median_weather(valid, weather))
     # pinned once: the label codes and the windows both read these rows
     rows = FE.sequence_rows(clean_prev, training).checkpoint()
     codes = FE.label_codes(rows).checkpoint()
@@ -223,12 +269,15 @@ def _sequence_inputs(spark: SparkSession, data_dir: str):
     return FE.ordered_split(seqs), codes, training
 
 
-def fitted_lap_model(spark: SparkSession, data_dir: str, experiment: str = "default", again: bool = False):
-    """(LapModel, split sequences, codes, metrics rows, artifact path), fitted once per folder."""
-    key = ("lap", spark.sparkContext.applicationId, data_dir, experiment)
+def fitted_lap_model(spark: SparkSession, data_dir: str, experiment: str = "default", again: bool = False, sessions: Store | None = None):
+    """(LapModel, split sequences, codes, metrics rows, artifact path, registry row), fitted once for the exports unless ``again``.
+
+    The training rows come from the exports, or from the sessions stored in ``sessions``.
+    """
+    key = _key(spark, data_dir, "lap", experiment)
     if key in _FITTED and not again:
         return _FITTED[key]
-    split, codes, training = _sequence_inputs(spark, data_dir)
+    split, codes, training = _sequence_inputs(spark, data_dir, sessions)
     lm = LM.fit(split)
     pred = lm.predict(split.where(F.col("split").isin("validation", "test")))
     metrics = M.regression_metrics(pred.withColumnRenamed("target", "actual"), ["split"]).collect()
@@ -259,7 +308,7 @@ def train_lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_next_lap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-lap prediction for every kept race lap with ten laps up to and including it."""
+    """Next-lap prediction for every kept race lap with ten laps up to and including it; an unknown tyre life counts as 0."""
     lm, _, codes, _, _, _ = fitted_lap_model(spark, data_dir)
     p = common.processed(spark, data_dir).where(F.col("session_key").endswith(FE.RACE_SUFFIX))
     valid = common.valid(spark, data_dir)
@@ -268,7 +317,8 @@ def predict_next_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     p = p.select("session_key", "driver", "lap_number", "tyre_life", "compound", "lap_seconds") \
         .join(med, "session_key", "left") \
         .withColumn("race", FE.race_of("session_key")) \
-        .withColumn("prev_in_race", F.coalesce(F.lag("lap_seconds").over(wd), F.col("lap_seconds")))
+        .withColumn("prev_in_race", F.coalesce(F.lag("lap_seconds").over(wd), F.col("lap_seconds"))) \
+        .withColumn("tyre_life", F.coalesce("tyre_life", F.lit(0)))
     p = FE.encode(p, codes, unseen=0)
     vec = F.array(*[F.col(c).cast("double") for c in FE.SEQUENCE_FEATURES])
     p = p.withColumn("window", F.collect_list(vec).over(wd.rowsBetween(-(LM.WINDOW - 1), 0)))
@@ -319,6 +369,39 @@ def stint_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.max(F.abs(error)).alias("worst_error"))
 
 
+def lap_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The previous-lap guess, the linear model and boosted trees on single laps and on whole stint forecasts.
+
+    The model with the lowest validation error is saved as ``models/lap_time_choice``.
+    """
+    lm, split, codes, _, linear_path, _ = fitted_lap_model(spark, data_dir)
+    split = split.checkpoint()
+    trees = LT.fit(split)
+    store = Store.for_data(spark, data_dir)
+    path = store.path("models", "lap_time_trees", uuid.uuid4().hex[:12])
+    trees.save(path)
+    held = split.where("split <> 'train'")
+    guesses = {"previous_lap": held.withColumn("predicted", F.col("prev_in_race")), "linear": lm.predict(held), "trees": LT.predict(trees, held)}
+    wrong = lambda predicted, actual: F.abs(F.col(predicted) - F.col(actual))
+    errors = {name: dict(rows.groupBy("split").agg(F.avg(wrong("predicted", "target"))).collect()) for name, rows in guesses.items()}
+
+    stints = _stint_scenarios(spark, data_dir, codes).checkpoint()
+    forecasts = {"previous_lap": stints.withColumn("_times", F.array_repeat("baseline", F.col("total_laps"))), "linear": _forecast(lm, stints),
+                 "trees": LT.forecast(LT.Forest.load(spark, path, trees), stints)}
+    driven = common.processed(spark, data_dir).select("session_key", "driver", "stint", "lap_number", "lap_seconds").checkpoint()
+    steps = reduce(DataFrame.unionByName, (
+        f.select(F.lit(name).alias("model"), "session_key", "driver", "stint", "start_lap", F.posexplode("_times").alias("pos", "t")) for name, f in forecasts.items()))
+    steps = steps.withColumns({"lap_number": (F.col("start_lap") + F.col("pos")).cast("int"), "t": F.round("t", 3)})
+    whole = {r[0]: r[1:] for r in steps.join(driven, ["session_key", "driver", "stint", "lap_number"]).groupBy("model").agg(
+        F.count("*"), F.avg(wrong("t", "lap_seconds"))).collect()}
+    best = min(errors, key=lambda m: errors[m].get("validation", float("inf")))
+    saved = {"previous_lap": None, "linear": linear_path, "trees": path}
+    store.write_table(spark.createDataFrame([(best, saved[best])], "model string, artifact_path string"), "models/lap_time_choice")
+    return spark.createDataFrame(
+        [(m, errors[m].get("validation"), errors[m].get("test"), *whole.get(m, (0, None)), m == best) for m in errors],
+        "model string, validation_mae double, test_mae double, forecast_laps long, forecast_mae double, chosen boolean")
+
+
 def forecast_summary(forecast: DataFrame) -> DataFrame:
     """Per forecast row: mean degradation (last - first) / length and loss against the baseline."""
     r = F.transform(F.col("_times"), lambda t: F.round(t, 3))
@@ -375,20 +458,14 @@ def compare_forecasts(spark: SparkSession, data_dir: str, faster_by: float = 0.3
 
 def training_run(spark: SparkSession, data_dir: str, model: str = "pit_stop_classifier",
                  experiment: str = "default") -> DataFrame:
-    """Process new sessions, then train, evaluate, save and register one run, a new one with every call.
+    """Process new sessions, then train on the stored ones, evaluate, save and register one run, a new one with every call.
 
-    Returns the new registry row.  The training rows come from the exports.
+    Returns the new registry row.
     """
-    from lapwise.plans import storage
-
-    storage.process_sessions(spark, data_dir)
-    if model == "pit_stop_classifier":
-        reg = fitted_pit_classifier(spark, data_dir, experiment, again=True)[4]
-    elif model == "lap_time_regressor":
-        reg = fitted_lap_model(spark, data_dir, experiment, again=True)[5]
-    else:
+    train = {"pit_stop_classifier": fitted_pit_classifier, "lap_time_regressor": fitted_lap_model}
+    if model not in train:
         raise ValueError(f"unknown model {model!r}")
-    return reg
+    return train[model](spark, data_dir, experiment, again=True, sessions=process(spark, data_dir))[-1]
 
 
 # request answers ---------------------------------------------------------------------------------

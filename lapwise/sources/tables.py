@@ -6,6 +6,8 @@ Scans are lazy: Catalyst prunes columns and pushes filters into the reader.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise import schemas
@@ -24,3 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
     return reader.parquet(path)
+
+
+def table_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes whenever a file of the tables is added, replaced or removed; no data is read."""
+    files = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        for f in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            files.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()
