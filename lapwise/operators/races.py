@@ -143,3 +143,55 @@ def weather_and_pace(kept: DataFrame, weather: DataFrame) -> DataFrame:
     return pace.join(readings, "session_key", "left").select(
         "session_key", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), *[f"{m}_{v}" for v in values for m in ("min", "max")],
         "rain_share", "early_pace", "late_pace", (F.col("late_pace") - F.col("early_pace")).alias("pace_change"))
+
+
+def race_pace_by_phase(kept: DataFrame) -> DataFrame:
+    """Each driver's pace at the start, middle and end of their stints in a race, against the field on the same compound.
+
+    The laps of a stint fall into three equal parts in order; of a remainder, the earlier parts get one lap more.  A lap
+    counts under its own compound.  ``gap_to_field`` is negative for a driver faster than the field.
+    """
+    stint = Window.partitionBy("session_key", "driver", "stint")
+    laps = kept.where(F.col("stint").isNotNull() & F.col("compound").isNotNull() & F.col("session_key").endswith(RACE[0]))
+    third = F.floor(3 * (F.row_number().over(stint.orderBy("lap_number")) - 1) / F.count("*").over(stint))
+    phase = F.when(third == 0, "start").when(third == 1, "middle").otherwise("end")
+    own = laps.withColumn("phase", phase).groupBy("session_key", "compound", "driver", "phase").agg(F.count("*").alias("laps"), F.sum("lap_seconds").alias("total"))
+    field = Window.partitionBy("session_key", "compound", "phase")  # a row for each driver
+    pace, field_pace = F.col("total") / F.col("laps"), F.sum("total").over(field) / F.sum("laps").over(field)
+    return own.select("session_key", "compound", "driver", "phase", "laps", pace.alias("pace"), field_pace.alias("field_pace"), (pace - field_pace).alias("gap_to_field"))
+
+
+def decision_outcomes(decisions: DataFrame, typed: DataFrame, settle: int = 5) -> DataFrame:
+    """What followed each pit decision (state_id, session_key, driver, current_lap, decision, laps_to_wait).
+
+    ``pit_lap`` is the driver's next stop and ``stopped_in_time`` tells whether it came within the laps to wait; so for
+    advice to stay out, true means that it was ignored.  It is null for a driver without laps.  Places are compared between the
+    lap before the decision and the last lap up to ``settle`` laps after the wait.
+    """
+    keys = ["session_key", "driver"]
+    wait = F.greatest(F.coalesce("laps_to_wait", F.lit(0)), F.lit(0))
+    laps = typed.select(*keys, "lap_number", F.col("pit_in_ms").isNotNull().alias("pits")).join(
+        race_positions(typed).select(*keys, "lap_number", "position"), [*keys, "lap_number"], "left")
+    n, now = F.col("lap_number"), F.col("current_lap")
+    placed = F.col("position").isNotNull() & n.between(now, now + wait + settle)
+    found = decisions.select("state_id", *keys, "current_lap", "laps_to_wait").join(laps, keys).groupBy("state_id").agg(
+        F.min(F.when(F.col("pits") & (n >= now), n)).alias("pit_lap"), F.max(F.when(n == now - 1, F.col("position"))).alias("position_before"),
+        F.max_by("position", F.when(placed, n)).alias("position_after"), F.lit(True).alias("drove"))
+    in_time = F.when(F.col("drove"), F.coalesce(F.col("pit_lap") <= now + wait, F.lit(False)))
+    return decisions.join(found, "state_id", "left").select(
+        "state_id", *keys, "current_lap", "decision", "laps_to_wait", "pit_lap", in_time.alias("stopped_in_time"), "position_before", "position_after",
+        (F.col("position_before") - F.col("position_after")).alias("places_gained"))
+
+
+def retirements(typed: DataFrame, silence: float = 180.0) -> DataFrame:
+    """Each driver's last lap in a race or sprint, and whether the car has stopped on track.
+
+    Time is the session clock alone: a car has stopped if it set no lap for more than ``silence`` seconds before the latest
+    lap of its session and has not reached the highest lap number.
+    """
+    session = Window.partitionBy("session_key")
+    last = clocked_laps(typed, RACE_OR_SPRINT).groupBy("session_key", "driver").agg(
+        F.max("lap_number").alias("last_lap"), F.max_by("time_ms", "lap_number").alias("last_seen_ms"), F.max("time_ms").alias("_latest"))
+    silent = (F.max("_latest").over(session) - F.col("last_seen_ms")) / 1000
+    return last.select("session_key", "driver", "last_lap", "last_seen_ms", silent.alias("silent_seconds"),
+                       ((silent > silence) & (F.col("last_lap") < F.max("last_lap").over(session))).alias("stopped"))

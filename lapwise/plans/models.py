@@ -376,18 +376,18 @@ def lap_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lm, split, codes, _, linear_path, _ = fitted_lap_model(spark, data_dir)
     split = split.checkpoint()
-    trees = LT.fit(split)
+    trees = LT.fit(split, lm)
     store = Store.for_data(spark, data_dir)
     path = store.path("models", "lap_time_trees", uuid.uuid4().hex[:12])
     trees.save(path)
     held = split.where("split <> 'train'")
-    guesses = {"previous_lap": held.withColumn("predicted", F.col("prev_in_race")), "linear": lm.predict(held), "trees": LT.predict(trees, held)}
+    guesses = {"previous_lap": held.withColumn("predicted", F.col("prev_in_race")), "linear": lm.predict(held), "trees": LT.predict(trees, lm, held)}
     wrong = lambda predicted, actual: F.abs(F.col(predicted) - F.col(actual))
     errors = {name: dict(rows.groupBy("split").agg(F.avg(wrong("predicted", "target"))).collect()) for name, rows in guesses.items()}
 
     stints = _stint_scenarios(spark, data_dir, codes).checkpoint()
     forecasts = {"previous_lap": stints.withColumn("_times", F.array_repeat("baseline", F.col("total_laps"))), "linear": _forecast(lm, stints),
-                 "trees": LT.forecast(LT.Forest.load(spark, path, trees), stints)}
+                 "trees": LT.forecast(LT.Forest.load(spark, path, trees), lm, stints)}
     driven = common.processed(spark, data_dir).select("session_key", "driver", "stint", "lap_number", "lap_seconds").checkpoint()
     steps = reduce(DataFrame.unionByName, (
         f.select(F.lit(name).alias("model"), "session_key", "driver", "stint", "start_lap", F.posexplode("_times").alias("pos", "t")) for name, f in forecasts.items()))

@@ -117,3 +117,18 @@ SELECT session_key, coalesce(n, 0) AS readings, a AS min_air_temp, b AS max_air_
        e AS min_humidity, f AS max_humidity, g AS min_wind_speed, h AS max_wind_speed, rain AS rain_share, early_pace, late_pace,
        late_pace - early_pace AS pace_change
 FROM pace LEFT JOIN r USING (session_key)"""
+
+
+def race_pace_by_stint_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and compound, every driver's pace at the start, middle and end of their stints against the field's."""
+    return R.race_pace_by_phase(L.plausible_laps(common.typed(spark, data_dir)))
+
+
+RACE_PACE_BY_STINT_PHASE_SQL = with_ctes(TYPED) + """,
+i AS (SELECT session_key, compound, driver, lap_ms / 1000.0 AS s, 3 * (row_number() OVER (PARTITION BY session_key, driver, stint ORDER BY lap_number) - 1) AS i3,
+             count(*) OVER (PARTITION BY session_key, driver, stint) AS n
+      FROM typed WHERE lap_ms > 70000 AND lap_ms < 120000 AND stint IS NOT NULL AND compound IS NOT NULL AND session_key LIKE '%\\_Race' ESCAPE '\\'),
+p AS (SELECT *, CASE WHEN i3 < n THEN 'start' WHEN i3 < 2 * n THEN 'middle' ELSE 'end' END AS phase FROM i),
+f AS (SELECT session_key, compound, phase, avg(s) AS field_pace FROM p GROUP BY ALL)
+SELECT session_key, compound, driver, phase, count(*) AS laps, avg(s) AS pace, any_value(field_pace) AS field_pace, avg(s) - any_value(field_pace) AS gap_to_field
+FROM p JOIN f USING (session_key, compound, phase) GROUP BY session_key, compound, driver, phase"""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.text import advice_lap, advice_probability
 from lapwise.operators import states as X
+from lapwise.operators.races import decision_outcomes
 from lapwise.plans import common
 from lapwise.plans.requests import DEDUP_PIT, pit_requests
 from lapwise.plans.sql_fragments import TYPED
+from lapwise.sources.store import Store
 from lapwise.sources.tables import read_table
 
 
@@ -122,6 +124,20 @@ def decision_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.decision_explanations(race_states(spark, data_dir), read_table(spark, data_dir, "agent_replies"))
 
 
+def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every final pit decision beside the driver's next stop and the places gained or lost.
+
+    Per decision, the number of calls, the share stopped in time and the mean places gained are stored as
+    ``reports/decision_backtest``.
+    """
+    asked = race_states(spark, data_dir).select("state_id", "session_key", "race_context.driver", "race_context.current_lap")
+    tested = decision_outcomes(asked.join(race_decisions(spark, data_dir).select("state_id", "decision", "laps_to_wait"), "state_id"), common.typed(spark, data_dir))
+    summary = tested.groupBy("decision").agg(F.count("*").alias("decisions"), F.avg(F.col("stopped_in_time").cast("int")).alias("share_in_time"),
+                                             F.avg("places_gained").alias("mean_places_gained"))
+    Store.for_data(spark, data_dir).write_table(summary, "reports/decision_backtest")
+    return tested
+
+
 def advice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pit lap and probability that each advice reply stated, beside the driver's next real stop."""
     return X.advice_outcomes(parse_advice(spark, data_dir), pit_requests(spark, data_dir), common.typed(spark, data_dir))

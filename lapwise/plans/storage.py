@@ -24,6 +24,7 @@ from lapwise.functions.keys import key_from_path
 from lapwise.functions.keys import session_key as make_key
 from lapwise.operators import laps as L
 from lapwise.operators import stints as S
+from lapwise.sources.exports import window_rows
 from lapwise.sources.raw import typed_laps, typed_weather
 from lapwise.sources.store import Store
 from lapwise.sources.tables import read_table
@@ -255,13 +256,7 @@ def reload_stints(store: Store) -> DataFrame:
 
 def reload_pit_windows(store: Store) -> DataFrame:
     """Pit-window files read back; entries that are not two-number windows are ignored."""
-    raw = stored_rows(store, "processed/pit_windows")
-    m = F.from_json("value", "map<string,string>")
-    e = raw.select("session_key", F.explode(m).alias("compound", "w"))
-    w = F.from_json("w", "array<int>")
-    e = e.withColumn("_w", w).where(F.col("_w").isNotNull() & (F.size("_w") == 2))
-    return e.select("session_key", F.when(F.col("compound") != "null", F.col("compound")).alias("compound"),
-                    F.col("_w")[0].alias("window_start"), F.col("_w")[1].alias("window_end"))
+    return window_rows(stored_rows(store, "processed/pit_windows"))
 
 
 def reload_windows(spark: SparkSession, data_dir: str) -> DataFrame:

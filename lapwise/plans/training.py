@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.rules import heuristic_cliff_lap, heuristic_pit_probability
+from lapwise.functions.rules import heuristic_pit_probability
 from lapwise.operators import features as FE
 from lapwise.operators import laps as L
 from lapwise.operators import metrics as M
@@ -15,6 +15,7 @@ from lapwise.plans.laps import IQR_CTES, KEPT_ONLY
 from lapwise.plans.sql_fragments import TYPED, WEATHER, with_ctes
 from lapwise.session import checkpoint_dir
 from lapwise.sources.store import Store
+from lapwise.streaming.live import heuristic_columns
 
 TRAIN_KEY = ["race", "driver", "lap_number"]
 
@@ -63,20 +64,12 @@ def split_training_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct drivers and races overall, by compound and by race."""
-    t = training_table(spark, data_dir)
-
-    def agg(df):
-        return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("driver").alias("n_drivers"),
-                      F.count_distinct("race").alias("n_races"))
-
-    overall = agg(t).select(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"), "*")
-    by_comp = t.where(F.col("compound").isNotNull()).groupBy(F.col("compound").alias("value")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("driver").alias("n_drivers"),
-        F.count_distinct("race").alias("n_races")).select(F.lit("compound").alias("dimension"), "*")
-    by_race = t.groupBy(F.col("race").alias("value")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("driver").alias("n_drivers"),
-        F.count_distinct("race").alias("n_races")).select(F.lit("race").alias("dimension"), "*")
-    return overall.unionByName(by_comp).unionByName(by_race)
+    level = F.grouping_id()  # which of the two columns a total leaves out
+    totals = training_table(spark, data_dir).groupingSets([[], ["compound"], ["race"]], "compound", "race").agg(
+        level.alias("level"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct("driver").alias("n_drivers"), F.count_distinct(F.col("race")).alias("n_races"))
+    return totals.where("level <> 1 or compound is not null").select(
+        F.when(F.col("level") == 3, "all").when(F.col("level") == 1, "compound").otherwise("race").alias("dimension"),
+        F.coalesce("compound", "race").alias("value"), "n_rows", "n_drivers", "n_races")
 
 
 def _share(compound: str):
@@ -245,18 +238,6 @@ def pit_heuristics(spark: SparkSession, data_dir: str) -> DataFrame:
     return heuristic_columns(p)
 
 
-def heuristic_columns(laps: DataFrame) -> DataFrame:
-    comp, age, lap = F.col("compound"), F.col("tyre_life"), F.col("lap_number")
-    cliff = heuristic_cliff_lap(comp, age, lap)
-    return laps.select(
-        "session_key", "driver", "lap_number",
-        cliff.cast("int").alias("predicted_cliff_lap"),
-        heuristic_pit_probability(comp, age).alias("pit_probability"),
-        (cliff - 2).cast("int").alias("recommended_pit_lap"),
-    )
-
-
-
 # SQL restatements for DuckDB ----------------------------------------------------------------------
 
 TRAINING_CTES = """,

@@ -21,6 +21,8 @@ that stay idle past a processing-time timeout.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,7 @@ from lapwise import schemas
 from lapwise.functions.rules import heuristic_cliff_lap, heuristic_pit_probability, pit_threshold
 from lapwise.operators import laps as L
 from lapwise.operators.asof import nearest_join
-from lapwise.operators.races import leaderboard
+from lapwise.operators.races import leaderboard, retirements
 from lapwise.sources.raw import typed_laps
 from lapwise.streaming import state as state_fn
 
@@ -124,7 +126,9 @@ def start_heuristics(stream: DataFrame, sink: str, checkpoint: str, available_no
     calls = heuristic_columns(kept)
 
     def write(batch: DataFrame, batch_id: int):
+        batch.persist()
         merge_sessions(batch, sink, LAP_KEY)
+        batch.unpersist()
 
     w = calls.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -184,19 +188,22 @@ def start_driver_state(stream: DataFrame, weather: DataFrame, sink: str, checkpo
         spark.conf.set(key, before)
 
 
-# leaderboard -------------------------------------------------------------------------------------
+# tables derived from all laps of a session --------------------------------------------------------
+
+def start_derived(stream: DataFrame, derive: Callable[[DataFrame], DataFrame], laps_sink: str, sink: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Keep ``derive(laps)`` in ``sink``: each batch stores its laps and derives the sessions anew that it touched.
 
-def start_leaderboard(stream: DataFrame, laps_sink: str, board_sink: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep the race order in ``board_sink``: each batch stores its laps and orders anew the sessions that it touched."""
+    The result depends on the stored laps alone, not on when or in which batches they came.
+    """
     typed = typed_lap_stream(stream).select(*LIVE_LAP_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
         if sessions := merge_sessions(batch, laps_sink, LAP_KEY):
             laps = batch.sparkSession.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))
-            (leaderboard(laps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("session_key").parquet(board_sink))
+            (derive(laps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("session_key").parquet(sink))
         batch.unpersist()
 
     w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -204,6 +211,19 @@ def start_leaderboard(stream: DataFrame, laps_sink: str, board_sink: str, checkp
     return w.start()
 
 
+def start_leaderboard(stream: DataFrame, laps_sink: str, board_sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the race order in ``board_sink`` as laps stream in."""
+    return start_derived(stream, leaderboard, laps_sink, board_sink, checkpoint, available_now)
+
+
+def start_retirements(stream: DataFrame, laps_sink: str, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep in ``sink`` which cars have stopped on track, by the session clock of the laps that have arrived.
+
+    A stop shows while the race still runs, and a further lap, even a late one, takes it back.
+    """
+    return start_derived(stream, retirements, laps_sink, sink, checkpoint, available_now)
+
+
 # pit scores --------------------------------------------------------------------------------------
 
 def live_pit_features(laps: DataFrame, medians: DataFrame, every: int = 3) -> DataFrame:
@@ -242,7 +262,9 @@ def start_pit_scores(stream: DataFrame, medians: DataFrame, model, laps_sink: st
 
     def write(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
+        batch.persist()
         sessions = merge_sessions(batch, laps_sink, LAP_KEY)
+        batch.unpersist()
         if not sessions:
             return
         laps = spark.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))

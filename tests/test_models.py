@@ -3,11 +3,15 @@
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from lapwise.models import pit_classifier as PC
+from lapwise.models.own_model import score_with_model
 from lapwise.models.pit_classifier import PitClassifierParams
 from lapwise.operators import metrics as M
-from lapwise.plans import models, training
+from lapwise.plans import models, storage, training
+from lapwise.sources.store import Store
 
 
 def test_pit_classifier_beats_chance_and_heuristic(spark, sf01):
@@ -72,6 +76,8 @@ def test_training_run_appends_registry(spark, sf01):
         .dropDuplicates(["model_name", "version"]).count()
     assert int(reg["version"][1:]) >= earlier + 1
     assert "roc_auc" in reg["metrics"]
+    again = models.training_run(spark, sf01, "pit_stop_classifier", "test_run").first()
+    assert int(again["version"][1:]) == int(reg["version"][1:]) + 1 and again["artifact_path"] != reg["artifact_path"]
 
 
 def test_class_report_adds_up(spark, sf01):
@@ -112,3 +118,73 @@ def test_briefs_hold_the_forecast(spark, sf01):
     for r in models.strategy_briefs(spark, sf01).collect():
         assert len(r["forecast_times"]) == max(0, r["forecast_laps"])
         assert json.loads(r["brief"])["forecast_times"] == r["forecast_times"]
+
+
+def test_tree_forecast_feeds_back_what_the_model_predicts(spark, sf01, tmp_path):
+    from lapwise.models import lap_trees as LT
+
+    lm, split, *_ = models.fitted_lap_model(spark, sf01)
+    trees = LT.fit(split, lm, rounds=5)
+    trees.save(f"{tmp_path}/trees")
+    names = "baseline double, start_lap int, total_laps int, avg_track_temp double, avg_air_temp double, compound_code int, driver_code int, race_code int"
+    stints = spark.createDataFrame([(88.5, 7, 3, 30.0, 25.0, 1, 2, 0), (None, 7, 3, 30.0, 25.0, 1, 2, 0)], names)
+    times, none = (r["_times"] for r in LT.forecast(LT.Forest.load(spark, f"{tmp_path}/trees", trees), lm, stints).collect())
+    recent = [88.5] * 10
+    for k, t in enumerate(times, 1):
+        window = [[float(7 + k - 1 - (9 - i)), float(k - (9 - i)), 30.0, 25.0, 1.0, 2.0, 0.0, recent[max(i - 1, 0)]] for i in range(10)]
+        assert math.isclose(t, LT.predict(trees, lm, spark.createDataFrame([(window,)], "window array<array<double>>")).first()["predicted"])
+        recent = [*recent[1:], t]
+    assert len(times) == 3 and none == []
+
+
+def test_lap_models_are_compared_on_the_same_laps(spark, sf01):
+    rows = {r["model"]: r for r in models.lap_model_comparison(spark, sf01).collect()}
+    assert set(rows) == {"previous_lap", "linear", "trees"} and len({r["forecast_laps"] for r in rows.values()}) == 1
+    assert [m for m, r in rows.items() if r["chosen"]] == [min(rows, key=lambda m: rows[m]["validation_mae"])]
+    guess = {r["split"]: r["mae"] for r in training.regression_metrics(spark, sf01).collect()}
+    assert math.isclose(rows["previous_lap"]["test_mae"], guess["test"]) and math.isclose(rows["previous_lap"]["validation_mae"], guess["validation"])
+
+
+def test_driver_codes_see_no_held_out_labels(spark):
+    rows = [("r", d, n, int(n % k == 0), "train" if n < 40 else "test") for d, k in (("AAA", 2), ("BBB", 5)) for n in range(60)] + [("r", "CCC", 1, 1, "test")]
+    schema = "race string, driver string, lap_number int, should_pit int, split string"
+
+    def rates(data):
+        table = spark.createDataFrame(data, schema)
+        return {(r["driver"], r["lap_number"]): r["driver_rate"] for r in PC.with_driver_rate(table, PC.driver_codes(table)).collect()}
+
+    before = rates(rows)
+    assert before == rates([(*r[:3], 1 - r[3] if r[4] == "test" else r[3], r[4]) for r in rows])
+    assert before["BBB", 50] < before["CCC", 1] < before["AAA", 50]
+    own = rates([(*r[:3], 1 - r[3] if r[1:3] == ("AAA", 3) else r[3], r[4]) for r in rows])
+    assert math.isclose(own["AAA", 3], before["AAA", 3], abs_tol=0.01) and own["AAA", 50] > before["AAA", 50]
+
+
+def test_search_scores_every_trial(spark, sf01):
+    rows = models.tune_pit_classifier(spark, sf01, n_iter=3, folds=2).collect()
+    assert [r["trial"] for r in rows] == [1, 2, 3] and all(0 <= r["mean_roc_auc"] <= 1 for r in rows)
+    assert [r["best"] for r in rows].count(True) == 1 and max(rows, key=lambda r: r["mean_roc_auc"])["best"]
+
+
+def test_a_model_from_a_file_scores_like_a_direct_call(spark, tmp_path):
+    from pyspark import cloudpickle
+
+    def own(tire_age, tire_compound, lap_number, race_progress, position, track_temp, air_temp, degradation_rate, lap_time):
+        return (tire_compound == "SOFT") * 0.5 + tire_age / 100
+
+    (tmp_path / "own.pkl").write_bytes(cloudpickle.dumps(own))
+    rows = [("r", "AAA", n, "SOFT" if n % 2 else "HARD", n + 3, 0.1, 1, 30.0, 20.0, 0.0, 90.0) for n in range(40)]
+    laps = spark.createDataFrame(rows, "race string, driver string, lap_number int, tire_compound string, tire_age int, race_progress double, position int, "
+                                       "track_temp double, air_temp double, degradation_rate double, lap_time double").repartition(3)
+    got = {r["lap_number"]: r["pit_probability"] for r in score_with_model(laps, f"{tmp_path}/own.pkl", batch_size=7).collect()}
+    assert got == {n: (n % 2) * 0.5 + (n + 3) / 100 for n in range(40)}
+    with pytest.raises(ValueError, match="lack position, lap_time"):
+        score_with_model(laps.drop("position", "lap_time"), f"{tmp_path}/own.pkl")
+
+
+def test_training_rows_come_from_the_stored_sessions(spark, sf01, tmp_path):
+    store = storage.process(spark, sf01, store=Store(spark, f"{tmp_path}/store"))
+    assert models.pit_inputs(spark, sf01, store).count() == training.pit_features(spark, sf01).count() > 0
+    races = storage.current_entries(store).where("session_key like '%_Race'")
+    storage._append_entries(store, races.withColumns({"dropped": F.lit(True), "entry_id": F.col("entry_id") + 1}).checkpoint())
+    assert models.pit_inputs(spark, sf01, store).count() == 0

@@ -41,3 +41,24 @@ def test_csv_exports(spark):
     assert not untimed["valid"]
     w = typed_weather(read_weather_csv(spark, os.path.join(root, "raw", "*", "weather.csv"))).collect()
     assert len(w) == 1 and w[0]["time_ms"] == 37868 and w[0]["session_key"] == "2026_Test_Grand_Prix_Race"
+
+
+def test_exported_sessions_are_read_by_their_headers(spark, tmp_path):
+    """Files with columns in another order, without weather, with whole numbers as 5.0 and with entries that are no windows."""
+    from lapwise.sources import exports
+
+    files = {
+        "2024_São_Paulo_Grand_Prix_Race_processed": (
+            'Stint,Time,Driver,LapNumber,LapTime_Seconds,Compound,Note,TyreLife\n1.0,0 days 01:00:00,AAA,5.0,89.504,SOFT,"a, b",\n,0 days 01:01:00,BBB,6,90,,,3\n',
+            '{"SOFT": [3, 9], "session_key": "x", "HARD": [1], "MEDIUM": ["a", 2]}'),
+        "2025_X_Race_processed_processed": ("Driver,Stint,TyreLife,LapNumber,AirTemp,DegradationRate\nCCC,2,1,7,21.5,-0.25\n", "{}")}
+    for folder, (laps, windows) in files.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "processed_laps.csv").write_text(laps)
+        (tmp_path / folder / "optimal_pit_windows.json").write_text(windows)
+    got = exports.read_processed_laps(spark, str(tmp_path)).select(
+        "session_key", "driver", "lap_number", "stint", "tyre_life", "compound", "lap_seconds", "air_temp", "degradation").orderBy("driver").collect()
+    assert [tuple(r) for r in got] == [
+        ("2024_São_Paulo_Grand_Prix_Race", "AAA", 5, 1, None, "SOFT", 89.504, None, None), ("2024_São_Paulo_Grand_Prix_Race", "BBB", 6, None, 3, None, 90.0, None, None),
+        ("2025_X_Race", "CCC", 7, 2, 1, None, None, 21.5, -0.25)]
+    assert [tuple(r) for r in exports.read_pit_windows(spark, str(tmp_path)).collect()] == [("2024_São_Paulo_Grand_Prix_Race", "SOFT", 3, 9)]
