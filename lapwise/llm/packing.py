@@ -28,7 +28,7 @@ from lapwise.llm.tokens import encoder
 from lapwise.llm.words import _powers, mix
 
 K1, B = 1.2, 0.75
-#: words in documents that one shard of the corpus index holds; each shard answers each question once
+#: words in documents that one shard of the corpus index holds
 SHARD_ENTRIES = 1 << 21
 SEGMENT = "rows binary, sizes binary, owners binary, words binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -155,58 +155,90 @@ def _holders(words: int):
     return run
 
 
+def _first(question: np.ndarray, other: np.ndarray, score: np.ndarray, links: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``links`` best documents of each question, the smaller row first on ties."""
+    order = np.lexsort((other, -score, question))
+    order = order[np.arange(len(order)) - np.searchsorted(question[order], question[order]) < links]
+    return question[order], other[order], score[order]
+
+
+class _Index:
+    """An inverted index with BM25 weights over some segments."""
+
+    def __init__(self, segments: list[tuple], idf: np.ndarray, mean: float):
+        rows, sizes, owners, words, counts = zip(*segments, strict=True)
+        before = np.cumsum([0, *(len(x) for x in rows[:-1])])
+        docs = np.concatenate([x + np.int32(b) for x, b in zip(owners, before, strict=True)])
+        self.rows, sizes, words, tf = (np.concatenate(x) for x in (rows, sizes, words, counts))
+        weights = idf[words] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes / mean)[docs])
+        order = np.argsort(words, kind="stable")
+        self.docs, self.weights = docs[order], weights[order]
+        self.begin = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=len(idf)))])
+
+    def best(self, asking: np.ndarray, ends: np.ndarray, asked: np.ndarray, links: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """question, other, score: the ``links`` best documents here for every question.
+
+        A document's score is the sum of its weights for the question's words.  Questions that few entries answer are
+        summed together, by sorting; the others one by one, in an array of all documents.
+        """
+        low = self.begin[asked]
+        held = self.begin[asked + 1] - low
+        hits = np.diff(np.concatenate([[0], np.cumsum(held)])[ends])
+        few = hits <= 512
+        size = np.cumsum(np.where(few, hits, 0))
+        for k in range(int(size[-1] >> 20) + 1):
+            some = np.flatnonzero(few & (hits > 0) & (size >> 20 == k))
+            pairs = np.concatenate([np.empty(0, np.int64), *(np.arange(ends[q], ends[q + 1]) for q in some)]) if len(some) else np.empty(0, np.int64)
+            n = held[pairs]
+            if not n.sum():
+                continue
+            at = np.arange(n.sum()) + np.repeat(low[pairs] - (np.cumsum(n) - n), n)
+            keys = np.repeat(some, hits[some]) * len(self.rows) + self.docs[at]
+            order = np.argsort(keys, kind="stable")
+            keys = keys[order]
+            new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            score = np.add.reduceat(self.weights[at[order]], new)
+            question, other = keys[new] // len(self.rows), self.rows[keys[new] % len(self.rows)]
+            own = asking[question] == other
+            yield _first(question[~own], other[~own], score[~own], links)
+        mine = np.flatnonzero(np.isin(self.rows, asking))
+        places = dict(zip(self.rows[mine], mine, strict=True))
+        for q in np.flatnonzero(~few):
+            pairs = slice(ends[q], ends[q + 1])
+            at = [slice(x, x + n) for x, n in zip(low[pairs].tolist(), held[pairs].tolist(), strict=True) if n]
+            scores = np.bincount(np.concatenate([self.docs[x] for x in at]), np.concatenate([self.weights[x] for x in at]), -(-len(self.rows) // 64) * 64)
+            if (own := places.get(asking[q])) is not None:
+                scores[own] = 0
+            tops = scores.reshape(64, -1).max(0)  # the best of as many groups score no more than the best of all
+            least = np.partition(tops, -links)[-links] if len(tops) > links else 0
+            found = np.flatnonzero(scores >= max(least, 1e-300))
+            yield _first(np.full(len(found), q), self.rows[found], scores[found], links)
+
+
 def _neighbours(shared, links: int):
-    """Segments -> row, other, score: the ``links`` best of the documents in a shard for each question.
+    """Segments -> row, other, score: the ``links`` best of the task's documents for each question.
 
-    Segments with some ``SHARD_ENTRIES`` entries make a shard.  A document's score is the sum of its BM25 weights for the
-    question's words.
+    Segments with some ``SHARD_ENTRIES`` entries make a shard of the index; what the last ones found is kept along.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking, ends, asked, idf, mean = shared.value
+        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         held: list[tuple] = []
         size = 0
 
-        def search() -> pa.RecordBatch:
-            rows, sizes, owners, words, counts = zip(*held, strict=True)
-            before = np.cumsum([0, *(len(x) for x in rows[:-1])])
-            docs = np.concatenate([x + np.int32(b) for x, b in zip(owners, before, strict=True)])
-            rows, sizes, words, tf = (np.concatenate(x) for x in (rows, sizes, words, counts))
-            weights = idf[words] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes / mean)[docs])
-            order = np.argsort(words, kind="stable")
-            docs, weights = docs[order], weights[order]
-            begin = np.concatenate([[0], np.cumsum(np.bincount(words, minlength=len(idf)))])
-            out: list[tuple] = []
-            for row, a, b in zip(asking, ends[:-1], ends[1:], strict=True):
-                at = [slice(x, y) for x, y in zip(begin[asked[a:b]].tolist(), begin[asked[a:b] + 1].tolist(), strict=True) if x < y]
-                if not at:
-                    continue
-                found, scores = np.concatenate([docs[x] for x in at]), np.concatenate([weights[x] for x in at])
-                if 16 * len(found) < len(rows):
-                    found, place = np.unique(found, return_inverse=True)
-                    scores = np.bincount(place, scores)
-                else:
-                    scores = np.bincount(found, scores, len(rows))
-                    found = np.flatnonzero(scores)
-                    scores = scores[found]
-                other = rows[found]
-                if len(other) > links + 1:
-                    least = np.partition(scores, len(scores) - links - 1)[len(scores) - links - 1]
-                    other, scores = other[scores >= least], scores[scores >= least]
-                best = np.lexsort((other, -scores))
-                best = best[other[best] != row][:links]
-                out.append((np.full(len(best), row), other[best], scores[best]))
-            columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "other", "score"])
+        def searched() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            return _first(*(np.concatenate(x) for x in zip(found, *_Index(held, idf, mean).best(asking, ends, asked, links), strict=True)), links)
 
         for batch in batches:
             for i in range(batch.num_rows):
                 held.append(tuple(np.frombuffer(batch.column(k)[i].as_buffer(), t) for k, t in enumerate((np.int64, np.int64, np.int32, np.int32, np.int32))))
                 size += len(held[-1][3])
                 if size >= SHARD_ENTRIES:
-                    yield search()
+                    found = searched()
                     held, size = [], 0
         if held:
-            yield search()
+            found = searched()
+        yield pa.RecordBatch.from_arrays([pa.array(asking[found[0]]), pa.array(found[1]), pa.array(found[2])], ["row", "other", "score"])
 
     return run
 
@@ -235,8 +267,8 @@ def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *
         rows, first = np.unique(some["row"].to_numpy(), return_index=True)
         shared = spark.sparkContext.broadcast((rows, np.append(first, len(asked)), asked, idf, mean))
         order = Window.partitionBy("row").orderBy(F.desc("score"), "other")
-        shards = max(1, (index.agg(F.sum(F.length("words"))).first()[0] or 0) // (4 * SHARD_ENTRIES))
-        best = index.repartition(shards).mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
+        # as many tasks as can run at once, so that each question gets few partial answers
+        best = index.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
         best = stored(best.drop("place"), "links")
         found = best if found is None else found.unionByName(best)
     return questions.selectExpr("row", "row other", "0D score").limit(0) if found is None else found
