@@ -342,6 +342,35 @@ def test_main_text_goes_on_after_a_gap():
     assert page_text.main_text(f"<p>{long}1</p>{link * 6}<p>{long}2</p>").split("\n") == [f"{long}1", f"{long}2"]
 
 
+def test_main_text_keeps_sections_with_misleading_names_and_formulas():
+    long = "This sentence is long enough to be a part of the text. " * 3
+    page = (f'<article><p>{long}1</p><section class="related-work"><p>{long}2</p></section><div id="search-algorithms"><p>{long}3</p></div>'
+            f'<p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="tex">x=2</annotation></math> holds.</p>'
+            f'<div class="related-articles"><p>{long}4</p></div><div class="big siteFooter"><p>{long}5</p></div><div id="user-comments"><p>{long}6</p></div></article>')
+    assert page_text.main_text(page).split("\n") == [f"{long}1", f"{long}2", f"{long}3", "Here x=2 holds."]
+    assert page_text.main_text(f"<form><nav>Menu</nav><p>{long}1</p></form>") == f"{long}1"
+
+
+def test_main_text_ends_before_notices_without_a_name():
+    long = "This sentence is long enough to be a part of the text. " * 3
+    notice = "© 2020 A company that owns all of these pages and a good deal more of them. All rights reserved."
+    advert = "Buy two of our very good bicycles today and pay only for one of them, in all of our shops!"
+    article = f"<article><p>{long}1</p><p>Short.</p></article>"
+    for page in (f"<h1>Title</h1><div>{advert}</div>{article}<div>{advert}</div><div>{notice}</div>", f"<h1>Title</h1>{article}<div>{notice}</div>"):
+        assert page_text.main_text(page).split("\n") == ["Title", f"{long}1", "Short."]
+    assert page_text.main_text(f"{article}<div>{advert}</div>{article}").split("\n") == [f"{long}1", "Short."] * 2
+    assert page_text.main_text(f"<p>{long}1</p><p>End.</p><div>{notice}</div>").split("\n") == [f"{long}1", "End."]
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    long = "This sentence is long enough to be a part of the text. " * 3
+    rows = [(1, "u", f"<nav>Menu</nav><p>{long}é&lt;</p>", "x"), (2, None, None, "x"), (2, None, None, "x"), (3, "v", "", None), (None, "w", f"<p>{long * 20_000}</p>", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    out = Counter(map(tuple, page_text.extract_main_text(pages).collect()))
+    assert out == Counter([(1, "u", f"{long}é<", len(long) + 2), (2, None, "", 0), (2, None, "", 0), (3, "v", "", 0), (None, "w", (long * 20_000).strip(), 20_000 * len(long) - 1)])
+    assert page_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda *c: json.dumps({"tool_calls": [{"id": i, "name": n, "arguments": a} for i, n, a in c]})
     answer = lambda i, x: json.dumps({"tool_call_id": i, "content": x})
