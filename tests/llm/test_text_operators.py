@@ -387,6 +387,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert out[2, "e"].level is None and out[2, "e"].status == "invalid"
 
 
+def test_tool_arguments_are_checked_in_depth(spark):
+    schema = {"type": "object", "required": ["unit"], "properties": {
+        "unit": {"type": "string", "enum": ["km", "mi"]}, "size": {"type": ["integer", "null"]}, "free": {"type": "object"},
+        "place": {"type": "object", "required": ["city"], "properties": {"city": {"type": "string"}, "spots": {"type": "array", "items": {"type": "object", "properties": {"x": {"type": "number"}}}}}}}}
+    good = {"unit": "km", "size": None, "free": {"any": 1}, "place": {"city": "B", "spots": [{"x": 1}, {"x": 1.5}]}}
+    bad = {"unit": "m", "size": "1", "place": {"spots": [{"x": 1}, {"x": "1", "z": 0}], "town": "B"}}
+    name = 'a "quoted" \\ id'
+    calls = [(name, good), ("b", bad), ("c", {"unit": {"$ref": name}}), ("d", {"unit": "km", "free": {"text": '{"$ref":"none"}'}}), ("e", [1]), ("f", {"unit": "km", "free": {"text": "long " * 200_000}})]
+    text = json.dumps({"tool_calls": [{"id": i, "name": "go", "arguments": a} for i, a in calls]})
+    messages = spark.createDataFrame([(1, 1, "assistant", text, "x")] * 2, "conv_id long, turn long, role string, text string, name string")
+    tools = spark.createDataFrame([("go", json.dumps(schema))], "name string, schema string")
+    out = {r.id: r for r in tool_calls.link_tool_calls(messages, tools).collect()}
+    assert len(out) == len(calls) and [out[i].errors for i in (name, "c", "d", "f")] == [[]] * 4 and out["c"].level == 1
+    assert out["b"].errors == ["place.city: missing", "place.spots.1.x: not number", "place.spots.1.z: unknown", "place.town: unknown", "size: not integer or null", "unit: not in enum"]
+    assert out["e"].errors == ["arguments are no object"] and json.loads(out["b"].json)["arguments"] == bad
+    assert tool_calls.link_tool_calls(messages.limit(0), tools).count() == 0
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int, toxic int")
