@@ -140,9 +140,15 @@ def complete(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[f for f in FEATURES if f != "tire_compound_code"])
 
 
-def pit_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``pit_probability`` column from the model, null where a feature is; rows with unseen compounds are dropped."""
-    scored = model.transform(df)
+def pit_probability(model: PipelineModel, df: DataFrame, keep_unseen: bool = False) -> DataFrame:
+    """``pit_probability`` column from the model, null where a feature is.
+
+    Rows whose compound the model has not seen are dropped, or with ``keep_unseen`` scored as none of the known compounds.
+    """
+    indexer, *others = model.stages
+    if keep_unseen:
+        indexer = indexer.copy().setHandleInvalid("keep")
+    scored = PipelineModel([indexer, *others]).transform(df)
     known = reduce(and_, (F.col(f).isNotNull() for f in FEATURES))
     out = scored.withColumn("pit_probability", F.when(known, vector_to_array("probability")[1]))
     return out.drop("tire_compound_code", "features", "rawPrediction", "probability", "prediction")

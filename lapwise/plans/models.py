@@ -512,7 +512,7 @@ def _answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(last, F.lit(90.0)).alias("lap_time"),
     )
     model = fitted_pit_classifier(spark, data_dir)[0]
-    scored = PC.pit_probability(model, feats)
+    scored = PC.pit_probability(model, feats, keep_unseen=True)
     thr = pit_threshold(F.col("tire_compound"), F.col("tire_age"), F.col("degradation"))
     return scored.select(
         "request_id", "degradation", "position", "pit_probability", thr.alias("threshold"),

@@ -269,7 +269,7 @@ def start_pit_scores(stream: DataFrame, medians: DataFrame, model, laps_sink: st
             return
         laps = spark.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))
         feats = live_pit_features(laps, medians)
-        scored = pit_probability(model, feats)
+        scored = pit_probability(model, feats, keep_unseen=True)
         thr = pit_threshold(F.col("tire_compound"), F.col("tire_age"), F.col("degradation"))
         out = scored.select("session_key", "driver", "lap_number", "degradation", "pit_probability",
                             thr.alias("threshold"), (F.col("pit_probability") >= thr).alias("should_pit"))
