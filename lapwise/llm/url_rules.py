@@ -4,6 +4,9 @@ Written rules (a host and the start of a path) decide the URLs that they fit.  T
 labelled URL is a basket of tokens, from its host, path and query keys, plus its verdict.  Frequent combinations that
 point to a verdict with enough confidence become rules for the rest.  An inverted index matches them: each rule
 waits at its rarest token, so a URL meets only the rules that share that token.
+
+Tokens that the labelled URLs always have together count as one item, or else each of their many combinations would be
+mined.  One of them stands for all, and a URL with any of them has the item.
 """
 
 from __future__ import annotations
@@ -52,6 +55,25 @@ def written_rules(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return urls.withColumn("best", best).select("*", "best.rule", "best.ruled").drop("best")
 
 
+def joint_tokens(labelled: DataFrame) -> DataFrame:
+    """(token, item) of the tokens in (tokens, ...) that always occur with others: item is the first token of their group.
+
+    Groups are told apart by the number of rows that a token occurs in and by two sums over random numbers of these rows.
+    """
+    rows = stored(labelled.select("tokens", *(F.floor(F.rand(seed) * (1 << 40)).alias(f"r{seed}") for seed in (1, 2))), "baskets")
+    places = rows.select(F.explode("tokens").alias("token"), "r1", "r2").groupBy("token").agg(
+        F.count("*").alias("n"), *(F.sum(F.col(r).cast("decimal(38,0)")).alias(r) for r in ("r1", "r2")))
+    # single rows, of which there may be very many, are never mined
+    groups = places.where("n > 1").groupBy("n", "r1", "r2").agg(F.min("token").alias("item"), F.collect_list("token").alias("all")).where(F.size("all") > 1)
+    return groups.select(F.explode("all").alias("token"), "item").where("token <> item")
+
+
+def _with_items(urls: DataFrame, joint: DataFrame) -> DataFrame:
+    """Distinct ``tokens`` with the items that they stand for, as tokens and items."""
+    named = urls.select("tokens").distinct().withColumn("token", F.explode("tokens")).join(joint, "token", "left")
+    return named.groupBy("tokens").agg(F.collect_set(F.coalesce("item", "token")).alias("items"))
+
+
 def mine_rules(labelled: DataFrame, *, support: float = 0.005, least_urls: int = 10, confidence: float = 0.9) -> DataFrame:
     """Token combinations that point to a verdict, from (tokens, ruled): tokens, verdict, confidence, support.
 
@@ -84,6 +106,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], *, support: float
     urls = pages.select("page_id", url.alias("url")).withColumns({"host": url_host(url), "path": url_path(url)})
     urls = written_rules(urls, rules).withColumn("tokens", F.when(F.col("host") != "", _tokens()))
     labelled = urls.where("rule is not null")
+    joint = stored(joint_tokens(labelled), "joint-tokens")
+    if not joint.isEmpty():
+        items = _with_items(urls.where("tokens is not null"), small(joint))
+        urls = stored(urls.join(items, "tokens", "left").withColumn("tokens", F.col("items")).drop("items"), "urls")
+        labelled = urls.where("rule is not null")
     found = stored(mine_rules(labelled, support=support, confidence=confidence), "mined")
     rest = urls.where("rule is null and tokens is not null").select("host", "path", "url", "tokens").distinct().withColumn("token", F.explode("tokens"))
     frequency = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()

@@ -314,6 +314,14 @@ def test_mined_url_rules_see_deep_path_parts(spark):
     assert (out[100], out[101]) == ("block", "allow")
 
 
+def test_url_tokens_that_come_together_are_one_item(spark):
+    keys = "&".join(f"k{i}=1" for i in range(40))  # 2 ** 40 combinations
+    rows = [(i, f"http://h{i}.com/de/{i}?{keys}") for i in range(60)] + [(100 + i, f"http://h{i}.org/en/{i}") for i in range(60)]
+    rows += [(300, "http://z.net/x/7?k9=5"), (301, "http://z.net/en/7"), (302, "http://z.net/x")]
+    out = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), [("block", "com/"), ("allow", "org/")], otherwise="none").collect()}
+    assert len(out) == len(rows) and (out[300], out[301], out[302]) == ("block", "allow", "none")
+
+
 def test_main_text_of_pages():
     page = ('<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-sidebar"><nav><ul><li><a href=/>Home</a></ul></nav><div class="ad">Buy</div>'
             "<article><header><h1>A  title</h1></header><p>First &amp; <b>bold</b>\n text<br>more<p>Second.<div class=comments><p>Nice!</div><p>End</p></article><aside>x</aside><footer>&copy;</footer>")
