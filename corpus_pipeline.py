@@ -2,6 +2,10 @@
 
 ``run`` applies the stages to the ``documents`` table of a data folder.  Each stage's rows are written to the shared
 checkpoint folder and read again, so a lost executor never costs more than the stage at hand.
+
+Documents need doc_id and text; other columns are kept up to the packing, and n_chars follows the text where it is there.
+Documents with a null or empty text are rejected by the quality rules; of repeated rows one stays; texts of any length are
+read whole; without documents the result is empty.
 """
 
 from __future__ import annotations
@@ -22,7 +26,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those of which nothing is left go."""
     left = line_templates.drop_recurring_lines(docs).where("n_dropped_lines = 0 or text rlike '[^ \\\\t-\\\\r]'")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
