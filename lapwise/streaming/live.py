@@ -2,21 +2,23 @@
 
 Lap export files arrive in a landing folder in any order and batch size.
 Every job reads them with the declared raw schema (no inference), applies the
-same column expressions as the batch jobs, and writes through ``foreachBatch``
-into session-partitioned tables:
+same column expressions as the batch jobs, and writes through ``foreachBatch``.
+The typed laps have a folder for each session; all other tables spread their
+sessions over a fixed number of folders (column ``bucket``), so that neither
+files nor the driver's work grow with the number of sessions:
 
-* a micro-batch is merged with the stored rows of the sessions it touches,
+* a micro-batch is merged with the stored rows of the folders it touches,
   de-duplicated on the row key, pinned with a reliable checkpoint and written
   back with dynamic partition overwrite, so replaying a batch after a restart
   gives the same table (exactly-once by idempotent writes);
 * late and repeated rows converge to what the batch job computes on all input,
-  because affected sessions are recomputed from their stored rows;
+  because affected folders are recomputed from their stored rows;
 * progress lives in the stream checkpoint, so a restart resumes where the last
   committed batch ended.
 
-``live_driver_state`` keeps per-driver state with ``applyInPandasWithState``
-(at most the laps of the last six lap numbers per driver) and expires drivers
-that stay idle past a processing-time timeout.
+``start_driver_state`` keeps the state of each session's drivers with
+``applyInPandasWithState`` (at most the laps of the last six lap numbers per
+driver) and expires drivers that stay idle past a processing-time timeout.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lapwise import schemas
@@ -38,6 +40,8 @@ from lapwise.sources.raw import typed_laps
 from lapwise.streaming import state as state_fn
 
 LAP_KEY = ["session_key", "driver", "lap_number"]
+#: folders of a live table, whatever the number of its sessions
+BUCKETS = 32
 LIVE_LAP_COLUMNS = ["session_key", "driver", "lap_number", "time_ms", "lap_ms", "stint", "tyre_life", "compound",
                     "is_accurate", "pit_in_ms", "valid"]
 
@@ -62,34 +66,62 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def touched_sessions(batch: DataFrame) -> list[str]:
-    """The sessions of one micro-batch: a handful of keys, used for partition pruning."""
-    return [r[0] for r in batch.select("session_key").distinct().collect() if r[0] is not None]
+def _bucketed(rows: DataFrame) -> DataFrame:
+    """The rows of known sessions with the number of the folder that holds their session."""
+    return rows.where(F.col("session_key").isNotNull()).withColumn("bucket", F.pmod(F.xxhash64("session_key"), F.lit(BUCKETS)).cast("int"))
 
 
-def merge_sessions(batch: DataFrame, sink: str, key: list[str], highest: str | None = None) -> list[str]:
-    """Merge ``batch`` into the session-partitioned table at ``sink``; return the sessions touched.
+def read_buckets(spark: SparkSession, sink: str, buckets: list[int]) -> DataFrame:
+    """The rows of some folders of a table that ``merge_sessions`` keeps."""
+    return spark.read.parquet(sink).where(F.col("bucket").isin(buckets)).drop("bucket")
 
-    Rows equal in ``key`` count once: with ``highest``, the one with the highest value of that column, and of equal ones
-    that of the batch.
-    """
-    spark = batch.sparkSession
-    sessions = touched_sessions(batch)
-    if not sessions:
-        return []
+
+def write_buckets(rows: DataFrame, sink: str) -> None:
+    """Replace the folders of ``sink`` that the rows fall into; a folder gets one file."""
+    (_bucketed(rows).repartition(BUCKETS, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(sink))
+
+
+def _merged(old: DataFrame | None, batch: DataFrame, key: list[str], highest: str | None) -> DataFrame:
+    """Stored and new rows, clustered by session and pinned; of rows equal in ``key`` one."""
     new = batch.withColumn("_new", F.lit(1))
-    if _exists(spark, sink):
-        old = spark.read.parquet(sink).where(F.col("session_key").isin(sessions)).withColumn("_new", F.lit(0))
-        new = old.unionByName(new.select(*old.columns))
+    if old is not None:
+        new = old.withColumn("_new", F.lit(0)).select(*new.columns).unionByName(new)
+    new = new.repartition("session_key")
     if highest:
         w = Window.partitionBy(*key).orderBy(F.col(highest).desc(), F.col("_new").desc())
         new = new.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
     else:
         new = new.dropDuplicates(key)
-    merged = new.drop("_new").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return new.drop("_new").checkpoint(eager=True)
+
+
+def merge_sessions(batch: DataFrame, sink: str, key: list[str], highest: str | None = None) -> list[int]:
+    """Merge ``batch`` into the table at ``sink``; return the folders touched, at most ``BUCKETS`` numbers.
+
+    Rows equal in ``key`` count once: with ``highest``, the one with the highest value of that column, and of equal ones
+    that of the batch.  Rows without a session are left out.
+    """
+    spark = batch.sparkSession
+    rows = _bucketed(batch)
+    buckets = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if buckets:
+        old = read_buckets(spark, sink, buckets) if _exists(spark, sink) else None
+        write_buckets(_merged(old, rows.drop("bucket"), key, highest), sink)
+    return buckets
+
+
+def merge_session_folders(batch: DataFrame, sink: str, key: list[str]) -> None:
+    """Merge ``batch`` into a table with a folder, and in it one file, for each session; the list of sessions stays on the executors."""
+    spark = batch.sparkSession
+    rows = batch.where(F.col("session_key").isNotNull())
+    if rows.isEmpty():
+        return
+    old = None
+    if _exists(spark, sink):
+        old = spark.read.schema(rows.schema).parquet(sink).join(rows.select("session_key").distinct(), "session_key", "left_semi")
+    (_merged(old, rows, key, None).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("session_key").parquet(sink))
-    return sessions
 
 
 def start_lap_ingest(stream: DataFrame, sink: str, quarantine: str, checkpoint: str,
@@ -99,8 +131,8 @@ def start_lap_ingest(stream: DataFrame, sink: str, quarantine: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
-        merge_sessions(batch, sink, LAP_KEY)
-        merge_sessions(batch.where(~F.col("valid")), quarantine, LAP_KEY)
+        merge_session_folders(batch, sink, LAP_KEY)
+        merge_session_folders(batch.where(~F.col("valid")), quarantine, LAP_KEY)
         batch.unpersist()
 
     w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -152,7 +184,7 @@ def driver_state_stream(stream: DataFrame) -> DataFrame:
     kept = L.plausible_laps(typed_lap_stream(stream)).select(
         "session_key", "driver", "lap_number", "lap_seconds", "compound", "tyre_life", "time_ms"
     )
-    return kept.groupBy("session_key", "driver").applyInPandasWithState(
+    return kept.groupBy("session_key").applyInPandasWithState(
         state_fn.update_driver_state, STATE_OUT, STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
 
@@ -164,7 +196,7 @@ def start_driver_state(stream: DataFrame, weather: DataFrame, sink: str, checkpo
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
-        readings = weather.where(F.col("session_key").isin(touched_sessions(batch)))
+        readings = weather.join(batch.select("session_key").distinct(), "session_key", "left_semi")
         with_w = nearest_join(batch, readings, ["session_key"], "time_ms", "time_ms", ["track_temp", "air_temp"])
         out = with_w.select("session_key", "driver", "lap_number", "compound", "tyre_life", "lap_seconds",
                             "track_temp", "air_temp", "degradation")
@@ -173,26 +205,32 @@ def start_driver_state(stream: DataFrame, weather: DataFrame, sink: str, checkpo
         batch.unpersist()
 
     w = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    # every partition of the state writes files of its own in each batch, however few sessions it holds
+    partitions = {"spark.sql.shuffle.partitions": str(BUCKETS)}
     if not available_now:
-        return w.trigger(processingTime="10 seconds").start()
+        return _start_with(stream.sparkSession, w.trigger(processingTime="10 seconds"), partitions)
     # A catch-up run ends once the input is consumed: without this, pending idle
-    # timeouts keep scheduling empty batches.  The query copies the session
-    # settings when it starts, so the setting is restored right after.
-    spark = stream.sparkSession
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    # timeouts keep scheduling empty batches.
+    return _start_with(stream.sparkSession, w.trigger(availableNow=True), {**partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
+def _start_with(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query with some settings of its own: it copies the session's when it starts, so they are restored right after."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        return w.trigger(availableNow=True).start()
+        return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 # tables derived from all laps of a session --------------------------------------------------------
 
 def start_derived(stream: DataFrame, derive: Callable[[DataFrame], DataFrame], laps_sink: str, sink: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Keep ``derive(laps)`` in ``sink``: each batch stores its laps and derives the sessions anew that it touched.
+    """Keep ``derive(laps)`` in ``sink``: each batch stores its laps and derives the folders anew that it touched.
 
     The result depends on the stored laps alone, not on when or in which batches they came.
     """
@@ -200,10 +238,8 @@ def start_derived(stream: DataFrame, derive: Callable[[DataFrame], DataFrame], l
 
     def write(batch: DataFrame, batch_id: int):
         batch.persist()
-        if sessions := merge_sessions(batch, laps_sink, LAP_KEY):
-            laps = batch.sparkSession.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))
-            (derive(laps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("session_key").parquet(sink))
+        if buckets := merge_sessions(batch, laps_sink, LAP_KEY):
+            write_buckets(derive(read_buckets(batch.sparkSession, laps_sink, buckets)), sink)
         batch.unpersist()
 
     w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -252,7 +288,7 @@ def start_pit_scores(stream: DataFrame, medians: DataFrame, model, laps_sink: st
                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Every third lap of each driver, refresh the model's pit probability and call.
 
-    Each micro-batch stores its laps, then rescores the sessions it touched
+    Each micro-batch stores its laps, then rescores the folders it touched
     from all their stored laps, so late laps and a growing race length are
     reflected in the written scores.
     """
@@ -263,19 +299,17 @@ def start_pit_scores(stream: DataFrame, medians: DataFrame, model, laps_sink: st
     def write(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
         batch.persist()
-        sessions = merge_sessions(batch, laps_sink, LAP_KEY)
+        buckets = merge_sessions(batch, laps_sink, LAP_KEY)
         batch.unpersist()
-        if not sessions:
+        if not buckets:
             return
-        laps = spark.read.parquet(laps_sink).where(F.col("session_key").isin(sessions))
+        laps = read_buckets(spark, laps_sink, buckets)
         feats = live_pit_features(laps, medians)
         scored = pit_probability(model, feats, keep_unseen=True)
         thr = pit_threshold(F.col("tire_compound"), F.col("tire_age"), F.col("degradation"))
         out = scored.select("session_key", "driver", "lap_number", "degradation", "pit_probability",
                             thr.alias("threshold"), (F.col("pit_probability") >= thr).alias("should_pit"))
-        out = out.checkpoint(eager=True)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("session_key").parquet(scores_sink))
+        write_buckets(out, scores_sink)
 
     w = typed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

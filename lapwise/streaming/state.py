@@ -1,4 +1,7 @@
-"""Per-driver live state for ``applyInPandasWithState``.
+"""Live state of a session's drivers for ``applyInPandasWithState``.
+
+State is kept by session, with an entry for each driver: Spark calls Python once for every group, which costs far more than
+the few laps of one driver.
 
 This module is pickled by value, so Python workers run it without the package
 being installed on the executors; it imports nothing from the package.
@@ -14,41 +17,50 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-STATE_SCHEMA = T.StructType([T.StructField("laps_json", T.StringType())])
+STATE_SCHEMA = T.StructType([T.StructField("drivers_json", T.StringType())])
+STATE_COLUMNS = ["session_key", "driver", "lap_number", "compound", "tyre_life", "lap_seconds", "time_ms", "degradation"]
 # laps numbered from (latest - WINDOW_LAPS) to the latest are kept
 WINDOW_LAPS = 5
 IDLE_TIMEOUT_MS = 60 * 60 * 1000
 
 
 def update_driver_state(key, batches, state: GroupState):
-    """Fold new kept laps into a driver's recent-lap state and emit the driver's current row.
+    """Fold a session's new kept laps into its drivers' recent laps and emit the current row of each driver who set one.
 
-    The state holds the laps of the last ``WINDOW_LAPS + 1`` lap numbers; a late
-    lap inside that range still counts.  Idle drivers expire after the timeout.
+    The session's state has an entry for every driver: when they were last heard of, and their laps of the last
+    ``WINDOW_LAPS + 1`` lap numbers; a late lap inside that range still counts.  A driver who stays idle past the timeout
+    expires, at the latest with the session's next laps; a session without any active driver is removed.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    laps = {}
+    now = state.getCurrentProcessingTimeMs()
+    drivers = {}
     if state.exists:
-        for lap in json.loads(state.get[0]):
-            laps[int(lap[0])] = lap
+        for driver, seen, laps in json.loads(state.get[0]):
+            if now - seen < IDLE_TIMEOUT_MS:
+                drivers[driver] = seen, {int(lap[0]): lap for lap in laps}
+    heard = {}
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            laps[int(r.lap_number)] = [int(r.lap_number), float(r.lap_seconds), r.compound,
-                                       None if pd.isna(r.tyre_life) else int(r.tyre_life),
-                                       None if pd.isna(r.time_ms) else int(r.time_ms)]
-    top = max(laps)
-    recent = {n: v for n, v in laps.items() if n >= top - WINDOW_LAPS}
-    ordered = [recent[n] for n in sorted(recent)]
-    state.update((json.dumps(ordered),))
+            if r.driver not in heard:
+                heard[r.driver] = drivers.get(r.driver, (now, {}))[1]
+            heard[r.driver][int(r.lap_number)] = [int(r.lap_number), float(r.lap_seconds), r.compound,
+                                                  None if pd.isna(r.tyre_life) else int(r.tyre_life),
+                                                  None if pd.isna(r.time_ms) else int(r.time_ms)]
+    rows = []
+    for driver, laps in heard.items():
+        top = max(laps)
+        recent = {n: laps[n] for n in sorted(laps) if n >= top - WINDOW_LAPS}
+        drivers[driver] = now, recent
+        times = [lap[1] for lap in recent.values()]
+        deg = (times[-1] - times[0]) / len(times) if len(times) >= 2 else 0.0
+        last = recent[top]
+        rows.append((key[0], driver, top, last[2], last[3], last[1], last[4], deg))
+    state.update((json.dumps([[driver, seen, list(laps.values())] for driver, (seen, laps) in drivers.items()]),))
     state.setTimeoutDuration(IDLE_TIMEOUT_MS)
-    deg = (ordered[-1][1] - ordered[0][1]) / len(ordered) if len(ordered) >= 2 else 0.0
-    last = recent[top]
-    yield pd.DataFrame([{
-        "session_key": key[0], "driver": key[1], "lap_number": top, "compound": last[2], "tyre_life": last[3],
-        "lap_seconds": last[1], "time_ms": last[4], "degradation": deg,
-    }])
+    # plain objects, so that whole numbers stay whole beside missing ones
+    yield pd.DataFrame(rows, columns=STATE_COLUMNS, dtype=object)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
