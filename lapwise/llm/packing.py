@@ -29,7 +29,7 @@ from lapwise.llm.words import _powers, mix
 
 K1, B = 1.2, 0.75
 #: words in documents that one shard of the corpus index holds
-SHARD_ENTRIES = 1 << 21
+SHARD_ENTRIES = 1 << 20
 SEGMENT = "rows binary, sizes binary, owners binary, words binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -243,6 +243,15 @@ def _neighbours(shared, links: int):
     return run
 
 
+def search_tasks(entries: int, parallel: int) -> int:
+    """How many tasks search an index of that many entries.
+
+    As many as can run at once, so that each question gets few partial answers, but no task takes more than some
+    four shards: its part of the index comes to Python in one batch.
+    """
+    return max(parallel, -(-entries // (4 * SHARD_ENTRIES)))
+
+
 def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *, every: int, query_terms: int, links: int, pass_documents: int = 50_000) -> DataFrame:
     """row, other, score: the ``links`` best BM25 neighbours, among all documents, of those whose doc_id ``every`` divides.
 
@@ -267,8 +276,8 @@ def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *
         rows, first = np.unique(some["row"].to_numpy(), return_index=True)
         shared = spark.sparkContext.broadcast((rows, np.append(first, len(asked)), asked, idf, mean))
         order = Window.partitionBy("row").orderBy(F.desc("score"), "other")
-        # as many tasks as can run at once, so that each question gets few partial answers
-        best = index.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
+        tasks = search_tasks(int(holders.sum()), spark.sparkContext.defaultParallelism)
+        best = index.repartition(tasks).mapInArrow(_neighbours(shared, links), "row long, other long, score double").withColumn("place", F.row_number().over(order)).where(F.col("place") <= links)
         best = stored(best.drop("place"), "links")
         found = best if found is None else found.unionByName(best)
     return questions.selectExpr("row", "row other", "0D score").limit(0) if found is None else found

@@ -421,3 +421,9 @@ def test_empty_tables(spark):
     for out in (near_duplicates.near_duplicate_groups(docs), benchmark_overlap.find_benchmark_items(docs, benchmark), line_templates.drop_recurring_lines(docs),
                 quality_rules.judge_quality(docs, labels), language.identify_languages(docs), packing.pack_documents(docs, tokens.read_tokenizer()), token_files.read_token_files(spark, path)):
         assert out.count() == 0
+
+
+def test_no_search_task_takes_a_growing_part_of_the_index():
+    for entries in (0, 10**6, 10**9, 10**11):
+        tasks = packing.search_tasks(entries, 8)
+        assert tasks >= 8 and entries <= tasks * 4 * packing.SHARD_ENTRIES
