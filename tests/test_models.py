@@ -37,6 +37,32 @@ def test_importances_sum_to_one(spark, sf01):
     assert sum(r["top3"] for r in imp) == 3
 
 
+def test_many_rows_are_dealt_evenly_and_trained_on_once(spark, monkeypatch):
+    rows = spark.range(0, 600, 1, 1).selectExpr(
+        "'r' as race", "concat('D', id % 7) as driver", "cast(id as int) as lap_number", "cast(id % 30 as int) as tire_age", "'SOFT' as tire_compound",
+        "id / 600 as race_progress", "cast(id % 20 as int) as position", "30.0D as track_temp", "25.0D as air_temp", "0.1D as degradation_rate",
+        "80D + id % 11 as lap_time", "cast(id % 30 > 20 or hash(id) % 4 = 0 as int) as should_pit", "if(id % 5 = 0, 'validation', 'train') as split")
+    fits, pipeline = [], PC.pipeline
+
+    def recorded(params, **more):
+        steps = pipeline(params, **more)
+        fit = steps.fit
+        steps.fit = lambda train: fits.append((params.max_iter, train)) or fit(train)
+        return steps
+
+    monkeypatch.setattr(PC, "pipeline", recorded)
+    monkeypatch.setattr(PC, "TASK_ROWS", 100)
+    model = PC.fit(rows, 1.0, PitClassifierParams(max_iter=40, patience=2))
+    (rounds, train), = fits
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert rounds == 40 and len(sizes) == PC.fit_tasks(480, spark.sparkContext.defaultParallelism) and max(sizes) < 240
+    kept = model.stages[-1].getNumTrees
+    assert kept < 40
+    shorter = pipeline(PitClassifierParams(max_iter=kept)).fit(train)
+    scores = [[r[0] for r in PC.pit_probability(m, rows).orderBy("lap_number").select("pit_probability").collect()] for m in (model, shorter)]
+    assert scores[0] == scores[1]
+
+
 def test_scores_use_threshold_rule(spark, sf01):
     s = models.score_pit_laps(spark, sf01)
     bad = s.where((F.col("should_pit") != (F.col("pit_probability") >= F.col("threshold")))
