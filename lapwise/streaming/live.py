@@ -47,7 +47,10 @@ LIVE_LAP_COLUMNS = ["session_key", "driver", "lap_number", "time_ms", "lap_ms",
 
 
 def raw_lap_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw lap rows of the files arriving in ``landing`` (declared schema)."""
+    """Raw lap rows of the files arriving in ``landing`` (declared schema).
+
+    Each micro-batch rewrites the stored folders that it touches, so a backlog of many files should be read many at a time.
+    """
     return (
         spark.readStream.schema(schemas.RAW_LAPS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
