@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.components import connected_components
 from lapwise.llm.shared import small, stored
-from lapwise.llm.tokens import encoder
+from lapwise.llm.tokens import encoder, forget_encoder
 from lapwise.llm.words import _powers, mix
 
 K1, B = 1.2, 0.75
@@ -56,6 +56,7 @@ def _encoded(spec, end_id: int):
 def _frequencies(kind: np.dtype, size: int):
     """ids -> how many of the task's documents have each token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()  # all texts are encoded
         found = np.zeros(size, np.int64)
         for batch in batches:
             for raw in batch.column(0):
@@ -221,6 +222,7 @@ def _neighbours(shared, links: int):
     Segments with some ``SHARD_ENTRIES`` entries make a shard of the index; what the last ones found is kept along.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         asking, ends, asked, idf, mean = shared.value
         found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         held: list[tuple] = []

@@ -38,6 +38,11 @@ def encoder(spec: str) -> Encoder:
     return _READY[spec]
 
 
+def forget_encoder() -> None:
+    """Free this process's encoder, some 70 MB that later steps of a job in the same worker can use."""
+    _READY.clear()
+
+
 class Encoder:
     """Encodes columns of texts; the strings of special tokens are ordinary text.
 

@@ -427,3 +427,9 @@ def test_no_search_task_takes_a_growing_part_of_the_index():
     for entries in (0, 10**6, 10**9, 10**11):
         tasks = packing.search_tasks(entries, 8)
         assert tasks >= 8 and entries <= tasks * 4 * packing.SHARD_ENTRIES
+
+
+def test_workers_free_the_encoder_before_they_search(monkeypatch):
+    monkeypatch.setattr(tokens, "_READY", {"a tokenizer": object()})
+    list(packing._frequencies(np.dtype("<u2"), 4)(iter([])))
+    assert not tokens._READY
