@@ -156,6 +156,15 @@ def _holders(words: int):
     return run
 
 
+def holders_of(index: DataFrame, words: int, tasks: int) -> DataFrame:
+    """word, docs: in how many documents of the index each word is.
+
+    Each task counts all words, so no more than ``tasks`` do it: one for each piece of a large table would send most words anew.
+    """
+    counts = index.select("words").coalesce(tasks).mapInArrow(_holders(words), "word long, docs long")
+    return counts.groupBy("word").agg(F.sum("docs").alias("docs"))
+
+
 def _first(question: np.ndarray, other: np.ndarray, score: np.ndarray, links: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``links`` best documents of each question, the smaller row first on ties."""
     order = np.lexsort((other, -score, question))
@@ -270,7 +279,7 @@ def corpus_links(encoded: DataFrame, stats, kind: np.dtype, opens: np.ndarray, *
             continue
         words, asked = np.unique(some["word"].to_numpy().view(np.uint64), return_inverse=True)
         index = stored(encoded.select("ids", "row").mapInArrow(_segments(spark.sparkContext.broadcast(words), kind, opens), SEGMENT), "index")
-        docs = index.select("words").mapInArrow(_holders(len(words)), "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")).toArrow()
+        docs = holders_of(index, len(words), spark.sparkContext.defaultParallelism).toArrow()
         holders = np.zeros(len(words))
         holders[docs["word"].to_numpy()] = docs["docs"].to_numpy()
         count, mean = stats.value[1]

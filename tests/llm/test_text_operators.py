@@ -433,3 +433,12 @@ def test_workers_free_the_encoder_before_they_search(monkeypatch):
     monkeypatch.setattr(tokens, "_READY", {"a tokenizer": object()})
     list(packing._frequencies(np.dtype("<u2"), 4)(iter([])))
     assert not tokens._READY
+
+
+def test_word_counts_of_an_index_in_many_pieces_come_from_few_tasks(spark):
+    """Three documents in six pieces of the index: word 0 is in all, word 2 in one."""
+    pieces = [(np.array(words, np.int32).tobytes(),) for words in ([0], [0, 2], [], [0], [], [])]
+    index = spark.createDataFrame(spark.sparkContext.parallelize(pieces, 6), "words binary")
+    counts = packing.holders_of(index, 3, 2)
+    assert {r["word"]: r["docs"] for r in counts.collect()} == {0: 3, 2: 1}
+    assert "Coalesce 2" in counts._jdf.queryExecution().executedPlan().toString()
