@@ -57,10 +57,13 @@ def _frequencies(kind: np.dtype, size: int):
     """ids -> how many of the task's documents have each token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoder()  # all texts are encoded
-        found = np.zeros(size, np.int64)
+        found, last = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             for raw in batch.column(0):
-                found[np.unique(np.frombuffer(raw.as_buffer(), kind))] += 1
+                ids = np.frombuffer(raw.as_buffer(), kind)
+                places = np.arange(len(ids))
+                last[ids] = places
+                found[ids[last[ids] == places]] += 1  # each token counts at the last of its places
         there = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(found[there])], ["token", "docs"])
 

@@ -43,6 +43,12 @@ def forget_encoder() -> None:
     _READY.clear()
 
 
+def _spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places of several runs, one after another: ``size`` places from each ``begin`` on."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1]) + np.repeat(begin - (ends - size), size)
+
+
 class Encoder:
     """Encodes columns of texts; the strings of special tokens are ordinary text.
 
@@ -86,12 +92,12 @@ class Encoder:
             open_ = open_[(there != keys[open_]) & (there != 0)]
         return slots
 
-    def _learn(self, keys: np.ndarray, ids: list[np.ndarray]) -> None:
-        size = np.array([len(x) for x in ids])
-        need = self.used + int(size.sum())
+    def _learn(self, keys: np.ndarray, ids: np.ndarray, size: np.ndarray) -> None:
+        """Keep the ids of new pieces; ``size`` tells how many of ``ids`` belong to each."""
+        need = self.used + len(ids)
         if need > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros(max(need, len(self.flat)), self.dtype)])
-        self.flat[self.used : need] = np.concatenate(ids)
+        self.flat[self.used : need] = ids
         begin = self.used + np.cumsum(size) - size
         self.used, self.pieces = need, self.pieces + len(keys)
         rest = np.arange(len(keys))
@@ -134,21 +140,17 @@ class Encoder:
             where = missing[where]
             whites = np.cumsum(np.concatenate([[0], white]))
             plain = np.isin(data[start[where]], (10, 32)) & (whites[end[where]] - whites[start[where]] == 1) & ~np.append(unsure, True)[start[where] + 1]
-            raw = data.tobytes()
-            text = [raw[i:j].decode("utf-8", "replace") for i, j in zip(start[where], end[where], strict=True)]
-            ids: list[np.ndarray] = [None] * len(text)  # type: ignore[list-item]
-            if plain.any():  # as one text; its tokens with a leading space or line feed tell where each piece begins
-                together = self._ids(["".join(text[i] for i in np.flatnonzero(plain))])[0]
-                for i, x in zip(np.flatnonzero(plain), np.split(together, np.flatnonzero(self.opens[together])[1:]), strict=True):
-                    ids[i] = x
-            for i, x in zip(np.flatnonzero(~plain), self._ids([text[i] for i in np.flatnonzero(~plain)]), strict=True):
-                ids[i] = x
-            self._learn(new, ids)
+            alone, where_alone = new[~plain], where[~plain]
+            new, where = new[plain], where[plain]
+            if len(new):  # as one text; its tokens with a leading space or line feed tell where each piece begins
+                together = self._ids([data[_spans(start[where], end[where] - start[where])].tobytes().decode("utf-8", "replace")])[0]
+                self._learn(new, together, np.diff(np.append(np.flatnonzero(self.opens[together]), len(together))))
+            if len(alone):
+                ids = self._ids([data[i:j].tobytes().decode("utf-8", "replace") for i, j in zip(start[where_alone], end[where_alone], strict=True)])
+                self._learn(alone, np.concatenate(ids), np.array([len(x) for x in ids]))
             slots = self._slots(keys)
         count = self.count[slots].astype(np.int64)
-        ends = np.cumsum(count)
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.begin[slots] - (ends - count), count)]
-        return ids, count
+        return self.flat[_spans(self.begin[slots], count)], count
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first row, all their ids in order, and how many each text has.

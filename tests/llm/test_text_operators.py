@@ -442,3 +442,20 @@ def test_word_counts_of_an_index_in_many_pieces_come_from_few_tasks(spark):
     counts = packing.holders_of(index, 3, 2)
     assert {r["word"]: r["docs"] for r in counts.collect()} == {0: 3, 2: 1}
     assert "Coalesce 2" in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_token_counts_once_for_each_document():
+    ids = [np.array(x, "<u2").tobytes() for x in ([1, 1, 2, 1], [2], [])]
+    (found,) = packing._frequencies(np.dtype("<u2"), 4)(iter([pa.RecordBatch.from_arrays([pa.array(ids)], ["ids"])]))
+    assert found.to_pydict() == {"token": [1, 2], "docs": [1, 2]}
+
+
+def test_new_pieces_of_all_kinds_get_the_ids_of_the_library():
+    """Made-up texts in which plain words, runs of white space and other scripts are new at once; a second pass finds them in the table."""
+    encode = tokens.Encoder(tokens.read_tokenizer())
+    texts = ["zq1 zq2\nzq3  zq4\t zq5 \n", "　zq6 ézq7 zq1", "", None, "zq8"]
+    expected = [encode.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        found = [x for _, ids, sizes in encode.encode(pa.array(texts)) for x in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert [x.tolist() for x in found] == expected
+    assert encode.pieces == np.count_nonzero(encode.keys)
