@@ -128,6 +128,18 @@ def test_a_stop_never_mixes_two_exports(spark, exports, tmp_path, monkeypatch, t
     assert len(_tables(store)["typed/laps"]) == 2 * len(before["typed/laps"])
 
 
+def test_a_run_keeps_a_session_in_one_file(spark, exports, tmp_path):
+    data, keys, arrive = exports
+    store = Store(spark, f"{tmp_path}/store")
+    for key in keys[:2]:
+        arrive(key)
+    laps = storage.stored_rows(storage.process(spark, data, store=store), "typed/laps")
+    again = storage._write_run(store, laps.repartition(4), "typed/laps", "again")
+    files = again.select("session_key", F.input_file_name()).distinct()
+    assert sorted(r[0] for r in files.collect()) == sorted(keys[:2])
+    assert again.count() == laps.count()
+
+
 def test_sessions_without_weather_or_kept_laps(spark, exports, tmp_path):
     data, keys, arrive = exports
     arrive(keys[0], lambda laps: laps.withColumn("lap_time", F.lit(None).cast("string")))
