@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,13 @@ def test_briefs_hold_the_forecast(spark, sf01):
         assert json.loads(r["brief"])["forecast_times"] == r["forecast_times"]
 
 
+def test_briefs_never_broadcast_the_requests(spark, sf01):
+    briefs = models.strategy_briefs(spark, sf01)
+    assert briefs.collect()
+    joins = re.findall(r"(\w+Join) \[request_id", briefs._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_tree_forecast_feeds_back_what_the_model_predicts(spark, sf01, tmp_path):
     from lapwise.models import lap_trees as LT
 
